@@ -38,3 +38,17 @@ def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_col: str) -> D
     packed = F.max(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("_latest")
     latest = df.groupBy(*key_cols).agg(packed)
     return latest.select(*key_cols, "_latest.*").select(*df.columns)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's task slots.
+
+    CPU-heavy per-row work (tokenising, regular expressions over long texts)
+    runs one task per input split; a table stored in few large splits would
+    otherwise leave most cores idle. Inputs that already have enough splits
+    are returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

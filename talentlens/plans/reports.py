@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlens.operators import analyses, benchmarks, dimensions
+from talentlens.operators import analyses, benchmarks, dimensions, skills, text
 from talentlens.sources.tables import Workforce
 
 
@@ -69,19 +69,56 @@ def top_risk_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.top_risk_roles(market_succession_risk(spark, data_dir))
 
 
-__all__ = [
-    "benchmarks",
-    "category_gap_summary",
-    "market_succession_risk",
-    "occupation_dim",
-    "region_dim",
-    "salary_benchmarks",
-    "salary_gap",
-    "salary_gap_staged",
-    "skill_prevalence",
-    "succession_risk",
-    "supply_benchmarks",
-    "top_risk_roles",
-    "vacancy_benchmarks",
-    "vacancy_demand",
-]
+
+
+# Text and skills -------------------------------------------------------------
+
+
+def canonical_casing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.canonical_casing(Workforce(spark, data_dir).skill_terms)
+
+
+def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return text.term_counts(w.job_descriptions, w.skill_terms)
+
+
+def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return text.tfidf_scores(w.job_descriptions, w.skill_terms)
+
+
+def skill_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Workforce(spark, data_dir).skill_profiles
+
+
+def regex_skill_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return text.regex_skill_profiles(w.job_descriptions, w.skill_terms)
+
+
+def top_skill_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.top_skill_profiles(Workforce(spark, data_dir).skill_profiles)
+
+
+def explode_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    return skills.explode_skills(Workforce(spark, data_dir).roster)
+
+
+def required_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return skills.required_skill_counts(Workforce(spark, data_dir).skill_profiles)
+
+
+def skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return skills.skill_matrix(w.roster, w.skill_profiles)
+
+
+def skills_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return skills.skills_gap(w.roster, w.skill_profiles)
+
+
+def top_no_successor_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return skills.top_no_successor_roles(w.roster, w.skill_profiles)

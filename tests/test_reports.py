@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from talentlens.operators import analyses, benchmarks, dimensions
+from talentlens.operators import analyses, benchmarks, dimensions, skills, text
 from talentlens.plans import reports
 from tests.oracle import assert_matches_sql
 
@@ -30,3 +30,23 @@ CASES = [
 def test_report_matches_sql(spark, job, sql, folder, sf01, odd):
     data_dir = sf01 if folder == "sf0.01" else odd
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+TEXT_CASES = [
+    (reports.canonical_casing, text.CANONICAL_CASING_SQL),
+    (reports.term_counts, text.TERM_COUNTS_SQL),
+    (reports.tfidf_scores, text.TFIDF_SCORES_SQL),
+    (reports.skill_profiles, text.SKILL_PROFILES_SQL),
+    (reports.regex_skill_profiles, text.REGEX_SKILL_PROFILES_SQL),
+    (reports.top_skill_profiles, text.TOP_SKILL_PROFILES_SQL),
+    (reports.explode_skills, skills.EXPLODE_SKILLS_SQL),
+    (reports.required_skill_counts, skills.REQUIRED_SKILL_COUNTS_SQL),
+    (reports.skill_matrix, skills.SKILL_MATRIX_SQL),
+    (reports.skills_gap, skills.SKILLS_GAP_SQL),
+    (reports.top_no_successor_roles, skills.TOP_NO_SUCCESSOR_ROLES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TEXT_CASES, ids=[c[0].__name__ for c in TEXT_CASES])
+def test_text_matches_sql(spark, job, sql, sf01):
+    assert_matches_sql(job(spark, sf01), sql, sf01)
