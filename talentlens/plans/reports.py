@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlens.operators import analyses, benchmarks, dimensions, skills, text
+from talentlens.operators import analyses, benchmarks, dimensions, measures, skills, text
 from talentlens.sources.tables import Workforce
 
 
@@ -122,3 +122,51 @@ def skills_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_no_successor_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Workforce(spark, data_dir)
     return skills.top_no_successor_roles(w.roster, w.skill_profiles)
+
+
+# Dashboard measures ----------------------------------------------------------
+
+
+def pay_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return measures.pay_measures(w.roster, w.occupation_dim, w.salary_benchmarks)
+
+
+def retirement_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.retirement_measures(Workforce(spark, data_dir).roster)
+
+
+def succession_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.succession_measures(Workforce(spark, data_dir).roster)
+
+
+def vacancy_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return measures.vacancy_measures(w.postings, w.region_dim)
+
+
+def workforce_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return measures.workforce_overview(w.roster, w.occupation_dim)
+
+
+def age_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.age_brackets(Workforce(spark, data_dir).roster)
+
+
+def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.department_summary(Workforce(spark, data_dir).roster)
+
+
+def regional_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return measures.regional_audit(w.roster, w.postings, w.region_dim, w.salary_benchmarks)
+
+
+def role_pay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return measures.role_pay_comparison(w.roster, w.occupation_dim, w.salary_benchmarks)
+
+
+def risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.risk_matrix(Workforce(spark, data_dir).roster)

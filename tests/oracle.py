@@ -30,6 +30,14 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _plain(v):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, np.generic):
+        return v.item()
+    return v
+
+
 def frames_equal(got: pd.DataFrame, exp: pd.DataFrame, ordered: bool = False, rtol: float = 1e-9) -> None:
     assert list(got.columns) == list(exp.columns), (list(got.columns), list(exp.columns))
     assert len(got) == len(exp), (len(got), len(exp))
@@ -45,8 +53,8 @@ def frames_equal(got: pd.DataFrame, exp: pd.DataFrame, ordered: bool = False, rt
                 a.astype(float).to_numpy(), b.astype(float).to_numpy(), rtol=rtol, atol=1e-9, equal_nan=True, err_msg=c
             )
         else:
-            left = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in a]
-            right = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in b]
+            left = [_plain(v) for v in a]
+            right = [_plain(v) for v in b]
             assert left == right, f"column {c} differs"
 
 

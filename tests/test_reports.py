@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from talentlens.operators import analyses, benchmarks, dimensions, skills, text
+from talentlens.operators import analyses, benchmarks, dimensions, measures, skills, text
 from talentlens.plans import reports
 from tests.oracle import assert_matches_sql
 
@@ -50,3 +50,24 @@ TEXT_CASES = [
 @pytest.mark.parametrize("job,sql", TEXT_CASES, ids=[c[0].__name__ for c in TEXT_CASES])
 def test_text_matches_sql(spark, job, sql, sf01):
     assert_matches_sql(job(spark, sf01), sql, sf01)
+
+
+MEASURE_CASES = [
+    (reports.pay_measures, measures.PAY_MEASURES_SQL),
+    (reports.retirement_measures, measures.RETIREMENT_MEASURES_SQL),
+    (reports.succession_measures, measures.SUCCESSION_MEASURES_SQL),
+    (reports.vacancy_measures, measures.VACANCY_MEASURES_SQL),
+    (reports.workforce_overview, measures.WORKFORCE_OVERVIEW_SQL),
+    (reports.age_brackets, measures.AGE_BRACKETS_SQL),
+    (reports.department_summary, measures.DEPARTMENT_SUMMARY_SQL),
+    (reports.regional_audit, measures.REGIONAL_AUDIT_SQL),
+    (reports.role_pay_comparison, measures.ROLE_PAY_COMPARISON_SQL),
+    (reports.risk_matrix, measures.RISK_MATRIX_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MEASURE_CASES, ids=[c[0].__name__ for c in MEASURE_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_measure_matches_sql(spark, job, sql, folder, sf01, odd):
+    data_dir = sf01 if folder == "sf0.01" else odd
+    assert_matches_sql(job(spark, data_dir), sql, data_dir)
