@@ -42,5 +42,5 @@ def iso_date(c: Column | str) -> Column:
     text = F.substring(_col(c), 1, 10)
     return F.when(
         text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(text, F.lit("yyyy-MM-dd")),
+        F.try_to_date(text, "yyyy-MM-dd"),
     )
