@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -27,6 +28,8 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
             out[c] = col.map(lambda v: None if v is None else tuple(v))
         elif str(col.dtype).startswith("datetime64"):
             out[c] = pd.to_datetime(col, utc=True)
+        elif col.dtype == object and any(isinstance(v, datetime.date) for v in col):
+            out[c] = pd.to_datetime(col, utc=True)
     return out
 
 
