@@ -85,3 +85,9 @@ def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def postings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every fetched posting into a new postings fact; return the table."""
     return _upsert(spark, "postings", Workforce(spark, data_dir).job_postings, "job_id", "fetched_at")
+
+
+def predict_posting_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from talentlens.operators.predict import predict_posting_occupation as predict
+
+    return predict(Workforce(spark, data_dir).postings)

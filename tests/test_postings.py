@@ -106,3 +106,18 @@ def test_classification_prefers_longest_phrase(spark):
     )
     got = {r.job_id: (r.soc_code_pred, r.category_pred, r.seniority) for r in postings.classify_postings(posts, phrases).collect()}
     assert got == {"1": ("0", "C", "Senior"), "2": ("3", "D", "Lead"), "3": (None, None, None), "4": (None, None, "Principal")}
+
+
+def test_occupation_prediction_held_out_accuracy(spark, sf01):
+    pred = jobs.predict_posting_occupation(spark, sf01)
+    w = Workforce(spark, sf01)
+    truth = w.postings.select("job_id", "soc_code", "source")
+    held = pred.filter("held_out").join(truth, "job_id")
+    assert held.filter(F.col("source") != "scraped_mock").count() == 0
+    assert held.filter(~F.col("job_id").endswith("0")).count() == 0
+    accuracy = held.agg(F.avg((F.col("soc_code") == F.col("soc_code_pred")).cast("double"))).first()[0]
+    assert accuracy >= 0.85
+    api = w.postings.filter(F.col("source") == "adzuna_api").count()
+    assert pred.filter(~F.col("held_out")).count() == api
+    labels = {r.soc_code for r in w.postings.filter(F.col("soc_code").isNotNull()).select("soc_code").distinct().collect()}
+    assert {r.soc_code_pred for r in pred.select("soc_code_pred").distinct().collect()} <= labels
