@@ -12,16 +12,25 @@ from pyspark.sql import functions as F
 LOOKUP_ROW_LIMIT = 100_000
 
 
+# Outcome of earlier size checks in this process, keyed by the plan's
+# semantic hash and the bound, so a lookup used by many jobs is counted once.
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it.
 
     The check reads at most ``max_rows + 1`` rows. A side that fails it is
     returned unhinted, so Spark plans a shuffle join instead of shipping a
-    large table to every executor.
+    large table to every executor. The check only picks the join strategy;
+    results are the same either way.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df
 
 
 def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_col: str) -> DataFrame:

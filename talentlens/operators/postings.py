@@ -316,3 +316,35 @@ JOIN (SELECT soc_code, region, count(*) AS postings, avg((salary_min + salary_ma
 
 
 MARKET_PAY_VS_INTERNAL_SQL = _pay_vs_internal_sql()
+
+
+# A posting fetched more than this many days after its creation date is late.
+LATE_AFTER_DAYS = 20
+
+
+def posting_fetch_lag(postings: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per source and creation month: postings, how many were fetched late, and the longest lag."""
+    created = iso_date("created")
+    lag = F.datediff(F.to_date("fetched_at"), created)
+    dated = postings.select("source", created.alias("_d"), lag.alias("_lag")).filter(F.col("_d").isNotNull())
+    return dated.groupBy("source", F.date_format("_d", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("_lag") > late_after_days).alias("late_postings"),
+        (F.count_if(F.col("_lag") > late_after_days) / F.count(F.lit(1))).alias("late_share"),
+        F.max("_lag").alias("max_lag_days"),
+    )
+
+
+POSTING_FETCH_LAG_SQL = f"""
+SELECT source, strftime(d, '%Y-%m') AS month, count(*) AS postings,
+  count(*) FILTER (WHERE lag > 20) AS late_postings,
+  count(*) FILTER (WHERE lag > 20) / count(*) AS late_share,
+  CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (
+  SELECT source, d, CAST(CAST(fetched_at AS DATE) - d AS INTEGER) AS lag FROM (
+    SELECT *, CASE WHEN regexp_full_match(substr(created, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   THEN CAST(try_strptime(substr(created, 1, 10), '%Y-%m-%d') AS DATE) END AS d
+    FROM {_P} p) x
+  WHERE d IS NOT NULL) y
+GROUP BY source, month
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from talentlens.functions.text import ngrams, tokens
 
-HASH_BUCKETS = 1 << 18
+HASH_BUCKETS = 1 << 16
 TITLE_WEIGHT = 3
 SMOOTHING = 0.5
 

@@ -100,3 +100,83 @@ FROM ({CURRENT_ROSTER_SQL}) e JOIN ({MARKET_SUCCESSION_RISK_SQL}) m
   ON m.soc_code = e.soc_code AND m.job_title = e.job_title
 WHERE e.age >= 50 AND e.succession_readiness = 'No Successor' AND m.composite_risk_score >= 20.0::DOUBLE
 """
+
+
+# Compa-ratio bands used in pay reviews: below 0.9, 0.9 to 1.1, above 1.1.
+COMPA_LOW, COMPA_HIGH = 0.9, 1.1
+
+# Tenure bands in years: label and lower bound (inclusive).
+TENURE_BANDS = (("0-2", 0.0), ("2-5", 2.0), ("5-10", 5.0), ("10+", 10.0))
+
+
+def employee_compa_ratio(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
+    """Each employee's pay over the benchmark median of their occupation and region, with its band."""
+    bench = bounded(salary_benchmarks.select("soc_code", "region", "median_salary"))
+    ratio = F.col("salary") / F.col("median_salary")
+    band = F.when(ratio < COMPA_LOW, F.lit("below")).when(ratio > COMPA_HIGH, F.lit("above")).otherwise(F.lit("within"))
+    return roster.join(bench, ["soc_code", "region"]).select(
+        "employee_id", "soc_code", "region", "salary", "median_salary", ratio.alias("compa_ratio"), band.alias("pay_band")
+    )
+
+
+def tenure_band(tenure: F.Column) -> F.Column:
+    out = F.lit(None).cast("string")
+    for label, low in TENURE_BANDS:
+        out = F.when(tenure >= low, F.lit(label)).otherwise(out)
+    return out
+
+
+def tenure_pay_curve(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
+    """Mean pay per occupation and tenure band against the national benchmark median."""
+    national = bounded(
+        salary_benchmarks.filter(F.col("region") == "United Kingdom").select(
+            "soc_code", F.col("median_salary").alias("national_median")
+        )
+    )
+    groups = (
+        roster.withColumn("tenure_band", tenure_band(F.col("tenure_years")))
+        .filter(F.col("tenure_band").isNotNull())
+        .groupBy("soc_code", "tenure_band")
+        .agg(F.count(F.lit(1)).alias("headcount"), (F.sum("salary") / F.count("salary")).alias("avg_salary"))
+    )
+    return groups.join(national, "soc_code", "left").select(
+        "soc_code",
+        "tenure_band",
+        "headcount",
+        "avg_salary",
+        "national_median",
+        (F.col("avg_salary") / F.col("national_median")).alias("pay_to_median"),
+    )
+
+
+def _compa_sql() -> str:
+    from talentlens.operators.benchmarks import SALARY_BENCHMARKS_SQL
+
+    return f"""
+SELECT e.employee_id, e.soc_code, e.region, e.salary, b.median_salary,
+  e.salary / b.median_salary AS compa_ratio,
+  CASE WHEN e.salary / b.median_salary < 0.9::DOUBLE THEN 'below'
+       WHEN e.salary / b.median_salary > 1.1::DOUBLE THEN 'above' ELSE 'within' END AS pay_band
+FROM ({CURRENT_ROSTER_SQL}) e JOIN ({SALARY_BENCHMARKS_SQL}) b ON b.soc_code = e.soc_code AND b.region = e.region
+"""
+
+
+def _tenure_sql() -> str:
+    from talentlens.operators.benchmarks import SALARY_BENCHMARKS_SQL
+
+    return f"""
+SELECT g.soc_code, g.tenure_band, g.headcount, g.avg_salary, n.median_salary AS national_median,
+  g.avg_salary / n.median_salary AS pay_to_median
+FROM (
+  SELECT soc_code, tenure_band, count(*) AS headcount, sum(salary) / count(salary) AS avg_salary FROM (
+    SELECT *, CASE WHEN tenure_years >= 10 THEN '10+' WHEN tenure_years >= 5 THEN '5-10'
+                   WHEN tenure_years >= 2 THEN '2-5' WHEN tenure_years >= 0 THEN '0-2' END AS tenure_band
+    FROM ({CURRENT_ROSTER_SQL}) e) t
+  WHERE tenure_band IS NOT NULL GROUP BY soc_code, tenure_band) g
+LEFT JOIN (SELECT soc_code, median_salary FROM ({SALARY_BENCHMARKS_SQL}) b WHERE region = 'United Kingdom') n
+  ON n.soc_code = g.soc_code
+"""
+
+
+EMPLOYEE_COMPA_RATIO_SQL = _compa_sql()
+TENURE_PAY_CURVE_SQL = _tenure_sql()

@@ -8,6 +8,8 @@ artifacts rather than appended copies.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +97,38 @@ def _stage(spark: SparkSession, w: Workforce, base: str) -> DataFrame:
     return catalog.stage_tables(spark, staging_inputs(w), f"{base}/staging")
 
 
+class StagedWorkforce(Workforce):
+    """Inputs read back from the staging tables once they are written.
+
+    Later stages start from the written tables instead of recomputing the
+    benchmarks and the TF-IDF profiles, which also cuts their lineage.
+    """
+
+    @cached_property
+    def employees(self) -> DataFrame:
+        return self.spark.table("stg_internal_workforce")
+
+    @cached_property
+    def job_postings(self) -> DataFrame:
+        return self.spark.table("stg_adzuna_vacancies")
+
+    @cached_property
+    def salary_benchmarks(self) -> DataFrame:
+        return self.spark.table("stg_ons_ashe")
+
+    @cached_property
+    def vacancy_benchmarks(self) -> DataFrame:
+        return self.spark.table("stg_ons_vacancies")
+
+    @cached_property
+    def supply_benchmarks(self) -> DataFrame:
+        return self.spark.table("stg_ons_labor_supply")
+
+    @cached_property
+    def skill_profiles(self) -> DataFrame:
+        return self.spark.table("stg_extracted_skills")
+
+
 def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(spark, Workforce(spark, data_dir), run_folder(spark, "staging"))
 
@@ -197,9 +231,9 @@ def summary_tables(w: Workforce) -> dict[str, DataFrame]:
 
 def verify_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the tables, then check them and the KPI targets; one row per check."""
-    w = Workforce(spark, data_dir)
     base = run_folder(spark, "verify")
-    _stage(spark, w, base)
+    _stage(spark, Workforce(spark, data_dir), base)
+    w = StagedWorkforce(spark, data_dir)
     checks = _verify(spark, w, list(STAGING_TABLES))
     catalog.write_tables(spark, summary_tables(w), f"{base}/summaries")
     return checks
@@ -219,9 +253,9 @@ def workforce_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Order: staging tables, views, star schema, verification (stopping on an
     error), reports. Returns one row per artifact with its row count.
     """
-    w = Workforce(spark, data_dir)
     base = run_folder(spark, "refresh")
-    staged = _stage(spark, w, base)
+    staged = _stage(spark, Workforce(spark, data_dir), base)
+    w = StagedWorkforce(spark, data_dir)
     views = catalog.register_views(spark, published_views(w))
     star = catalog.write_tables(spark, star_tables(w), f"{base}/star")
     checks = _verify(spark, w, list(STAGING_TABLES))

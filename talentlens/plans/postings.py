@@ -91,3 +91,17 @@ def predict_posting_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     from talentlens.operators.predict import predict_posting_occupation as predict
 
     return predict(Workforce(spark, data_dir).postings)
+
+
+def employee_compa_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return roster.employee_compa_ratio(w.roster, w.salary_benchmarks)
+
+
+def tenure_pay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return roster.tenure_pay_curve(w.roster, w.salary_benchmarks)
+
+
+def posting_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return postings.posting_fetch_lag(Workforce(spark, data_dir).postings)

@@ -22,9 +22,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "talentlens") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(
+    master: str = "local[8]", shuffle_partitions: int = 8, app: str = "talentlens", driver_memory: str = "8g"
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``driver_memory`` only takes effect when this call starts the JVM, which
+    in local mode is also the executors' heap.
+    """
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

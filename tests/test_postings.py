@@ -26,6 +26,9 @@ CASES = [
     (jobs.market_pay_vs_internal, postings.MARKET_PAY_VS_INTERNAL_SQL),
     (jobs.roster_upsert, current.CURRENT_ROSTER_SQL),
     (jobs.postings_upsert, current.CURRENT_POSTINGS_SQL),
+    (jobs.employee_compa_ratio, roster.EMPLOYEE_COMPA_RATIO_SQL),
+    (jobs.tenure_pay_curve, roster.TENURE_PAY_CURVE_SQL),
+    (jobs.posting_fetch_lag, postings.POSTING_FETCH_LAG_SQL),
 ]
 
 
