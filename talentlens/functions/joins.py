@@ -36,17 +36,17 @@ def bounded(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
 def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    Expressed as ``max(struct(order_col, ...))`` per key, so each map task
-    combines its own rows before the shuffle (a key holding a large share of
-    the rows is reduced map-side) and ties fall to the greatest remaining
-    columns, which makes the result independent of row order. Column order
-    is kept.
+    Rows tied on ``order_col`` within a key must be copies of each other.
+    Each column is its own ``max_by(column, order_col)`` aggregate, so map
+    tasks combine their rows before the shuffle (a key holding a large share
+    of the rows is reduced map-side) and Catalyst drops the aggregates, and
+    the scanned columns, that a query does not use. Column order is kept.
     """
     key_cols = [keys] if isinstance(keys, str) else list(keys)
     rest = [c for c in df.columns if c not in key_cols and c != order_col]
-    packed = F.max(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("_latest")
-    latest = df.groupBy(*key_cols).agg(packed)
-    return latest.select(*key_cols, "_latest.*").select(*df.columns)
+    order = F.col(order_col)
+    latest = df.groupBy(*key_cols).agg(F.max(order).alias(order_col), *[F.max_by(F.col(c), order).alias(c) for c in rest])
+    return latest.select(*df.columns)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -42,20 +42,22 @@ def classify_titles(postings: DataFrame, title_phrases: DataFrame) -> DataFrame:
             )
         ).alias("phrases")
     )
-    lowered = F.lower(F.col("title"))
-    hits = F.filter(F.col("phrases"), lambda p: F.instr(lowered, p["lowered"]) > 0)
+    # The lower-cased title is a column of its own, computed once per row
+    # rather than once per phrase inside the lambda.
+    hits = F.filter(F.col("phrases"), lambda p: F.instr(F.col("_title_lc"), p["lowered"]) > 0)
     best = F.array_min(hits)
     first = F.lower(F.split(F.col("title"), " ").getItem(0))
     levels = F.create_map(*[x for level in SENIORITY_LEVELS for x in (F.lit(level.lower()), F.lit(level))])
     seniority = F.try_element_at(levels, first)
     # The phrase list is one broadcast row attached to every posting.
     return (
-        postings.crossJoin(F.broadcast(phrases))
+        postings.withColumn("_title_lc", F.lower(F.col("title")))
+        .crossJoin(F.broadcast(phrases))
         .withColumn("_best", best)
         .withColumn("soc_code_pred", F.col("_best.soc_code"))
         .withColumn("category_pred", F.col("_best.category"))
         .withColumn("seniority", seniority.cast("string"))
-        .drop("phrases", "_best")
+        .drop("phrases", "_best", "_title_lc")
     )
 
 
@@ -94,8 +96,12 @@ def conform_postings(postings: DataFrame) -> DataFrame:
     )
 
 
-def posting_pay_quantiles(postings: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """Approximate median and 90th percentile of advertised maximum pay per occupation and region."""
+def posting_pay_quantiles(postings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of advertised maximum pay per occupation and region.
+
+    Each group keeps a quantile sketch whose rank error is ``1 / accuracy`` of
+    its size, so memory per group stays bounded however many postings it has.
+    """
     used = postings.filter(
         (F.col("source") == "scraped_mock") & F.col("salary_max").isNotNull() & (F.col("region") != NATIONAL_REGION)
     )

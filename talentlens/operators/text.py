@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from talentlens.functions.joins import bounded, spread
 from talentlens.functions.text import CASING_OVERRIDES, WORD_CHAR_CLASS, canonical_case, ngrams, tokens
+from talentlens.session import checkpoint_root
 
 MAX_NGRAM = 3
 SCORE_DIGITS = 4
@@ -34,7 +35,10 @@ def _vocabulary(skill_terms: DataFrame) -> DataFrame:
 
 def term_counts(docs: DataFrame, skill_terms: DataFrame, max_n: int = MAX_NGRAM) -> DataFrame:
     """Occurrences of each vocabulary term as a 1..max_n-gram in each document."""
-    toks = spread(docs.select("jd_id", "description_text")).select("jd_id", tokens("description_text").alias("toks"))
+    # Documents are keyed by id; stating it here keeps both uses of the
+    # counts (scores and document frequency) one plan that Spark computes once.
+    keyed = docs.filter(F.col("jd_id").isNotNull()).select("jd_id", "description_text")
+    toks = spread(keyed).select("jd_id", tokens("description_text").alias("toks"))
     grams = toks.select("jd_id", F.explode(F.concat(*[ngrams(F.col("toks"), n) for n in range(1, max_n + 1)])).alias("gram"))
     vocab = _vocabulary(skill_terms).select("ordinal", "term")
     return (
@@ -50,7 +54,11 @@ def tfidf_scores(docs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     ``weight = count * (ln((1 + N) / (1 + df)) + 1)`` where ``N`` counts every
     document, matched or not, and ``df`` the documents holding the term.
     """
-    counts = term_counts(docs, skill_terms)
+    # The counts feed both the weights and the document frequencies; they are
+    # small (at most one row per document and term), so they are written once
+    # to the checkpoint folder and the text is tokenised a single time.
+    checkpoint_root(docs.sparkSession)
+    counts = term_counts(docs, skill_terms).checkpoint(eager=True)
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
     doc_freq = counts.groupBy("ordinal").agg(F.count(F.lit(1)).alias("df"))
     idf = bounded(doc_freq, VOCABULARY_LIMIT).crossJoin(F.broadcast(n_docs)).select(
