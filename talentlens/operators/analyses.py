@@ -247,7 +247,7 @@ def top_skill_profiles(profiles: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 _PAY_GROUPS_SQL = f"""
   SELECT soc_code, job_title, region, count(*) AS employee_count,

@@ -21,7 +21,7 @@ def current_postings(job_postings: DataFrame) -> DataFrame:
     return latest_by_key(job_postings, "job_id", "fetched_at")
 
 
-# Reference SQL (DuckDB) for the current roster and postings; rows tied on
+# SQL (DuckDB dialect) for the current roster and postings; rows tied on
 # the order column are identical, so any of them will do.
 CURRENT_ROSTER_SQL = """
 SELECT * EXCLUDE (rn_) FROM (

@@ -9,6 +9,8 @@ denominator; a pay gap with one side missing is NULL.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,38 +43,114 @@ def _gap_columns(internal: str, benchmark: str) -> list[F.Column]:
     return [gap.alias("pay_gap"), safe_ratio(gap, F.col(benchmark)).alias("pay_gap_ratio")]
 
 
-def pay_measures(roster: DataFrame, occupation_dim: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
-    """Mean internal pay, mean benchmark median, gap and relative gap per category."""
+OCCUPATION_ATTRIBUTES = ("soc_code", "soc_title", "category")
+REGION_ATTRIBUTES = ("region", "country")
+
+
+def filter_by_dimensions(
+    fact: DataFrame,
+    filters: Mapping[str, Sequence[str]] | None,
+    occupation_dim: DataFrame | None = None,
+    region_dim: DataFrame | None = None,
+) -> DataFrame:
+    """Apply dashboard slicers to one fact.
+
+    A slicer on an occupation attribute (code, title, category) or a region
+    attribute (region, country) reaches the fact through its dimension, as a
+    semi-join on ``soc_code`` or ``region``. A slicer on any other column
+    (department, job title) applies only to facts that carry that column.
+    """
+    if not filters:
+        return fact
+    out = fact
+    occ = {k: v for k, v in filters.items() if k in OCCUPATION_ATTRIBUTES}
+    reg = {k: v for k, v in filters.items() if k in REGION_ATTRIBUTES}
+    if occ and occupation_dim is not None and "soc_code" in fact.columns:
+        dim = occupation_dim
+        for column, values in occ.items():
+            dim = dim.filter(F.col(column).isin(*values))
+        out = out.join(bounded(dim.select("soc_code").distinct()), "soc_code", "left_semi")
+    if reg and region_dim is not None and "region" in fact.columns:
+        dim = region_dim
+        for column, values in reg.items():
+            dim = dim.filter(F.col(column).isin(*values))
+        out = out.join(bounded(dim.select("region").distinct()), "region", "left_semi")
+    for column, values in filters.items():
+        if column not in OCCUPATION_ATTRIBUTES and column not in REGION_ATTRIBUTES and column in fact.columns:
+            out = out.filter(F.col(column).isin(*values))
+    return out
+
+
+def pay_measures(
+    roster: DataFrame,
+    occupation_dim: DataFrame,
+    salary_benchmarks: DataFrame,
+    by: Sequence[str] = ("category",),
+    filters: Mapping[str, Sequence[str]] | None = None,
+    region_dim: DataFrame | None = None,
+) -> DataFrame:
+    """Mean internal pay, mean benchmark median, gap and relative gap per ``by``.
+
+    ``by`` may hold ``category``, ``soc_code`` and ``region``, which both
+    the roster and the benchmarks carry.
+    """
+    by = list(by)
     occ = bounded(occupation_dim.select("soc_code", "category"))
-    internal = roster.join(occ, "soc_code").groupBy("category").agg(_mean("salary").alias("avg_internal_salary"))
-    bench = salary_benchmarks.groupBy("category").agg(F.avg("median_salary").alias("avg_benchmark_median"))
-    return internal.join(bench, "category", "full").select(
-        "category", "avg_internal_salary", "avg_benchmark_median", *_gap_columns("avg_internal_salary", "avg_benchmark_median")
+    staff = filter_by_dimensions(roster, filters, occupation_dim, region_dim).join(occ, "soc_code")
+    internal = staff.groupBy(*by).agg(_mean("salary").alias("avg_internal_salary"))
+    bench = (
+        filter_by_dimensions(salary_benchmarks, filters, occupation_dim, region_dim)
+        .groupBy(*by)
+        .agg(F.avg("median_salary").alias("avg_benchmark_median"))
+    )
+    return internal.join(bench, by, "full").select(
+        *by, "avg_internal_salary", "avg_benchmark_median", *_gap_columns("avg_internal_salary", "avg_benchmark_median")
     )
 
 
-def retirement_measures(roster: DataFrame) -> DataFrame:
-    """Headcount, staff aged 55+ and their ratio per department."""
+def retirement_measures(
+    roster: DataFrame,
+    by: Sequence[str] = ("department",),
+    filters: Mapping[str, Sequence[str]] | None = None,
+    occupation_dim: DataFrame | None = None,
+    region_dim: DataFrame | None = None,
+) -> DataFrame:
+    """Headcount, staff aged 55+ and their ratio per ``by``."""
+    staff = filter_by_dimensions(roster, filters, occupation_dim, region_dim)
     return (
-        roster.groupBy("department")
+        staff.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("headcount"), count_where(_aged(RETIREMENT_AGE)).alias("age_55_plus"))
         .withColumn("retirement_ratio", ratio_or_zero(F.col("age_55_plus"), F.col("headcount")))
     )
 
 
-def succession_measures(roster: DataFrame) -> DataFrame:
-    """Staff aged 50+, those without a successor and the succession gap per department."""
+def succession_measures(
+    roster: DataFrame,
+    by: Sequence[str] = ("department",),
+    filters: Mapping[str, Sequence[str]] | None = None,
+    occupation_dim: DataFrame | None = None,
+    region_dim: DataFrame | None = None,
+) -> DataFrame:
+    """Staff aged 50+, those without a successor and the succession gap per ``by``."""
+    staff = filter_by_dimensions(roster, filters, occupation_dim, region_dim)
     return (
-        roster.groupBy("department")
+        staff.groupBy(*by)
         .agg(count_where(_aged(SUCCESSION_AGE)).alias("age_50_plus"), count_where(_no_successor()).alias("no_successor"))
         .withColumn("succession_gap", ratio_or_zero(F.col("no_successor"), F.col("age_50_plus")))
     )
 
 
-def vacancy_measures(postings: DataFrame, region_dim: DataFrame) -> DataFrame:
-    """Current posting count per region of the region dimension."""
-    counts = postings.groupBy("region").agg(F.count(F.lit(1)).alias("active_postings"))
-    return counts.join(bounded(region_dim.select("region")), "region").select("region", "active_postings")
+def vacancy_measures(
+    postings: DataFrame,
+    region_dim: DataFrame,
+    by: Sequence[str] = ("region",),
+    filters: Mapping[str, Sequence[str]] | None = None,
+    occupation_dim: DataFrame | None = None,
+) -> DataFrame:
+    """Current posting count per ``by`` (posting columns), over postings whose region is in the dimension."""
+    known = postings.join(bounded(region_dim.select("region").distinct()), "region", "left_semi")
+    counts = filter_by_dimensions(known, filters, occupation_dim, region_dim).groupBy(*by)
+    return counts.agg(F.count(F.lit(1)).alias("active_postings"))
 
 
 def workforce_overview(roster: DataFrame, occupation_dim: DataFrame) -> DataFrame:
@@ -125,12 +203,23 @@ def department_summary(roster: DataFrame) -> DataFrame:
     )
 
 
-def regional_audit(roster: DataFrame, postings: DataFrame, region_dim: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
+def regional_audit(
+    roster: DataFrame,
+    postings: DataFrame,
+    region_dim: DataFrame,
+    salary_benchmarks: DataFrame,
+    filters: Mapping[str, Sequence[str]] | None = None,
+    occupation_dim: DataFrame | None = None,
+) -> DataFrame:
     """Per region of the dimension: posting count beside internal-versus-benchmark pay."""
-    regions = region_dim.select("region")
-    posts = postings.groupBy("region").agg(F.count(F.lit(1)).alias("active_postings"))
-    internal = roster.groupBy("region").agg(_mean("salary").alias("avg_internal_salary"))
-    bench = salary_benchmarks.groupBy("region").agg(F.avg("median_salary").alias("avg_benchmark_median"))
+
+    def sliced(fact: DataFrame) -> DataFrame:
+        return filter_by_dimensions(fact, filters, occupation_dim, region_dim)
+
+    regions = sliced(region_dim.select("region"))
+    posts = sliced(postings).groupBy("region").agg(F.count(F.lit(1)).alias("active_postings"))
+    internal = sliced(roster).groupBy("region").agg(_mean("salary").alias("avg_internal_salary"))
+    bench = sliced(salary_benchmarks).groupBy("region").agg(F.avg("median_salary").alias("avg_benchmark_median"))
     return (
         regions.join(posts, "region", "left")
         .join(internal, "region", "left")
@@ -145,12 +234,26 @@ def regional_audit(roster: DataFrame, postings: DataFrame, region_dim: DataFrame
     )
 
 
-def role_pay_comparison(roster: DataFrame, occupation_dim: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
-    """Per occupation: internal mean pay against the benchmark median, below-market flag."""
-    internal = roster.groupBy("soc_code").agg(_mean("salary").alias("avg_internal_salary"))
-    bench = salary_benchmarks.groupBy("soc_code").agg(F.avg("median_salary").alias("avg_benchmark_median"))
+def role_pay_comparison(
+    roster: DataFrame,
+    occupation_dim: DataFrame,
+    salary_benchmarks: DataFrame,
+    filters: Mapping[str, Sequence[str]] | None = None,
+    region_dim: DataFrame | None = None,
+) -> DataFrame:
+    """Per occupation: internal mean pay against the benchmark median, below-market flag.
+
+    Slicing by region restricts both the staff and the benchmark rows;
+    slicing by category restricts the occupations listed.
+    """
+
+    def sliced(fact: DataFrame) -> DataFrame:
+        return filter_by_dimensions(fact, filters, occupation_dim, region_dim)
+
+    internal = sliced(roster).groupBy("soc_code").agg(_mean("salary").alias("avg_internal_salary"))
+    bench = sliced(salary_benchmarks).groupBy("soc_code").agg(F.avg("median_salary").alias("avg_benchmark_median"))
     return (
-        occupation_dim.join(internal, "soc_code", "left")
+        sliced(occupation_dim).join(internal, "soc_code", "left")
         .join(bench, "soc_code", "left")
         .select(
             "soc_code",
@@ -190,7 +293,7 @@ def risk_matrix(roster: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 _R = f"({CURRENT_ROSTER_SQL})"
 _NS = "age >= 50 AND succession_readiness = 'No Successor'"

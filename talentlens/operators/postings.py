@@ -222,7 +222,7 @@ def market_pay_vs_internal(roster: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 _P = f"({CURRENT_POSTINGS_SQL})"
 

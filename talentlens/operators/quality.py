@@ -131,25 +131,34 @@ def _violated(cond: Column) -> Column:
 # Rule builders ---------------------------------------------------------------
 
 
-def row_count_rule() -> RowRule:
+def row_count_rule(bounds: tuple[int | None, int | None] | None = None) -> RowRule:
+    """Non-empty, or with ``bounds`` = (minimum, maximum) a row-count range (either end optional)."""
     n = F.count(F.lit(1))
-    return RowRule(None, "non_empty", n, F.when(n == 0, 1).otherwise(0))
-
-
-def null_rules(table: str) -> list[RowRule]:
+    if bounds is None:
+        return RowRule(None, "non_empty", n, F.when(n == 0, 1).otherwise(0))
+    low, high = bounds
+    ok = F.lit(True)
+    if low is not None:
+        ok = ok & (n >= low)
+    if high is not None:
+        ok = ok & (n <= high)
+    return RowRule(None, "row_count", n, F.when(ok, 0).otherwise(1))
+
+
+def null_rules(table: str, required=NOT_NULL, populated=POPULATED) -> list[RowRule]:
     rules = [
         RowRule(c, "not_null", count_where(F.col(c).isNull()), count_where(F.col(c).isNull()))
-        for c in NOT_NULL.get(table, ())
+        for c in required.get(table, ())
     ]
-    for c in POPULATED.get(table, ()):
+    for c in populated.get(table, ()):
         present = F.count(F.col(c))
         rules.append(RowRule(c, "populated", present, F.when(present == 0, 1).otherwise(0)))
     return rules
 
 
-def range_rules(table: str) -> list[RowRule]:
+def range_rules(table: str, ranges=RANGES) -> list[RowRule]:
     rules = []
-    for (t, c), bounds in RANGES.items():
+    for (t, c), bounds in ranges.items():
         if t != table:
             continue
         col = F.col(c)
@@ -161,12 +170,12 @@ def range_rules(table: str) -> list[RowRule]:
     return rules
 
 
-def limit_rules(table: str) -> list[RowRule]:
+def limit_rules(table: str, lengths=MAX_LENGTHS, precision=PRECISION) -> list[RowRule]:
     rules = []
-    for c, limit in MAX_LENGTHS.get(table, {}).items():
+    for c, limit in lengths.get(table, {}).items():
         length = F.length(F.col(c))
         rules.append(RowRule(c, "max_length", F.max(length), count_where(length > limit)))
-    for c, (digits, decimals) in PRECISION.get(table, {}).items():
+    for c, (digits, decimals) in precision.get(table, {}).items():
         magnitude = F.abs(F.col(c).cast("double"))
         over = magnitude >= F.lit(float(10**digits))
         if decimals is not None:
@@ -187,25 +196,31 @@ def _finish(frames: Iterable[DataFrame], columns: Sequence[str] = RESULT_COLUMNS
     return out.select(*columns)
 
 
-def check_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every table is non-empty; reports its row count."""
-    return _finish(evaluate_row_rules(df, name, [row_count_rule()]) for name, df in tables.items())
+def check_row_counts(tables: Mapping[str, DataFrame], bounds: Mapping[str, tuple] | None = None) -> DataFrame:
+    """Every table is non-empty (or within its ``bounds`` range); reports its row count."""
+    bounds = bounds or {}
+    return _finish(evaluate_row_rules(df, name, [row_count_rule(bounds.get(name))]) for name, df in tables.items())
 
 
-def check_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Required columns hold no NULLs; optional pay columns hold at least one value."""
-    return _finish(evaluate_row_rules(tables[t], t, null_rules(t)) for t in NOT_NULL if t in tables)
+def check_nulls(tables: Mapping[str, DataFrame], required=NOT_NULL, populated=POPULATED) -> DataFrame:
+    """Required columns hold no NULLs; optional columns hold at least one value."""
+    names = dict.fromkeys(list(required) + list(populated))
+    return _finish(evaluate_row_rules(tables[t], t, null_rules(t, required, populated)) for t in names if t in tables)
 
 
-def check_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_ranges(tables: Mapping[str, DataFrame], ranges=RANGES) -> DataFrame:
     """Inclusive ranges and positivity, with the observed minimum and maximum."""
-    frames = [evaluate_row_rules(tables[t], t, range_rules(t)) for t in dict.fromkeys(t for t, _ in RANGES) if t in tables]
+    names = dict.fromkeys(t for t, _ in ranges)
+    frames = [evaluate_row_rules(tables[t], t, range_rules(t, ranges)) for t in names if t in tables]
     return _finish(frames, ("table_name", "column_name", "rule", "observed_min", "observed_max", "violations", "passed"))
 
 
-def check_column_limits(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_column_limits(tables: Mapping[str, DataFrame], lengths=MAX_LENGTHS, precision=PRECISION) -> DataFrame:
     """Text lengths and numeric precision fit the declared export limits."""
-    return _finish(evaluate_row_rules(tables[t], t, limit_rules(t)) for t in MAX_LENGTHS if t in tables)
+    names = dict.fromkeys(list(lengths) + list(precision))
+    return _finish(
+        evaluate_row_rules(tables[t], t, limit_rules(t, lengths, precision)) for t in names if t in tables
+    )
 
 
 def _offending_values(df: DataFrame, column: str, bad: Column) -> DataFrame:
@@ -385,7 +400,7 @@ def quarantine_reasons(checks: Sequence[tuple[str, Column]]) -> Column:
     )
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 
 def _q(v: str) -> str:

@@ -73,7 +73,7 @@ def succession_watchlist(roster: DataFrame, market_risk: DataFrame, threshold: f
     )
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 RETIREMENT_BAND_SQL = f"""
 SELECT employee_id, age,

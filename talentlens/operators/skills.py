@@ -111,7 +111,7 @@ def top_no_successor_roles(roster: DataFrame, profiles: DataFrame, k: int = 10)
     )
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 
 def _split_sql(expr: str) -> str:

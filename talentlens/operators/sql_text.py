@@ -1,4 +1,4 @@
-"""Helpers for writing the reference SQL (DuckDB dialect) kept beside each operator.
+"""Helpers for the SQL (DuckDB dialect) that states each operator's result, kept beside it.
 
 Each operator module holds, as a top-level constant, SQL that states what
 the operator returns over the raw tables registered as views. The tests run

@@ -130,7 +130,7 @@ def regex_skill_profiles(docs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     return _profile_rows(docs, matched)
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 def _casing_sql(expr: str) -> str:
     cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in CASING_OVERRIDES.items())

@@ -82,7 +82,7 @@ def quarantine_postings(
     return _split(flagged, postings.columns, "job_id", "fetched_at")
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 _DEPTS = ", ".join(f"'{d}'" for d in DEPARTMENTS)
 _READY = ", ".join(f"'{r}'" for r in READINESS)

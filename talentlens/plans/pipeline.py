@@ -291,14 +291,14 @@ def refresh_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 
 def _count_rows(label_sql: str, source: str) -> str:
     return f"SELECT {label_sql}, count(*) AS row_count FROM ({source}) t"
 
 
-def _reference_sql() -> dict[str, str]:
+def _result_sql() -> dict[str, str]:
     from talentlens.operators.analyses import (
         MARKET_SUCCESSION_RISK_SQL,
         SALARY_GAP_SQL,
@@ -367,7 +367,7 @@ def _reference_sql() -> dict[str, str]:
     }
 
 
-_SQL = _reference_sql()
+_SQL = _result_sql()
 STAGE_TABLES_SQL = _SQL["stage_tables"]
 REGISTER_VIEWS_SQL = _SQL["register_views"]
 EXPORT_STAR_SCHEMA_SQL = _SQL["export_star_schema"]

@@ -1,4 +1,4 @@
-"""Posting, roster and market jobs against their reference SQL and brute-force checks."""
+"""Posting, roster and market jobs against their expected-result SQL and brute-force checks."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Quality checks and quarantines against their reference SQL, plus injected faults."""
+"""Quality checks and quarantines against their expected-result SQL, plus injected faults."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports, dimensions and benchmarks against their reference SQL."""
+"""Reports, dimensions and benchmarks against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -71,3 +71,48 @@ MEASURE_CASES = [
 def test_measure_matches_sql(spark, job, sql, folder, sf01, odd):
     data_dir = sf01 if folder == "sf0.01" else odd
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+def test_measures_agree_with_reports_at_equal_grain(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from talentlens.sources.tables import Workforce
+
+    w = Workforce(spark, sf01)
+    by_role_region = measures.pay_measures(w.roster, w.occupation_dim, w.salary_benchmarks, by=("soc_code", "region"))
+    gaps = analyses.salary_gap(w.roster, w.occupation_dim, w.salary_benchmarks)
+    # At role-and-region grain the measure's benchmark is the report's market median.
+    joined = gaps.join(by_role_region, ["soc_code", "region"])
+    assert joined.count() == gaps.count()
+    assert joined.filter(F.col("avg_benchmark_median") != F.col("ons_median_salary")).count() == 0
+    risk = analyses.succession_risk(w.roster, w.occupation_dim)
+    total = risk.agg(F.sum("total_employees")).first()[0]
+    staffed = w.roster.join(w.occupation_dim.select("soc_code"), "soc_code", "left_semi").count()
+    assert total == staffed
+
+
+def test_slicers_reach_facts_through_dimensions(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from talentlens.sources.tables import Workforce
+
+    w = Workforce(spark, sf01)
+    london = measures.role_pay_comparison(
+        w.roster, w.occupation_dim, w.salary_benchmarks, filters={"region": ["London"], "category": ["Tech"]}, region_dim=w.region_dim
+    )
+    assert {r.category for r in london.select("category").distinct().collect()} == {"Tech"}
+    exp = (
+        w.roster.filter(F.col("region") == "London")
+        .join(w.occupation_dim.filter(F.col("category") == "Tech"), "soc_code")
+        .groupBy("soc_code")
+        .agg((F.sum("salary") / F.count("salary")).alias("m"))
+    )
+    got = {r.soc_code: r.avg_internal_salary for r in london.collect() if r.avg_internal_salary is not None}
+    assert got == {r.soc_code: r.m for r in exp.collect()}
+    dept = measures.retirement_measures(w.roster, filters={"department": ["Digital Services"]})
+    assert [r.department for r in dept.collect()] == ["Digital Services"]
+    bench_only = measures.pay_measures(w.roster, w.occupation_dim, w.salary_benchmarks, filters={"department": ["Digital Services"]})
+    full = measures.pay_measures(w.roster, w.occupation_dim, w.salary_benchmarks)
+    assert {r.category: r.avg_benchmark_median for r in bench_only.collect()} == {
+        r.category: r.avg_benchmark_median for r in full.collect()
+    }
