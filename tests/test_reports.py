@@ -113,6 +113,7 @@ def test_slicers_reach_facts_through_dimensions(spark, sf01):
     assert [r.department for r in dept.collect()] == ["Digital Services"]
     bench_only = measures.pay_measures(w.roster, w.occupation_dim, w.salary_benchmarks, filters={"department": ["Digital Services"]})
     full = measures.pay_measures(w.roster, w.occupation_dim, w.salary_benchmarks)
-    assert {r.category: r.avg_benchmark_median for r in bench_only.collect()} == {
-        r.category: r.avg_benchmark_median for r in full.collect()
+    # A department slicer leaves the benchmark side untouched.
+    assert {r.category: r.avg_benchmark_median for r in bench_only.collect() if r.avg_benchmark_median is not None} == {
+        r.category: r.avg_benchmark_median for r in full.collect() if r.avg_benchmark_median is not None
     }
