@@ -115,7 +115,7 @@ def regex_skill_profiles(docs: DataFrame, skill_terms: DataFrame) -> DataFrame:
         F.lit(f"(^|[^{WORD_CHAR_CLASS[1:-1]}])\\Q"), F.col("term"), F.lit(f"\\E([^{WORD_CHAR_CLASS[1:-1]}]|$)")
     )
     patterns = vocab.agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", "cased", pattern.alias("pattern")))).alias("vocab")
+        F.array_sort(F.collect_list(F.struct("ordinal", "cased", "term", pattern.alias("pattern")))).alias("vocab")
     )
     lowered = spread(docs.select("jd_id", "description_text")).select(
         "jd_id", F.lower(F.col("description_text")).alias("text")
@@ -123,7 +123,12 @@ def regex_skill_profiles(docs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     matched = lowered.crossJoin(F.broadcast(patterns)).select(
         "jd_id",
         F.transform(
-            F.filter(F.col("vocab"), lambda v: F.regexp_like(F.col("text"), v["pattern"])),
+            # A plain substring search gates the word-boundary regex, which then
+            # runs only on documents that contain the term at all.
+            F.filter(
+                F.col("vocab"),
+                lambda v: (F.instr(F.col("text"), v["term"]) > 0) & F.regexp_like(F.col("text"), v["pattern"]),
+            ),
             lambda v: v["cased"],
         ).alias("skills"),
     )
