@@ -22,6 +22,9 @@ SCORE_DIGITS = 4
 
 # A vocabulary larger than this is joined with a shuffle instead of broadcast.
 VOCABULARY_LIMIT = 1_000_000
+# Literal matching tests every term against every document, with the terms
+# shipped as one broadcast row; it is refused for larger vocabularies.
+LITERAL_VOCABULARY_LIMIT = 10_000
 
 
 def canonical_casing(skill_terms: DataFrame) -> DataFrame:
@@ -35,8 +38,7 @@ def _vocabulary(skill_terms: DataFrame) -> DataFrame:
 
 def term_counts(docs: DataFrame, skill_terms: DataFrame, max_n: int = MAX_NGRAM) -> DataFrame:
     """Occurrences of each vocabulary term as a 1..max_n-gram in each document."""
-    # Documents are keyed by id; stating it here keeps both uses of the
-    # counts (scores and document frequency) one plan that Spark computes once.
+    # Every result is keyed by document id, so documents without one are skipped.
     keyed = docs.filter(F.col("jd_id").isNotNull()).select("jd_id", "description_text")
     toks = spread(keyed).select("jd_id", tokens("description_text").alias("toks"))
     grams = toks.select("jd_id", F.explode(F.concat(*[ngrams(F.col("toks"), n) for n in range(1, max_n + 1)])).alias("gram"))
@@ -110,7 +112,9 @@ def regex_skill_profiles(docs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     the term patterns; each document is tested against each pattern in the
     JVM, so punctuated terms such as ``node.js`` can match.
     """
-    vocab = _vocabulary(skill_terms)
+    if skill_terms.limit(LITERAL_VOCABULARY_LIMIT + 1).count() > LITERAL_VOCABULARY_LIMIT:
+        raise ValueError(f"literal matching supports at most {LITERAL_VOCABULARY_LIMIT} terms")
+    vocab = canonical_casing(skill_terms)
     pattern = F.concat(
         F.lit(f"(^|[^{WORD_CHAR_CLASS[1:-1]}])\\Q"), F.col("term"), F.lit(f"\\E([^{WORD_CHAR_CLASS[1:-1]}]|$)")
     )
