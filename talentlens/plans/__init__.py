@@ -1,0 +1,25 @@
+"""Jobs over a data folder: every public function here takes ``(spark, data_dir)``."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of the plan modules, by name."""
+    from talentlens.plans import checks, pipeline, postings, reports, streams
+
+    found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
+    for module in (reports, postings, checks, pipeline, streams):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "data_dir"] and all(
+                p.default is not inspect.Parameter.empty for p in inspect.signature(fn).parameters.values() if p.name not in ("spark", "data_dir")
+            ):
+                found[name] = fn
+    return found

@@ -93,8 +93,18 @@ def staging_inputs(w: Workforce) -> dict[str, DataFrame]:
     }
 
 
+def staging_buckets(spark: SparkSession) -> dict[str, tuple[int, str]]:
+    """The staged facts are bucketed by their keys, one bucket per shuffle partition."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {"stg_internal_workforce": (n, "employee_id"), "stg_adzuna_vacancies": (n, "job_id")}
+
+
+# Star facts partitioned by a low-cardinality column that dashboards filter on.
+STAR_PARTITIONS = {"fact_market_vacancies": ("source",)}
+
+
 def _stage(spark: SparkSession, w: Workforce, base: str) -> DataFrame:
-    return catalog.stage_tables(spark, staging_inputs(w), f"{base}/staging")
+    return catalog.stage_tables(spark, staging_inputs(w), f"{base}/staging", staging_buckets(spark))
 
 
 class StagedWorkforce(Workforce):
@@ -158,7 +168,7 @@ def star_tables(w: Workforce) -> dict[str, DataFrame]:
 
 def export_star_schema(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
     base = base_path or run_folder(spark, "star")
-    return catalog.write_tables(spark, star_tables(Workforce(spark, data_dir)), f"{base}/star")
+    return catalog.write_tables(spark, star_tables(Workforce(spark, data_dir)), f"{base}/star", partitions=STAR_PARTITIONS)
 
 
 # Reports ---------------------------------------------------------------------
@@ -257,7 +267,7 @@ def workforce_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _stage(spark, Workforce(spark, data_dir), base)
     w = StagedWorkforce(spark, data_dir)
     views = catalog.register_views(spark, published_views(w))
-    star = catalog.write_tables(spark, star_tables(w), f"{base}/star")
+    star = catalog.write_tables(spark, star_tables(w), f"{base}/star", partitions=STAR_PARTITIONS)
     checks = _verify(spark, w, list(STAGING_TABLES))
     files.write_table(checks, f"{base}/verification", fmt="parquet")
     require_passed(spark.read.parquet(f"{base}/verification"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,29 @@ def _counts(spark: SparkSession, names: list[str], label: str) -> DataFrame:
     return out
 
 
-def stage_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base_path: str) -> DataFrame:
-    """Replace each named table (Parquet under ``base_path/<name>``); return row counts read back."""
+def stage_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    base_path: str,
+    buckets: Mapping[str, tuple[int, str]] | None = None,
+) -> DataFrame:
+    """Replace each named table (Parquet under ``base_path/<name>``); return row counts read back.
+
+    A table listed in ``buckets`` as ``(n, key)`` is bucketed by ``key`` into
+    ``n`` buckets, so later aggregations and joins on that key read it
+    already partitioned and need no shuffle. Rows are first hash-partitioned
+    the same way, so each task writes one file per bucket.
+    """
+    buckets = buckets or {}
     for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").option("path", f"{base_path.rstrip('/')}/{name}").saveAsTable(name)
+        writer_df = df
+        if name in buckets:
+            n, key = buckets[name]
+            writer_df = df.repartition(n, key)
+        writer = writer_df.write.mode("overwrite").format("parquet").option("path", f"{base_path.rstrip('/')}/{name}")
+        if name in buckets:
+            writer = writer.bucketBy(buckets[name][0], buckets[name][1])
+        writer.saveAsTable(name)
     return _counts(spark, list(tables), "table_name")
 
 
@@ -30,12 +49,26 @@ def register_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataF
     return _counts(spark, list(views), "view_name")
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base_path: str, fmt: str = "parquet") -> DataFrame:
-    """Write each table to ``base_path/<name>`` (replacing it); return row counts read back."""
+def write_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    base_path: str,
+    fmt: str = "parquet",
+    partitions: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Write each table to ``base_path/<name>`` (replacing it); return row counts read back.
+
+    A table listed in ``partitions`` is partitioned by those (low-cardinality)
+    columns, so readers filtering on them skip the other folders.
+    """
+    partitions = partitions or {}
     counts = []
     for name, df in tables.items():
         path = f"{base_path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").format(fmt).save(path)
+        writer = df.write.mode("overwrite").format(fmt)
+        if name in partitions:
+            writer = writer.partitionBy(*partitions[name])
+        writer.save(path)
         counts.append(spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]
     for f in counts[1:]:
