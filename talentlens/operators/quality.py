@@ -223,32 +223,66 @@ def check_column_limits(tables: Mapping[str, DataFrame], lengths=MAX_LENGTHS, pr
     )
 
 
-def _offending_values(df: DataFrame, column: str, bad: Column) -> DataFrame:
-    """Distinct offending values of ``column`` with their row counts."""
-    return df.select(column).filter(bad).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _summarise_offenders(offenders: DataFrame, table: str, column: str, rule: str) -> DataFrame:
-    return offenders.agg(
-        count_where(F.col(column).isNotNull()).alias("observed"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"),
-    ).select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(rule).alias("rule"),
-        "observed",
-        "violations",
-        (F.col("violations") == 0).alias("passed"),
+def _per_column_summary(
+    offenders: DataFrame, table: str, columns: Sequence[str], rule: str, observed_col: str = "value"
+) -> DataFrame:
+    """One result row per column from offending ``(column_name, value, n)`` groups.
+
+    ``observed`` counts distinct non-NULL offending values; ``violations``
+    counts offending rows. Columns without offenders report zeros.
+    """
+    summary = offenders.groupBy("column_name").agg(
+        count_where(F.col(observed_col).isNotNull()).alias("observed"),
+        F.sum("n").cast("bigint").alias("violations"),
+    )
+    packed = summary.agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", F.struct("observed", "violations")))).alias("m")
+    )
+    rows = []
+    for c in columns:
+        entry = F.try_element_at(F.col("m"), F.lit(c))
+        rows.append(
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.lit(rule).alias("rule"),
+                F.coalesce(entry["observed"], F.lit(0)).cast("bigint").alias("observed"),
+                F.coalesce(entry["violations"], F.lit(0)).cast("bigint").alias("violations"),
+            )
+        )
+    return packed.select(F.inline(F.array(*rows))).withColumn("passed", F.col("violations") == 0)
+
+
+def _offending_pairs(df: DataFrame, bad: Mapping[str, Column]) -> DataFrame:
+    """Distinct ``(column_name, value)`` pairs breaking a rule, with row counts, in one scan.
+
+    Each row contributes one pair per column it breaks; pairs are combined
+    map-side, so a dominant bad value costs one row per task in the shuffle.
+    """
+    pairs = F.array(
+        *[
+            F.when(cond, F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+            for c, cond in bad.items()
+        ]
+    )
+    return (
+        df.select(F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p"))
+        .select("p.column_name", "p.value")
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
 def check_allowed_values(tables: Mapping[str, DataFrame], domains=ALLOWED_VALUES) -> DataFrame:
-    """Categorical columns hold only values of their domain (exact, case-sensitive)."""
+    """Categorical columns hold only values of their domain (exact, case-sensitive).
+
+    All domain rules of a table are evaluated in one scan of it.
+    """
     frames = []
     for table, columns in domains.items():
-        for column, domain in columns.items():
-            bad = ~F.coalesce(F.col(column).isin(*domain), F.lit(False))
-            frames.append(_summarise_offenders(_offending_values(tables[table], column, bad), table, column, "allowed_values"))
+        bad = {c: ~F.coalesce(F.col(c).isin(*domain), F.lit(False)) for c, domain in columns.items()}
+        offenders = _offending_pairs(tables[table], bad)
+        frames.append(_per_column_summary(offenders, table, list(columns), "allowed_values"))
     return _finish(frames)
 
 
@@ -287,13 +321,23 @@ def check_unique(tables: Mapping[str, DataFrame], keys=UNIQUE_KEYS) -> DataFrame
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], references=FOREIGN_KEYS) -> DataFrame:
-    """Fact codes and regions missing from their dimension (NULL counts as missing)."""
+    """Fact codes and regions missing from their dimension (NULL counts as missing).
+
+    All references of one fact are checked in one scan of it: distinct
+    (column, value) pairs are combined map-side, then anti-joined with the
+    (size-checked, broadcast) dimension keys.
+    """
     frames = []
-    for fact, column, dim, dim_column in references:
-        values = tables[fact].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        known = bounded(tables[dim].select(F.col(dim_column).alias(column)).distinct())
-        orphans = values.join(known, column, "left_anti")
-        frames.append(_summarise_offenders(orphans, fact, column, "foreign_key"))
+    for fact in dict.fromkeys(r[0] for r in references):
+        refs = [r for r in references if r[0] == fact]
+        everything = {column: F.lit(True) for _, column, _, _ in refs}
+        values = _offending_pairs(tables[fact], everything)
+        known = None
+        for _, column, dim, dim_column in refs:
+            keys = tables[dim].select(F.lit(column).alias("column_name"), F.col(dim_column).cast("string").alias("value"))
+            known = keys if known is None else known.unionByName(keys)
+        orphans = values.join(bounded(known.filter(F.col("value").isNotNull()).distinct()), ["column_name", "value"], "left_anti")
+        frames.append(_per_column_summary(orphans, fact, [c for _, c, _, _ in refs], "foreign_key"))
     return _finish(frames)
 
 

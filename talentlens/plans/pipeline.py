@@ -8,6 +8,7 @@ artifacts rather than appended copies.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,9 @@ def land_posting_responses(spark: SparkSession, data_dir: str, base_path: str |
     """
     base = base_path or run_folder(spark, "landing")
     rows, bad = responses.land_postings(Workforce(spark, data_dir).posting_responses, AS_OF)
-    batch = f"{base}/staged_postings/batch=landed"
+    # Each landing adds its own batch folder to the staged postings; a retried
+    # landing rewrites only its own batch.
+    batch = f"{base}/staged_postings/batch={uuid.uuid4().hex[:12]}"
     rows.write.mode("overwrite").parquet(batch)
     bad.write.mode("append").parquet(f"{base}/quarantined_pages")
     return spark.read.schema(JOB_POSTINGS).parquet(batch)

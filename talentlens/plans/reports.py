@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import analyses, benchmarks, dimensions, measures, skills, text
+from talentlens.session import run_folder
 from talentlens.sources.tables import Workforce
 
 
@@ -37,9 +38,16 @@ def salary_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.salary_gap(w.roster, w.occupation_dim, w.salary_benchmarks)
 
 
+def _published(spark: SparkSession, df: DataFrame, view: str) -> DataFrame:
+    """Publish ``df`` as a temporary view (replacing one of the same name) and read it back."""
+    df.createOrReplaceTempView(view)
+    return spark.table(view)
+
+
 def salary_gap_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged salary gap, published as the view ``v_salary_gap_analysis``."""
     w = Workforce(spark, data_dir)
-    return analyses.salary_gap_staged(w.roster, w.salary_benchmarks)
+    return _published(spark, analyses.salary_gap_staged(w.roster, w.salary_benchmarks), "v_salary_gap_analysis")
 
 
 def succession_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +56,10 @@ def succession_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_succession_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-adjusted succession risk, published as the view ``v_succession_risk_scoring``."""
     w = Workforce(spark, data_dir)
-    return analyses.market_succession_risk(w.roster, w.vacancy_benchmarks)
+    risk = analyses.market_succession_risk(w.roster, w.vacancy_benchmarks)
+    return _published(spark, risk, "v_succession_risk_scoring")
 
 
 def vacancy_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +99,11 @@ def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workforce(spark, data_dir).skill_profiles
+    """Extract the skill profiles and write them as the extracted-skills table; return it."""
+    path = f"{run_folder(spark, 'extracted_skills')}/extracted_skills"
+    profiles = Workforce(spark, data_dir).skill_profiles
+    profiles.write.mode("overwrite").parquet(path)
+    return spark.read.schema(profiles.schema).parquet(path)
 
 
 def regex_skill_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

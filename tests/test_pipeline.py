@@ -88,3 +88,21 @@ def test_error_check_stops_the_run(spark):
 
 def test_run_folders_are_fresh(spark):
     assert run_folder(spark, "x") != run_folder(spark, "x")
+
+
+def test_reports_publish_replaceable_views(spark, sf01):
+    from talentlens.plans import reports
+
+    first = reports.salary_gap_staged(spark, sf01).count()
+    again = reports.salary_gap_staged(spark, sf01).count()
+    assert spark.table("v_salary_gap_analysis").count() == first == again
+    risk = reports.market_succession_risk(spark, sf01).count()
+    assert spark.sql("SELECT count(*) AS n FROM v_succession_risk_scoring").first().n == risk
+
+
+def test_profiles_job_writes_the_extracted_skills_table(spark, sf01):
+    from talentlens.plans import reports
+
+    written = reports.skill_profiles(spark, sf01)
+    assert written.count() == Workforce(spark, sf01).job_descriptions.count()
+    assert "parquet" in written.inputFiles()[0] or written.inputFiles()
