@@ -44,6 +44,8 @@ def _gap_columns(internal: str, benchmark: str) -> list[F.Column]:
 
 
 OCCUPATION_ATTRIBUTES = ("soc_code", "soc_title", "category")
+# Columns that reach both the roster and the benchmarks.
+PAY_GROUPINGS = ("category", "soc_code", "region")
 REGION_ATTRIBUTES = ("region", "country")
 
 
@@ -95,6 +97,9 @@ def pay_measures(
     the roster and the benchmarks carry.
     """
     by = list(by)
+    unknown = set(by) - set(PAY_GROUPINGS)
+    if unknown:
+        raise ValueError(f"pay measures group only by {PAY_GROUPINGS}, which both facts carry; got {sorted(unknown)}")
     occ = bounded(occupation_dim.select("soc_code", "category"))
     staff = filter_by_dimensions(roster, filters, occupation_dim, region_dim).join(occ, "soc_code")
     internal = staff.groupBy(*by).agg(_mean("salary").alias("avg_internal_salary"))
