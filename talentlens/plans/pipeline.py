@@ -96,18 +96,15 @@ def staging_inputs(w: Workforce) -> dict[str, DataFrame]:
     }
 
 
-def staging_buckets(spark: SparkSession) -> dict[str, tuple[int, str]]:
-    """The staged facts are bucketed by their keys, one bucket per shuffle partition."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {"stg_internal_workforce": (n, "employee_id"), "stg_adzuna_vacancies": (n, "job_id")}
-
-
 # Star facts partitioned by a low-cardinality column that dashboards filter on.
 STAR_PARTITIONS = {"fact_market_vacancies": ("source",)}
 
 
 def _stage(spark: SparkSession, w: Workforce, base: str) -> DataFrame:
-    return catalog.stage_tables(spark, staging_inputs(w), f"{base}/staging", staging_buckets(spark))
+    # The staged facts hold every extract row, so they are not bucketed by key:
+    # a key repeated across many extracts would make one bucket, one writing
+    # task and one reading task carry its whole share of the rows.
+    return catalog.stage_tables(spark, staging_inputs(w), f"{base}/staging")
 
 
 class StagedWorkforce(Workforce):

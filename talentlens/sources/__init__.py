@@ -1,0 +1 @@
+"""Sources and sinks: declared schemas, the table loader, files, API responses, catalog and JDBC."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous ingest of postings with checkpointed upserts."""
