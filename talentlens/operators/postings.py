@@ -354,3 +354,33 @@ FROM (
   WHERE d IS NOT NULL) y
 GROUP BY source, month
 """
+
+
+def skill_demand_trend(postings: DataFrame) -> DataFrame:
+    """Per creation month and occupation, the share of postings asking for each skill."""
+    dated = postings.filter(F.col("soc_code").isNotNull()).withColumn("_d", iso_date("created")).filter(
+        F.col("_d").isNotNull()
+    )
+    dated = dated.withColumn("month", F.date_format("_d", "yyyy-MM"))
+    totals = dated.groupBy("month", "soc_code").agg(F.count(F.lit(1)).alias("_n"))
+    asks = (
+        dated.select("month", "soc_code", F.explode(split_skills("skills_required", drop_blank=True)).alias("skill"))
+        .groupBy("month", "soc_code", "skill")
+        .agg(F.count(F.lit(1)).alias("postings"))
+    )
+    return asks.join(totals, ["month", "soc_code"]).select(
+        "month", "soc_code", "skill", "postings", (F.col("postings") / F.col("_n")).alias("posting_share")
+    )
+
+
+SKILL_DEMAND_TREND_SQL = f"""
+WITH d AS (
+  SELECT *, strftime(CAST(try_strptime(substr(created, 1, 10), '%Y-%m-%d') AS DATE), '%Y-%m') AS month
+  FROM {_P} p
+  WHERE soc_code IS NOT NULL AND regexp_full_match(substr(created, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND try_strptime(substr(created, 1, 10), '%Y-%m-%d') IS NOT NULL)
+SELECT a.month, a.soc_code, a.skill, count(*) AS postings, count(*) / any_value(t.n) AS posting_share
+FROM (SELECT month, soc_code, unnest({_SKILLS_SQL.format(col="skills_required")}) AS skill FROM d) a
+JOIN (SELECT month, soc_code, count(*) AS n FROM d GROUP BY month, soc_code) t USING (month, soc_code)
+GROUP BY a.month, a.soc_code, a.skill
+"""

@@ -180,3 +180,43 @@ LEFT JOIN (SELECT soc_code, median_salary FROM ({SALARY_BENCHMARKS_SQL}) b WHERE
 
 EMPLOYEE_COMPA_RATIO_SQL = _compa_sql()
 TENURE_PAY_CURVE_SQL = _tenure_sql()
+
+
+def regional_pay_dispersion(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
+    """Per occupation, the spread of internal mean pay across regions against the spread of the
+    regional benchmark medians (population standard deviations; national row excluded)."""
+    internal = (
+        roster.groupBy("soc_code", "region")
+        .agg((F.sum("salary") / F.count("salary")).alias("m"))
+        .groupBy("soc_code")
+        .agg(F.count(F.lit(1)).alias("regions_staffed"), F.stddev_pop("m").alias("internal_pay_spread"))
+    )
+    market = (
+        salary_benchmarks.filter(F.col("region") != "United Kingdom")
+        .groupBy("soc_code")
+        .agg(F.stddev_pop("median_salary").alias("benchmark_pay_spread"))
+    )
+    return internal.join(market, "soc_code").select(
+        "soc_code",
+        "regions_staffed",
+        "internal_pay_spread",
+        "benchmark_pay_spread",
+        (F.col("internal_pay_spread") / F.col("benchmark_pay_spread")).alias("spread_ratio"),
+    )
+
+
+def _dispersion_sql() -> str:
+    from talentlens.operators.benchmarks import SALARY_BENCHMARKS_SQL
+
+    return f"""
+SELECT i.soc_code, i.regions_staffed, i.internal_pay_spread, b.benchmark_pay_spread,
+  i.internal_pay_spread / b.benchmark_pay_spread AS spread_ratio
+FROM (SELECT soc_code, count(*) AS regions_staffed, stddev_pop(m) AS internal_pay_spread
+      FROM (SELECT soc_code, region, sum(salary) / count(salary) AS m FROM ({CURRENT_ROSTER_SQL}) e
+            GROUP BY soc_code, region) r GROUP BY soc_code) i
+JOIN (SELECT soc_code, stddev_pop(median_salary) AS benchmark_pay_spread FROM ({SALARY_BENCHMARKS_SQL}) s
+      WHERE region <> 'United Kingdom' GROUP BY soc_code) b ON b.soc_code = i.soc_code
+"""
+
+
+REGIONAL_PAY_DISPERSION_SQL = _dispersion_sql()

@@ -105,3 +105,12 @@ def tenure_pay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.posting_fetch_lag(Workforce(spark, data_dir).postings)
+
+
+def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return postings.skill_demand_trend(Workforce(spark, data_dir).postings)
+
+
+def regional_pay_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return roster.regional_pay_dispersion(w.roster, w.salary_benchmarks)

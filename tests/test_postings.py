@@ -29,6 +29,8 @@ CASES = [
     (jobs.employee_compa_ratio, roster.EMPLOYEE_COMPA_RATIO_SQL),
     (jobs.tenure_pay_curve, roster.TENURE_PAY_CURVE_SQL),
     (jobs.posting_fetch_lag, postings.POSTING_FETCH_LAG_SQL),
+    (jobs.skill_demand_trend, postings.SKILL_DEMAND_TREND_SQL),
+    (jobs.regional_pay_dispersion, roster.REGIONAL_PAY_DISPERSION_SQL),
 ]
 
 
