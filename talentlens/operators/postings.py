@@ -384,3 +384,47 @@ FROM (SELECT month, soc_code, unnest({_SKILLS_SQL.format(col="skills_required")}
 JOIN (SELECT month, soc_code, count(*) AS n FROM d GROUP BY month, soc_code) t USING (month, soc_code)
 GROUP BY a.month, a.soc_code, a.skill
 """
+
+
+def hiring_pressure_index(postings: DataFrame, roster: DataFrame, vacancy_benchmarks: DataFrame) -> DataFrame:
+    """Per occupation and region with current postings: postings per internal employee,
+    beside the regional benchmark vacancy count."""
+    market = (
+        postings.filter(F.col("soc_code").isNotNull() & (F.col("region") != NATIONAL_REGION))
+        .groupBy("soc_code", "region")
+        .agg(F.count(F.lit(1)).alias("postings"))
+    )
+    staff = roster.groupBy("soc_code", "region").agg(F.count(F.lit(1)).alias("employees"))
+    bench = bounded(vacancy_benchmarks.select("soc_code", "region", F.col("vacancies_2024").alias("benchmark_vacancies")))
+    employees = F.coalesce(F.col("employees"), F.lit(0).cast("bigint"))
+    return (
+        market.join(staff, ["soc_code", "region"], "left")
+        .join(bench, ["soc_code", "region"], "left")
+        .select(
+            "soc_code",
+            "region",
+            "postings",
+            employees.alias("employees"),
+            F.try_divide(F.col("postings").cast("double"), employees.cast("double")).alias("postings_per_employee"),
+            "benchmark_vacancies",
+        )
+    )
+
+
+def _pressure_sql() -> str:
+    from talentlens.operators.benchmarks import VACANCY_BENCHMARKS_SQL
+    from talentlens.operators.current import CURRENT_ROSTER_SQL
+
+    return f"""
+SELECT m.soc_code, m.region, m.postings, coalesce(s.employees, 0) AS employees,
+  CASE WHEN coalesce(s.employees, 0) = 0 THEN NULL ELSE m.postings / s.employees END AS postings_per_employee,
+  b.vacancies_2024 AS benchmark_vacancies
+FROM (SELECT soc_code, region, count(*) AS postings FROM {_P} p
+      WHERE soc_code IS NOT NULL AND region <> 'United Kingdom' GROUP BY soc_code, region) m
+LEFT JOIN (SELECT soc_code, region, count(*) AS employees FROM ({CURRENT_ROSTER_SQL}) e GROUP BY soc_code, region) s
+  ON s.soc_code = m.soc_code AND s.region = m.region
+LEFT JOIN ({VACANCY_BENCHMARKS_SQL}) b ON b.soc_code = m.soc_code AND b.region = m.region
+"""
+
+
+HIRING_PRESSURE_INDEX_SQL = _pressure_sql()

@@ -220,3 +220,26 @@ JOIN (SELECT soc_code, stddev_pop(median_salary) AS benchmark_pay_spread FROM ({
 
 
 REGIONAL_PAY_DISPERSION_SQL = _dispersion_sql()
+
+
+def successor_readiness_mix(roster: DataFrame) -> DataFrame:
+    """Per department and occupation, how staff aged 50+ split across readiness states.
+
+    NULL readiness forms its own group; ``share`` is the group's fraction of
+    the department-and-occupation's staff aged 50+.
+    """
+    older = roster.filter(F.col("age") >= SUCCESSION_AGE)
+    groups = older.groupBy("department", "soc_code", "succession_readiness").agg(F.count(F.lit(1)).alias("staff"))
+    totals = older.groupBy("department", "soc_code").agg(F.count(F.lit(1)).alias("_total"))
+    return groups.join(totals, ["department", "soc_code"]).select(
+        "department", "soc_code", "succession_readiness", "staff", (F.col("staff") / F.col("_total")).alias("share")
+    )
+
+
+SUCCESSOR_READINESS_MIX_SQL = f"""
+SELECT g.department, g.soc_code, g.succession_readiness, g.staff, g.staff / t.n AS share
+FROM (SELECT department, soc_code, succession_readiness, count(*) AS staff FROM ({CURRENT_ROSTER_SQL}) e
+      WHERE age >= 50 GROUP BY department, soc_code, succession_readiness) g
+JOIN (SELECT department, soc_code, count(*) AS n FROM ({CURRENT_ROSTER_SQL}) e WHERE age >= 50
+      GROUP BY department, soc_code) t ON t.department = g.department AND t.soc_code = g.soc_code
+"""

@@ -114,3 +114,12 @@ def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_pay_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Workforce(spark, data_dir)
     return roster.regional_pay_dispersion(w.roster, w.salary_benchmarks)
+
+
+def hiring_pressure_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return postings.hiring_pressure_index(w.postings, w.roster, w.vacancy_benchmarks)
+
+
+def successor_readiness_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.successor_readiness_mix(Workforce(spark, data_dir).roster)

@@ -31,6 +31,8 @@ CASES = [
     (jobs.posting_fetch_lag, postings.POSTING_FETCH_LAG_SQL),
     (jobs.skill_demand_trend, postings.SKILL_DEMAND_TREND_SQL),
     (jobs.regional_pay_dispersion, roster.REGIONAL_PAY_DISPERSION_SQL),
+    (jobs.hiring_pressure_index, postings.HIRING_PRESSURE_INDEX_SQL),
+    (jobs.successor_readiness_mix, roster.SUCCESSOR_READINESS_MIX_SQL),
 ]
 
 
