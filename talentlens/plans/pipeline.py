@@ -78,7 +78,7 @@ def land_posting_responses(spark: SparkSession, data_dir: str, base_path: str |
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the postings as a headed CSV dataset and read it back with its schema."""
     path = f"{run_folder(spark, 'write_table')}/job_postings"
-    files.write_table(Workforce(spark, data_dir).job_postings, path)
+    files.write_table(Workforce(spark, data_dir).job_postings, path, replace=True)
     return files.read_csv_table(spark, path, JOB_POSTINGS)
 
 
@@ -168,7 +168,7 @@ def star_tables(w: Workforce) -> dict[str, DataFrame]:
 
 def export_star_schema(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
     base = base_path or run_folder(spark, "star")
-    return catalog.write_tables(spark, star_tables(Workforce(spark, data_dir)), f"{base}/star", partitions=STAR_PARTITIONS)
+    return catalog.write_tables(spark, star_tables(Workforce(spark, data_dir)), f"{base}/star", partitions=STAR_PARTITIONS, replace=True)
 
 
 # Reports ---------------------------------------------------------------------
@@ -189,7 +189,7 @@ def _export_reports(spark: SparkSession, w: Workforce, base: str) -> DataFrame:
     counts = []
     for name, df in report_queries(w).items():
         path = f"{base}/reports/{name}"
-        files.write_table(df, path)
+        files.write_table(df, path, replace=True)
         counts.append(
             files.read_csv_table(spark, path, df.schema)
             .agg(F.count(F.lit(1)).alias("row_count"))
@@ -245,7 +245,7 @@ def verify_database(spark: SparkSession, data_dir: str) -> DataFrame:
     _stage(spark, Workforce(spark, data_dir), base)
     w = StagedWorkforce(spark, data_dir)
     checks = _verify(spark, w, list(STAGING_TABLES))
-    catalog.write_tables(spark, summary_tables(w), f"{base}/summaries")
+    catalog.write_tables(spark, summary_tables(w), f"{base}/summaries", replace=True)
     return checks
 
 
@@ -267,11 +267,11 @@ def workforce_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _stage(spark, Workforce(spark, data_dir), base)
     w = StagedWorkforce(spark, data_dir)
     views = catalog.register_views(spark, published_views(w))
-    star = catalog.write_tables(spark, star_tables(w), f"{base}/star", partitions=STAR_PARTITIONS)
+    star = catalog.write_tables(spark, star_tables(w), f"{base}/star", partitions=STAR_PARTITIONS, replace=True)
     checks = _verify(spark, w, list(STAGING_TABLES))
-    files.write_table(checks, f"{base}/verification", fmt="parquet")
+    files.write_table(checks, f"{base}/verification", fmt="parquet", replace=True)
     require_passed(spark.read.parquet(f"{base}/verification"))
-    catalog.write_tables(spark, summary_tables(w), f"{base}/summaries")
+    catalog.write_tables(spark, summary_tables(w), f"{base}/summaries", replace=True)
     reports = _export_reports(spark, w, base)
     parts = [
         staged.select(F.lit("staging table").alias("artifact_kind"), F.col("table_name").alias("artifact_name"), "row_count"),
@@ -296,8 +296,9 @@ def refresh_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         {"ashe_salaries": w.salary_benchmarks, "vacancies": w.vacancy_benchmarks, "labor_supply": w.supply_benchmarks},
         f"{base}/benchmarks",
+        replace=True,
     )
-    files.write_table(responses.unnest_observations(w.stat_responses), f"{base}/regional_index", fmt="parquet")
+    files.write_table(responses.unnest_observations(w.stat_responses), f"{base}/regional_index", fmt="parquet", replace=True)
     return counts
 
 

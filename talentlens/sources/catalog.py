@@ -55,17 +55,20 @@ def write_tables(
     base_path: str,
     fmt: str = "parquet",
     partitions: Mapping[str, Sequence[str]] | None = None,
+    replace: bool = False,
 ) -> DataFrame:
-    """Write each table to ``base_path/<name>`` (replacing it); return row counts read back.
+    """Write each table to ``base_path/<name>``; return row counts read back.
 
-    A table listed in ``partitions`` is partitioned by those (low-cardinality)
-    columns, so readers filtering on them skip the other folders.
+    With ``replace`` an earlier table at that path is replaced, otherwise it
+    is an error. A table listed in ``partitions`` is partitioned by those
+    (low-cardinality) columns, so readers filtering on them skip the other
+    folders.
     """
     partitions = partitions or {}
     counts = []
     for name, df in tables.items():
         path = f"{base_path.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite").format(fmt)
+        writer = df.write.mode("overwrite" if replace else "errorifexists").format(fmt)
         if name in partitions:
             writer = writer.partitionBy(*partitions[name])
         writer.save(path)

@@ -48,9 +48,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_lin
     return empty_strings_to_null(reader.csv(path))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Write ``df`` to the folder ``path`` as a headed CSV (or JSON/Parquet) dataset, replacing it."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, fmt: str = "csv", replace: bool = False) -> None:
+    """Write ``df`` to the folder ``path`` as a headed CSV (or JSON/Parquet) dataset.
+
+    With ``replace`` the folder's earlier content is replaced; without it an
+    existing folder is an error, so a caller's data is never overwritten by
+    accident.
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if fmt == "csv":
         writer.options(**_CSV_OPTIONS).csv(path)
     elif fmt == "json":

@@ -62,7 +62,9 @@ def test_rewrite_replaces_and_csv_round_trip_is_exact(spark, sf01, scratch):
     postings = Workforce(spark, sf01).job_postings
     path = f"{scratch}/postings"
     files.write_table(postings.limit(5), path)
-    files.write_table(postings, path)
+    with pytest.raises(Exception):
+        files.write_table(postings, path)
+    files.write_table(postings, path, replace=True)
     back = files.read_csv_table(spark, path, JOB_POSTINGS)
     assert back.count() == postings.count()
     assert back.exceptAll(postings).count() == 0 and postings.exceptAll(back).count() == 0
