@@ -55,8 +55,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     CPU-heavy per-row work (tokenising, regular expressions over long texts)
     runs one task per input split; a table stored in few large splits would
     otherwise leave most cores idle. Inputs that already have enough splits
-    are returned unchanged, so no shuffle is added at scale.
+    are returned unchanged, so no shuffle is added at scale; so are streams.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
