@@ -1,9 +1,10 @@
 """The full refresh and its stages: landing, staging, views, star schema, verification, reports.
 
-Every stage writes under a run folder inside the shared checkpoint folder
-(``spark.checkpoint.dir``) and returns what it wrote, counted by reading it
-back. Writes replace their targets, so rerunning a stage gives the same
-artifacts rather than appended copies.
+Every stage writes under a fresh run folder inside the shared checkpoint
+folder (``spark.checkpoint.dir``) and returns what it wrote, counted by
+reading it back. Named tables and views are replaced so that they point at
+the newest run, so rerunning a stage gives the same artifacts rather than
+appended copies, and earlier runs' files are never deleted by a later one.
 """
 
 from __future__ import annotations
@@ -33,14 +34,6 @@ STAGING_TABLES = (
     "stg_extracted_skills",
 )
 
-REPORT_NAMES = (
-    "Salary Gap Analysis",
-    "Succession & Retirement Risk Scoring",
-    "Market Vacancy Demand",
-    "Skills Mismatch Analysis",
-    "Skills Gap Analysis",
-)
-
 
 class VerificationError(RuntimeError):
     """An error-severity check failed, so the run stops before reports are written."""

@@ -72,3 +72,15 @@ def test_missing_kpi_cohort_fails(spark):
     assert out["platform_developer_london_gap"]["observed"] is None
     assert out["platform_developer_london_gap"]["passed"] is False
     assert out["plant_operator_retirement_floor"]["passed"] is True
+
+
+def test_quarantine_splits_every_current_row_once(spark, odd):
+    from talentlens.sources.tables import Workforce
+
+    w = Workforce(spark, odd)
+    clean, bad = validation.quarantine_employees(w.roster, w.occupations, w.region_factors)
+    assert clean.count() + bad.count() == w.roster.count()
+    assert clean.join(bad, "employee_id", "left_semi").count() == 0
+    clean, bad = validation.quarantine_postings(w.postings, w.occupations, w.region_factors)
+    assert clean.count() + bad.count() == w.postings.count()
+    assert bad.filter(F.size("reasons") == 0).count() == 0
