@@ -428,3 +428,50 @@ LEFT JOIN ({VACANCY_BENCHMARKS_SQL}) b ON b.soc_code = m.soc_code AND b.region =
 
 
 HIRING_PRESSURE_INDEX_SQL = _pressure_sql()
+
+
+# Open postings for an occupation and region from which underpaid staff are at risk.
+ATTRITION_MIN_POSTINGS = 10
+
+
+def attrition_risk_watch(
+    roster: DataFrame, postings: DataFrame, salary_benchmarks: DataFrame, min_postings: int = ATTRITION_MIN_POSTINGS
+) -> DataFrame:
+    """Staff paid below their occupation's regional benchmark median, in occupations and
+    regions with at least ``min_postings`` current market postings: an early retention warning."""
+    market = (
+        postings.filter(F.col("soc_code").isNotNull() & (F.col("region") != NATIONAL_REGION))
+        .groupBy("soc_code", "region")
+        .agg(F.count(F.lit(1)).alias("open_postings"))
+        .filter(F.col("open_postings") >= min_postings)
+    )
+    bench = bounded(salary_benchmarks.select("soc_code", "region", "median_salary"))
+    underpaid = roster.join(bench, ["soc_code", "region"]).filter(F.col("salary") < F.col("median_salary"))
+    return underpaid.join(market, ["soc_code", "region"]).select(
+        "employee_id",
+        "soc_code",
+        "region",
+        "salary",
+        "median_salary",
+        (F.col("salary") / F.col("median_salary")).alias("compa_ratio"),
+        "open_postings",
+    )
+
+
+def _attrition_sql() -> str:
+    from talentlens.operators.benchmarks import SALARY_BENCHMARKS_SQL
+    from talentlens.operators.current import CURRENT_ROSTER_SQL
+
+    return f"""
+SELECT e.employee_id, e.soc_code, e.region, e.salary, b.median_salary, e.salary / b.median_salary AS compa_ratio,
+  m.open_postings
+FROM ({CURRENT_ROSTER_SQL}) e
+JOIN ({SALARY_BENCHMARKS_SQL}) b ON b.soc_code = e.soc_code AND b.region = e.region
+JOIN (SELECT soc_code, region, count(*) AS open_postings FROM {_P} p
+      WHERE soc_code IS NOT NULL AND region <> 'United Kingdom' GROUP BY soc_code, region
+      HAVING count(*) >= 10) m ON m.soc_code = e.soc_code AND m.region = e.region
+WHERE e.salary < b.median_salary
+"""
+
+
+ATTRITION_RISK_WATCH_SQL = _attrition_sql()

@@ -123,3 +123,8 @@ def hiring_pressure_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def successor_readiness_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.successor_readiness_mix(Workforce(spark, data_dir).roster)
+
+
+def attrition_risk_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return postings.attrition_risk_watch(w.roster, w.postings, w.salary_benchmarks)

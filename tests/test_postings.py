@@ -33,6 +33,7 @@ CASES = [
     (jobs.regional_pay_dispersion, roster.REGIONAL_PAY_DISPERSION_SQL),
     (jobs.hiring_pressure_index, postings.HIRING_PRESSURE_INDEX_SQL),
     (jobs.successor_readiness_mix, roster.SUCCESSOR_READINESS_MIX_SQL),
+    (jobs.attrition_risk_watch, postings.ATTRITION_RISK_WATCH_SQL),
 ]
 
 
