@@ -179,10 +179,14 @@ def report_queries(w: Workforce) -> dict[str, DataFrame]:
 
 def _export_reports(spark: SparkSession, w: Workforce, base: str) -> DataFrame:
     """Write each report as a headed CSV dataset named after it, rows in the report's order."""
+    reports = report_queries(w)
+    paths = {name: f"{base}/reports/{name}" for name in reports}
+    catalog.run_concurrently(
+        [lambda df=df, path=paths[name]: files.write_table(df, path, replace=True) for name, df in reports.items()]
+    )
     counts = []
-    for name, df in report_queries(w).items():
-        path = f"{base}/reports/{name}"
-        files.write_table(df, path, replace=True)
+    for name, df in reports.items():
+        path = paths[name]
         counts.append(
             files.read_csv_table(spark, path, df.schema)
             .agg(F.count(F.lit(1)).alias("row_count"))

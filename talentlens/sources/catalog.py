@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Independent writes of one stage run as concurrent Spark jobs, so that small
+# tables do not leave the cluster idle between one job and the next.
+WRITE_CONCURRENCY = 4
+
+
+def run_concurrently(actions: Sequence[Callable[[], None]], workers: int = WRITE_CONCURRENCY) -> None:
+    """Run independent Spark actions from a few threads; the first failure is raised."""
+    if len(actions) <= 1 or workers <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
 
 def _counts(spark: SparkSession, names: list[str], label: str) -> DataFrame:
     frames = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(label), "row_count") for n in names]
@@ -30,6 +46,7 @@ def stage_tables(
     the same way, so each task writes one file per bucket.
     """
     buckets = buckets or {}
+    actions = []
     for name, df in tables.items():
         writer_df = df
         if name in buckets:
@@ -38,7 +55,8 @@ def stage_tables(
         writer = writer_df.write.mode("overwrite").format("parquet").option("path", f"{base_path.rstrip('/')}/{name}")
         if name in buckets:
             writer = writer.bucketBy(buckets[name][0], buckets[name][1])
-        writer.saveAsTable(name)
+        actions.append(lambda writer=writer, name=name: writer.saveAsTable(name))
+    run_concurrently(actions)
     return _counts(spark, list(tables), "table_name")
 
 
@@ -65,13 +83,18 @@ def write_tables(
     folders.
     """
     partitions = partitions or {}
-    counts = []
+    actions = []
+    paths = {}
     for name, df in tables.items():
         path = f"{base_path.rstrip('/')}/{name}"
         writer = df.write.mode("overwrite" if replace else "errorifexists").format(fmt)
         if name in partitions:
             writer = writer.partitionBy(*partitions[name])
-        writer.save(path)
+        actions.append(lambda writer=writer, path=path: writer.save(path))
+        paths[name] = path
+    run_concurrently(actions)
+    counts = []
+    for name, path in paths.items():
         counts.append(spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]
     for f in counts[1:]:
