@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm import exact
+from talentlens.llm import exact, minhash
 from talentlens.llm.scratch import ROW, Scratch, row_key
 
 
@@ -20,3 +20,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256")
     rows = docs.select("doc_id", digest, row_key("doc_id", "text").alias(ROW)).join(groups, ROW)
     return rows.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    docs = table(spark, data_dir, "documents")
+    groups = minhash.near_groups(docs, Scratch(spark, "near-copies"), words=3, percent=85)
+    return groups.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
+    )
