@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm import exact, minhash
+from talentlens.llm import exact, minhash, mixing, packing
 from talentlens.llm.scratch import ROW, Scratch, row_key
 
 
@@ -29,3 +29,19 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with source weights 1, 2, 3 takes."""
+    docs = table(spark, data_dir, "documents")
+    taken = mixing.mix_sources(docs, Scratch(spark, "source-mix"))
+    return taken.select(F.col(f"{ROW}.id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents cut into training sequences of 1024 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(table(spark, data_dir, "documents"))
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pieces.select(
+        F.col("id").alias("doc_id"), "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.llm.components import connected_components
 from talentlens.llm.scratch import Scratch, first_of_each
 from talentlens.llm.words import Shingler, mixed
 
-BANDS, BAND_ROWS = 32, 6
+BANDS, BAND_ROWS = 48, 8
+# A bucket with more members is divided by a second band before all of it is compared.
+BUCKET = 256
 
 
 def near_groups(
@@ -34,14 +38,13 @@ def near_groups(
     into ``bands * band_rows`` bins, each keeping its smallest hash, and an empty
     bin borrows from a filled one chosen by a fixed random order. Documents that
     agree on all bins of a band share a bucket. With the default bands a pair
-    that overlaps by 80% is missed less than once in 10,000 times, one by 85%
+    that overlaps by 80% is missed about once in 7,000 times, one by 85%
     less than once in a million.
 
-    Documents with equal sets are one class and are compared once. In each
-    bucket the members are compared with a few of them, the centres, on their
-    full sets. While members that were no centre yet lie in more than one
-    component, the bucket gets new centres, twice as many each time, so no pair
-    goes unseen that could join two components.
+    Documents with equal sets are one class and are compared once. Each bucket's
+    smallest id is compared with all others of the bucket; where that leaves
+    several components, the members of different ones are compared, too. The
+    overlap is always counted on the full sets.
 
     Returns one row per id: ``id``, ``n_shingles`` and ``component`` (the
     smallest id that links lead to, itself included). Texts without words link
@@ -52,18 +55,20 @@ def near_groups(
     id_type = rows.schema["id"].dataType.simpleString()
     sketch = partial(_sketches, words=words, bands=bands, band_rows=band_rows)
     sketches = scratch.table(
-        "sketches", rows.mapInPandas(sketch, f"id {id_type}, n int, digest binary, bands array<bigint>")
+        "sketches", rows.mapInPandas(sketch, f"id {id_type}, n int, digest binary, bands array<bigint>, bits array<bigint>")
     )
     classes = scratch.table("classes", sketches.filter("n > 0").groupBy("digest").agg(F.min("id").alias("rep")))
     is_rep = [F.col("digest") == F.col("of"), F.col("id") == F.col("rep")]
     reps = classes.withColumnRenamed("digest", "of")
-    slots = sketches.join(reps, is_rep, "left_semi").select("id", "n", F.posexplode("bands").alias("band", "hash"))
+    reps_only = sketches.join(reps, is_rep, "left_semi")
+    slots = reps_only.select("id", F.posexplode("bands").alias("band", "hash"))
     crowded = slots.groupBy("band", "hash").agg(F.count("*").alias("size")).filter("size > 1").select("band", "hash")
-    members = scratch.table("members", slots.join(crowded, ["band", "hash"]))
+    members = scratch.table("slots", slots.join(crowded, ["band", "hash"]))
+    members = scratch.table("members", members.join(reps_only.select("id", "n", "bits"), "id"))
     texts = rows.join(members.select("id").distinct(), "id", "left_semi")
     sets = texts.mapInPandas(partial(_sets, words=words), f"id {id_type}, digest binary, shingles array<bigint>")
     sets = scratch.table("sets", sets.join(reps, is_rep, "left_semi").select("id", "shingles"))
-    parts = _compare(members, sets, scratch, percent)
+    parts = _compare(members, sets, scratch, percent, bands * band_rows)
     named = classes.join(parts, F.col("rep") == F.col("node"), "left")
     named = scratch.table("named", named.select("digest", F.coalesce("component", "rep").alias("component")))
     component = F.min(F.coalesce("component", "id")).alias("component")
@@ -81,37 +86,60 @@ def drop_near_copies(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id",
     return first_of_each(left.filter(F.col(id_col).isNotNull()), id_col).unionByName(left.filter(F.col(id_col).isNull()))
 
 
-def _compare(members: DataFrame, sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """``node, component`` for the members of buckets, after comparing them with centres.
+def _compare(members: DataFrame, sets: DataFrame, scratch: Scratch, percent: int, bins: int) -> DataFrame:
+    """``node, component`` for the members of buckets: first stars, then what these leave apart."""
+    bucket = ["band", "hash"]
+    first = F.min(F.struct("id", "n", "bits")).alias("c")
+    centres = members.groupBy(*bucket).agg(first).select(*bucket, "c.*")
+    stars = _candidates(members, scratch.table("centres", centres), F.col("id") != F.col("other_id"), percent, bins)
+    links = scratch.table("star-links", _overlapping(stars, sets, percent))
+    parts = connected_components(links, scratch, "stars").toDF("id", "component")
+    known = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    known = scratch.table("known", known)
+    apart = known.groupBy(*bucket).agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
+    apart = scratch.table("apart", apart.filter("x != y").select(*bucket, "size"))
+    rest = known.join(apart, bucket)
+    rest = rest.filter(F.col("size") <= BUCKET).drop("size").unionByName(_divided(rest.filter(F.col("size") > BUCKET)))
+    rest = scratch.table("rest", rest)
+    differ = (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
+    more = _overlapping(_candidates(rest, rest, differ, percent, bins), sets, percent)
+    return connected_components(links.union(more), scratch, "all")
+
+
+def _candidates(members: DataFrame, others: DataFrame, condition: Column, percent: int, bins: int) -> DataFrame:
+    """Pairs ``a, b`` of one bucket whose set sizes and sketches allow the overlap.
+
+    One bit of each bin is compared. Where sets overlap by ``percent``, half of
+    the remaining bins differ in it; six standard deviations more are let pass.
+    """
+    others = others.toDF(*[f"other_{c}" for c in others.columns])
+    same = (F.col("band") == F.col("other_band")) & (F.col("hash") == F.col("other_hash"))
+    sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
+    share = (1 - percent / 100) / 2
+    allowed = share * bins + 6 * math.sqrt(share * (1 - share) * bins)
+    parts = [F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(-(-bins // 64))]
+    pairs = members.join(others, same & condition & sizes & (reduce(add, parts) <= allowed))
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
+def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that overlap by ``percent`` on their full sets."""
+    both = F.size(F.array_intersect("left", "right"))
+    enough = both * 100 >= (F.size("left") + F.size("right") - both) * percent
+    return pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").filter(enough).select("a", "b")
+
+
+def _divided(members: DataFrame) -> DataFrame:
+    """Members of large buckets, dealt to a bucket for each two bands.
 
-    A bucket stays open while members that were no centre yet lie in several
-    components; its centres double with each step. Members already in the
-    centre's component need no comparison.
+    Sets that overlap by 85% agree on thirteen bands on average, and hardly ever on fewer than two.
     """
-    bucket, step = ["band", "hash"], 0
-    parts = scratch.table("parts-0", members.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct())
-    members = members.withColumn("component", F.col("id"))
-    while True:
-        turn = F.row_number().over(Window.partitionBy(*bucket).orderBy("id"))
-        centres = members.withColumn("turn", turn).filter(F.col("turn") <= 2**step)
-        centres = scratch.table(f"centres-{step}", centres.select(*bucket, F.struct("id", "n", "component").alias("c")))
-        near = F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent
-        pairs = members.join(centres, bucket).filter((F.col("component") != F.col("c.component")) & near)
-        pairs = pairs.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b"), F.least("component", "c.component").alias("x"), F.greatest("component", "c.component").alias("y")).distinct()
-        left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
-        both = F.size(F.array_intersect("left", "right"))
-        enough = both * 100 >= (F.size("left") + F.size("right") - both) * percent
-        links = pairs.join(left, "a").join(right, "b").filter(enough).select(F.col("x").alias("a"), F.col("y").alias("b"))
-        merged = connected_components(links, scratch, f"step-{step}").toDF("component", "whole")
-        parts = parts.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
-        step += 1
-        parts = scratch.table(f"parts-{step}", parts)
-        rest = members.drop("component").join(centres.select(*bucket, F.col("c.id").alias("id")), [*bucket, "id"], "left_anti")
-        rest = rest.join(parts.withColumnRenamed("node", "id"), "id")
-        is_open = rest.groupBy(*bucket).agg(F.min("component").alias("m"), F.max("component").alias("n")).filter("m != n")
-        members = scratch.table(f"open-{step}", rest.join(is_open.select(*bucket), bucket))
-        if members.isEmpty():
-            return parts
+    slot = F.struct("band", "hash")
+    docs = members.groupBy("id", "n", "bits", "component").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+    first = docs.withColumn("x", F.explode("slots"))
+    both = first.withColumn("y", F.explode(F.filter("slots", lambda s: s["band"] > F.col("x.band"))))
+    band = (F.col("x.band") * 1000 + F.col("y.band") + 1000).alias("band")
+    return both.select(band, F.xxhash64("x.hash", "y.hash").alias("hash"), "id", "n", "bits", "component")
 
 
 def _sketches(frames: Iterator[pd.DataFrame], words: int, bands: int, band_rows: int) -> Iterator[pd.DataFrame]:
@@ -137,9 +165,12 @@ def _sketches(frames: Iterator[pd.DataFrame], words: int, bands: int, band_rows:
             hit = filled[doc, source]
             sketch[doc[hit], slot[hit]] = sketch[doc[hit], source[hit]]
             doc, slot, step = doc[~hit], slot[~hit], step + 1
+        padded = np.zeros((len(sets), -(-bins // 64) * 64), dtype=np.uint8)
+        padded[:, :bins] = (sketch & np.uint64(1)).astype(np.uint8)
+        bits = np.packbits(padded, axis=1).view(np.int64)
         hashes = mixed((sketch.reshape(len(sets), bands, band_rows) * weight).sum(axis=2, dtype=np.uint64)).view(np.int64)
         digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
-        yield pd.DataFrame({"id": frame["id"], "n": [len(x) for x in sets], "digest": digests, "bands": list(hashes)})
+        yield pd.DataFrame({"id": frame["id"], "n": [len(x) for x in sets], "digest": digests, "bands": list(hashes), "bits": list(bits)})
 
 
 def _sets(frames: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
