@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm import exact, minhash, mixing, packing
+from talentlens.llm import exact, markov, minhash, mixing, packing, quality
 from talentlens.llm.scratch import ROW, Scratch, row_key
 
 
@@ -45,3 +45,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         F.col("id").alias("doc_id"), "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def checksum(column: str) -> Column:
+    """The CRC-32 of an id written out as text, by which rows are held out from training."""
+    return F.crc32(F.col(column).cast("string").cast("binary"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, from the labels of similar ones; a quarter of the ids is held out."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    shown = labels.filter(checksum("doc_id") % 4 != 2).select("doc_id", F.col("quality").alias("label"))
+    model = quality.QualityVote.fit(docs.select("doc_id", "text").join(shown, "doc_id"))
+    doc_id = F.col(f"{ROW}.id")
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    scores = quality.quality_scores(docs, model).select(doc_id.alias("doc_id"), "score", predicted)
+    return scores.select("doc_id", (checksum("doc_id") % 4 == 2).alias("held_out"), "score", "predicted")
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a hidden Markov model; a fifth of the ids is held out."""
+    docs = table(spark, data_dir, "documents")
+    scores = markov.score_texts(docs, Scratch(spark, "text-likelihood"), checksum("doc_id") % 5 != 1)
+    scores = scores.withColumn("doc_id", F.col(f"{ROW}.id"))
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", (checksum("doc_id") % 5 == 1).alias("held_out"), *columns)

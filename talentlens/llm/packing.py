@@ -43,10 +43,12 @@ def pack_documents(
     by one: a repeated row is packed again, a null id is carried along.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    columns = f"id {kind}, start long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return rows.mapInPandas(partial(_pack, ranks_file=ranks_file, capacity=capacity), columns)
+    # In a struct, ids that include nulls stay whole numbers in pandas.
+    rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), F.col(text_col).alias("text"))
+    kind = rows.schema["doc"].dataType.simpleString()
+    columns = f"doc {kind}, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+    pieces = rows.mapInPandas(partial(_pack, ranks_file=ranks_file, capacity=capacity), columns)
+    return pieces.select("doc.id", *pieces.columns[1:])
 
 
 @lru_cache(maxsize=2)
@@ -119,14 +121,14 @@ class Sequences:
 
     def taken(self) -> pd.DataFrame:
         rows, self.rows = self.rows, []
-        return pd.DataFrame(rows, columns=["id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
+        return pd.DataFrame(rows, columns=["doc", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
 def _pack(frames: Iterator[pd.DataFrame], ranks_file: str, capacity: int) -> Iterator[pd.DataFrame]:
     encode = encoder(ranks_file)
     sequences = Sequences(TaskContext.get().partitionId() << 33, capacity)
     for frame in frames:
-        for doc, text in zip(frame["id"], frame["text"], strict=True):
+        for doc, text in zip(frame["doc"], frame["text"], strict=True):
             sequences.add(doc, np.array([*encode(text or ""), END], dtype="<u4"))
         yield sequences.taken()
     sequences.finish()
