@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm import exact, markov, minhash, mixing, packing, quality
+from talentlens.llm import exact, forest, markov, minhash, mixing, packing, quality, shards
 from talentlens.llm.scratch import ROW, Scratch, row_key
 
 
@@ -70,3 +70,17 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = scores.withColumn("doc_id", F.col(f"{ROW}.id"))
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scores.select("doc_id", (checksum("doc_id") % 5 == 1).alias("held_out"), *columns)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    links = forest.linked_vectors(table(spark, data_dir, "embeddings"), Scratch(spark, "near-vectors"))
+    kept = (F.col("id") == F.col("component")).alias("kept")
+    return links.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), kept)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards with nearly equal bytes, copies in one shard."""
+    placed = shards.balanced_shards(table(spark, data_dir, "documents"), Scratch(spark, "document-shards"), 24)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", law, "shard", "slot", grown)
