@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm import exact, forest, markov, minhash, mixing, packing, quality, shards
+from talentlens.llm import exact, forest, markov, minhash, mixing, packing, quality, shards, surrogates
 from talentlens.llm.scratch import ROW, Scratch, row_key
 
+#: The score from which a document counts as good.
+QUALITY = 0.7
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -52,15 +55,19 @@ def checksum(column: str) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary"))
 
 
-def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quality score for every document, from the labels of similar ones; a quarter of the ids is held out."""
-    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityVote:
+    """The quality vote of the labelled documents, without the quarter of ids that is held out."""
     shown = labels.filter(checksum("doc_id") % 4 != 2).select("doc_id", F.col("quality").alias("label"))
-    model = quality.QualityVote.fit(docs.select("doc_id", "text").join(shown, "doc_id"))
-    doc_id = F.col(f"{ROW}.id")
-    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
-    scores = quality.quality_scores(docs, model).select(doc_id.alias("doc_id"), "score", predicted)
-    return scores.select("doc_id", (checksum("doc_id") % 4 == 2).alias("held_out"), "score", "predicted")
+    return quality.QualityVote.fit(docs.select("doc_id", "text").join(shown, "doc_id"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, from the labels of similar ones."""
+    docs = table(spark, data_dir, "documents")
+    score = quality.quality_score(quality_model(docs, table(spark, data_dir, "labels")))
+    held_out = (checksum("doc_id") % 4 == 2).alias("held_out")
+    scores = docs.select("doc_id", held_out, score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= QUALITY).cast("int"))
 
 
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +91,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = shards.balanced_shards(table(spark, data_dir, "documents"), Scratch(spark, "document-shards"), 24)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def private_texts(spark: SparkSession, data_dir: str, key: str = "talentlens") -> DataFrame:
+    """All documents with personal data and secrets replaced; set ``key`` to a secret of your own."""
+    return surrogates.replace_entities(table(spark, data_dir, "documents"), Scratch(spark, "private-texts"), key)

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm.scratch import ROW, row_key
 from talentlens.llm.words import mixed, words
 
 TERMS, TOPICS, NEIGHBOURS = 1024, 64, 15
@@ -18,6 +16,8 @@ TERMS, TOPICS, NEIGHBOURS = 1024, 64, 15
 SAMPLE = 4096
 #: The last terms count how many of a document's words repeat, in eight steps.
 REPEATS, STRETCH = 8, 128
+#: Documents compared at once.
+BLOCK = 1024
 
 
 class QualityVote:
@@ -55,16 +55,20 @@ class QualityVote:
         return np.clip((weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1), 0.0, 1.0)
 
 
-def quality_scores(docs: DataFrame, model: QualityVote, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``__row`` (id and text hash) and ``score`` for every row of ``docs``.
+def quality_score(model: QualityVote, text_col: str = "text") -> Column:
+    """The score of each text, as a column.
 
     The model, whose size is fixed, goes to every executor; whole texts are
     compared with all its vectors in blocks. A null text counts as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(row_key(id_col, text_col).alias(ROW), F.col(text_col).alias("text"))
-    kind = rows.schema[ROW].dataType.simpleString()
-    return rows.mapInPandas(partial(_scored, model=shared), f"{ROW} {kind}, score double")
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        parts = [shared.value.score(texts[i : i + BLOCK]) for i in range(0, len(texts), BLOCK)]
+        return pd.Series(np.concatenate([*parts, np.empty(0)]))
+
+    return score(F.col(text_col))
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -95,8 +99,3 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         yield pd.DataFrame({"terms": [x.tobytes() for x in term_counts(frame["text"])], "label": frame["label"]})
 
-
-def _scored(frames: Iterator[pd.DataFrame], model) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        parts = [model.value.score(frame["text"][i : i + 1024]) for i in range(0, len(frame), 1024)]
-        yield pd.DataFrame({ROW: frame[ROW], "score": np.concatenate([*parts, np.empty(0)])})
