@@ -109,19 +109,27 @@ def _compare(members: DataFrame, sets: DataFrame, scratch: Scratch, percent: int
 def _candidates(members: DataFrame, others: DataFrame, condition: Column, percent: int, bins: int) -> DataFrame:
     """Pairs ``a, b`` of one bucket whose set sizes and sketches allow the overlap.
 
-    One bit of each bin is compared. Where sets overlap by ``percent``, half of
-    the remaining bins differ in it; six standard deviations more are let pass.
+    Four bits of each bin are compared. Where sets overlap by ``percent``, 15 in
+    16 of the remaining bins differ in them; four standard deviations more are
+    let pass, so one linked pair in 30,000 is missed in a bucket.
     """
     others = others.toDF(*[f"other_{c}" for c in others.columns])
     same = (F.col("band") == F.col("other_band")) & (F.col("hash") == F.col("other_hash"))
     sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-    share = (1 - percent / 100) / 2
-    allowed = share * bins + 6 * math.sqrt(share * (1 - share) * bins)
-    parts = [F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(-(-bins // 64))]
+    share = (1 - percent / 100) * 15 / 16
+    allowed = share * bins + 4 * math.sqrt(share * (1 - share) * bins)
+    parts = [_unlike(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(-(-bins // 16))]
     pairs = members.join(others, same & condition & sizes & (reduce(add, parts) <= allowed))
     return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
+def _unlike(x: Column) -> Column:
+    """How many of a number's sixteen groups of four bits are not zero."""
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+    return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+
 def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that overlap by ``percent`` on their full sets."""
     both = F.size(F.array_intersect("left", "right"))
@@ -165,9 +173,9 @@ def _sketches(frames: Iterator[pd.DataFrame], words: int, bands: int, band_rows:
             hit = filled[doc, source]
             sketch[doc[hit], slot[hit]] = sketch[doc[hit], source[hit]]
             doc, slot, step = doc[~hit], slot[~hit], step + 1
-        padded = np.zeros((len(sets), -(-bins // 64) * 64), dtype=np.uint8)
-        padded[:, :bins] = (sketch & np.uint64(1)).astype(np.uint8)
-        bits = np.packbits(padded, axis=1).view(np.int64)
+        padded = np.zeros((len(sets), -(-bins // 16) * 16), dtype=np.uint8)
+        padded[:, :bins] = (sketch & np.uint64(15)).astype(np.uint8)
+        bits = np.ascontiguousarray(padded[:, ::2] << 4 | padded[:, 1::2]).view(np.int64)
         hashes = mixed((sketch.reshape(len(sets), bands, band_rows) * weight).sum(axis=2, dtype=np.uint64)).view(np.int64)
         digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
         yield pd.DataFrame({"id": frame["id"], "n": [len(x) for x in sets], "digest": digests, "bands": list(hashes), "bits": list(bits)})
