@@ -1,52 +1,23 @@
-"""Join and de-duplication helpers."""
+"""Reducing and spreading rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookup tables (occupations, regions, vocabularies, benchmark grids) are
-# broadcast only after their size has been checked against this bound.
-LOOKUP_ROW_LIMIT = 100_000
-
-
-# Outcome of earlier size checks in this process, keyed by the plan's
-# semantic hash and the bound, so a lookup used by many jobs is counted once.
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def bounded(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it.
-
-    The check reads at most ``max_rows + 1`` rows. A side that fails it is
-    returned unhinted, so Spark plans a shuffle join instead of shipping a
-    large table to every executor. The check only picks the join strategy;
-    results are the same either way.
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = small
-    return F.broadcast(df) if small else df
-
-
 def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
     Rows tied on ``order_col`` within a key must be copies of each other.
-    Each column is its own ``max_by(column, order_col)`` aggregate, so map
-    tasks combine their rows before the shuffle (a key holding a large share
-    of the rows is reduced map-side) and Catalyst drops the aggregates, and
-    the scanned columns, that a query does not use. Column order is kept.
+    Spark keeps the first row of each key in every map task before the
+    shuffle, so a key holding a large share of the rows does not land whole in
+    one task, and reads only the columns that the query uses.
     """
     key_cols = [keys] if isinstance(keys, str) else list(keys)
-    rest = [c for c in df.columns if c not in key_cols and c != order_col]
-    order = F.col(order_col)
-    latest = df.groupBy(*key_cols).agg(F.max(order).alias(order_col), *[F.max_by(F.col(c), order).alias(c) for c in rest])
-    return latest.select(*df.columns)
+    newest = Window.partitionBy(*key_cols).orderBy(F.col(order_col).desc())
+    return df.withColumn("__newest", F.row_number().over(newest)).filter("__newest = 1").drop("__newest")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import count_where, round_half_away
-from talentlens.functions.joins import bounded
+
 from talentlens.operators.benchmarks import (
     NATIONAL_REGION,
     SALARY_BENCHMARKS_SQL,
@@ -53,8 +53,8 @@ def _pay_groups(roster: DataFrame) -> DataFrame:
 def salary_gap(roster: DataFrame, occupation_dim: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
     """Headcount, mean pay and gap to the market median; worst gap first."""
     groups = _pay_groups(roster)
-    occ = bounded(occupation_dim.select("soc_code", "category"))
-    bench = bounded(salary_benchmarks.select("soc_code", "region", "median_salary"))
+    occ = occupation_dim.select("soc_code", "category")
+    bench = salary_benchmarks.select("soc_code", "region", "median_salary")
     m = F.col("salary_total") / F.col("employee_count")
     b = F.col("median_salary")
     return (
@@ -84,7 +84,7 @@ def salary_gap_staged(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFr
         "employee_count",
         round_half_away(F.col("salary_total") / F.col("employee_count")).alias("avg_internal_salary"),
     )
-    bench = bounded(salary_benchmarks.select("soc_code", "region", "category", "median_salary"))
+    bench = salary_benchmarks.select("soc_code", "region", "category", "median_salary")
     a = F.col("avg_internal_salary")
     b = F.col("median_salary")
     return groups.join(bench, ["soc_code", "region"]).select(
@@ -117,7 +117,7 @@ def _pct(count: str) -> F.Column:
 def succession_risk(roster: DataFrame, occupation_dim: DataFrame) -> DataFrame:
     """Retirement share, successor gaps and a 50/50 risk score per role; highest first."""
     w_retire, w_successor = SUCCESSION_WEIGHTS
-    occ = bounded(occupation_dim.select("soc_code", "category"))
+    occ = occupation_dim.select("soc_code", "category")
     return (
         _risk_counts(roster)
         .join(occ, "soc_code")
@@ -153,7 +153,7 @@ def market_succession_risk(roster: DataFrame, vacancy_benchmarks: DataFrame) ->
     scored as if the capped term were at its maximum.
     """
     w_retire, w_successor, w_vacancy = MARKET_WEIGHTS
-    pressure = bounded(national_vacancy_pressure(vacancy_benchmarks))
+    pressure = national_vacancy_pressure(vacancy_benchmarks)
     r = round_half_away(_pct("c55"), 1)
     v = F.col("v")
     capped = F.least(v / F.lit(VACANCY_PRESSURE_DIVISOR), F.lit(VACANCY_PRESSURE_CAP))
@@ -186,7 +186,7 @@ def vacancy_demand(postings: DataFrame, occupation_dim: DataFrame) -> DataFrame:
         F.avg("salary_min").alias("min_mean"),
         F.avg("salary_max").alias("max_mean"),
     )
-    occ = bounded(occupation_dim.select("soc_code", "soc_title", "category"))
+    occ = occupation_dim.select("soc_code", "soc_title", "category")
     return (
         groups.join(occ, "soc_code")
         .select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import round_half_away
-from talentlens.functions.joins import bounded
+
 from talentlens.operators.dimensions import sector_category
 from talentlens.operators.sql_text import round_sql
 
@@ -39,8 +39,6 @@ HOURS_PER_WEEK = 37.5
 # Smallest regional vacancy count allocated to any region.
 MIN_REGIONAL_VACANCIES = 5
 
-# Upper bound on the rows of each lookup side of the grid.
-GRID_SIDE_LIMIT = 10_000
 
 
 def _grid(national_stats: DataFrame, region_factors: DataFrame, occupations: DataFrame) -> DataFrame:
@@ -50,9 +48,9 @@ def _grid(national_stats: DataFrame, region_factors: DataFrame, occupations: Dat
         F.col("official_title").alias("soc_title"),
         sector_category(F.col("soc_code"), F.col("corporate")).alias("category"),
     )
-    stats = national_stats.join(bounded(occ, GRID_SIDE_LIMIT), "soc_code", "left")
-    regions = bounded(region_factors, GRID_SIDE_LIMIT)
-    return bounded(stats, GRID_SIDE_LIMIT).crossJoin(regions)
+    stats = national_stats.join(occ, "soc_code", "left")
+    regions = region_factors
+    return stats.crossJoin(regions)
 
 
 def _trunc_long(c):
@@ -83,7 +81,7 @@ def vacancy_benchmarks(
 ) -> DataFrame:
     """Vacancies per occupation and region this year, back-cast to last year."""
     grid = _grid(national_stats, region_factors, occupations)
-    trends = bounded(sector_rates.select("category", "vacancy_trend"), GRID_SIDE_LIMIT)
+    trends = sector_rates.select("category", "vacancy_trend")
     grid = grid.join(trends, "category", "left")
     base = F.coalesce(F.col("vacancies"), F.lit(DEFAULT_VACANCIES))
     weight = F.coalesce(F.col("vacancy_weight"), F.lit(DEFAULT_VACANCY_WEIGHT))
@@ -107,7 +105,7 @@ def supply_benchmarks(
 ) -> DataFrame:
     """Employment, unemployment and graduate supply per occupation and region."""
     grid = _grid(national_stats, region_factors, occupations)
-    rates = bounded(sector_rates.select("category", "unemployment_rate"), GRID_SIDE_LIMIT)
+    rates = sector_rates.select("category", "unemployment_rate")
     grid = grid.join(rates, "category", "left")
     employed = F.coalesce(F.col("employed"), F.lit(DEFAULT_EMPLOYED))
     grads = F.coalesce(F.col("graduates"), F.lit(DEFAULT_GRADUATES))

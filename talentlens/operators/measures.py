@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import count_where, ratio_or_zero, safe_ratio
-from talentlens.functions.joins import bounded
+
 from talentlens.operators.analyses import NO_SUCCESSOR, RETIREMENT_AGE, SUCCESSION_AGE
 from talentlens.operators.benchmarks import SALARY_BENCHMARKS_SQL
 from talentlens.operators.current import CURRENT_POSTINGS_SQL, CURRENT_ROSTER_SQL
@@ -71,12 +71,12 @@ def filter_by_dimensions(
         dim = occupation_dim
         for column, values in occ.items():
             dim = dim.filter(F.col(column).isin(*values))
-        out = out.join(bounded(dim.select("soc_code").distinct()), "soc_code", "left_semi")
+        out = out.join(dim.select("soc_code").distinct(), "soc_code", "left_semi")
     if reg and region_dim is not None and "region" in fact.columns:
         dim = region_dim
         for column, values in reg.items():
             dim = dim.filter(F.col(column).isin(*values))
-        out = out.join(bounded(dim.select("region").distinct()), "region", "left_semi")
+        out = out.join(dim.select("region").distinct(), "region", "left_semi")
     for column, values in filters.items():
         if column not in OCCUPATION_ATTRIBUTES and column not in REGION_ATTRIBUTES and column in fact.columns:
             out = out.filter(F.col(column).isin(*values))
@@ -100,7 +100,7 @@ def pay_measures(
     unknown = set(by) - set(PAY_GROUPINGS)
     if unknown:
         raise ValueError(f"pay measures group only by {PAY_GROUPINGS}, which both facts carry; got {sorted(unknown)}")
-    occ = bounded(occupation_dim.select("soc_code", "category"))
+    occ = occupation_dim.select("soc_code", "category")
     staff = filter_by_dimensions(roster, filters, occupation_dim, region_dim).join(occ, "soc_code")
     internal = staff.groupBy(*by).agg(_mean("salary").alias("avg_internal_salary"))
     bench = (
@@ -153,14 +153,14 @@ def vacancy_measures(
     occupation_dim: DataFrame | None = None,
 ) -> DataFrame:
     """Current posting count per ``by`` (posting columns), over postings whose region is in the dimension."""
-    known = postings.join(bounded(region_dim.select("region").distinct()), "region", "left_semi")
+    known = postings.join(region_dim.select("region").distinct(), "region", "left_semi")
     counts = filter_by_dimensions(known, filters, occupation_dim, region_dim).groupBy(*by)
     return counts.agg(F.count(F.lit(1)).alias("active_postings"))
 
 
 def workforce_overview(roster: DataFrame, occupation_dim: DataFrame) -> DataFrame:
     """Headcount, mean pay and retirement ratio per category and overall (category NULL)."""
-    occ = bounded(occupation_dim.select("soc_code", "category"))
+    occ = occupation_dim.select("soc_code", "category")
     return (
         roster.join(occ, "soc_code")
         .rollup("category")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import iso_date
-from talentlens.functions.joins import bounded
+
 from talentlens.functions.skills import split_skills
 from talentlens.operators.benchmarks import NATIONAL_REGION
 from talentlens.operators.current import CURRENT_POSTINGS_SQL
@@ -170,7 +170,7 @@ def market_skill_demand(postings: DataFrame) -> DataFrame:
         .groupBy("soc_code", "skill")
         .agg(F.count(F.lit(1)).alias("postings"))
     )
-    return asks.join(bounded(totals), "soc_code").select(
+    return asks.join(totals, "soc_code").select(
         "soc_code", "skill", "postings", (F.col("postings") / F.col("_n")).alias("posting_share")
     )
 
@@ -184,7 +184,7 @@ def skill_supply_demand_gap(postings: DataFrame, roster: DataFrame) -> DataFrame
         .groupBy("soc_code", "skill")
         .agg(F.count(F.lit(1)).alias("_holders"))
     )
-    supply = holders.join(bounded(staff), "soc_code").select(
+    supply = holders.join(staff, "soc_code").select(
         "soc_code", "skill", (F.col("_holders") / F.col("_staff")).alias("supply_share")
     )
     both = demand.join(supply, ["soc_code", "skill"], "full")
@@ -395,7 +395,7 @@ def hiring_pressure_index(postings: DataFrame, roster: DataFrame, vacancy_benchm
         .agg(F.count(F.lit(1)).alias("postings"))
     )
     staff = roster.groupBy("soc_code", "region").agg(F.count(F.lit(1)).alias("employees"))
-    bench = bounded(vacancy_benchmarks.select("soc_code", "region", F.col("vacancies_2024").alias("benchmark_vacancies")))
+    bench = vacancy_benchmarks.select("soc_code", "region", F.col("vacancies_2024").alias("benchmark_vacancies"))
     employees = F.coalesce(F.col("employees"), F.lit(0).cast("bigint"))
     return (
         market.join(staff, ["soc_code", "region"], "left")
@@ -445,7 +445,7 @@ def attrition_risk_watch(
         .agg(F.count(F.lit(1)).alias("open_postings"))
         .filter(F.col("open_postings") >= min_postings)
     )
-    bench = bounded(salary_benchmarks.select("soc_code", "region", "median_salary"))
+    bench = salary_benchmarks.select("soc_code", "region", "median_salary")
     underpaid = roster.join(bench, ["soc_code", "region"]).filter(F.col("salary") < F.col("median_salary"))
     return underpaid.join(market, ["soc_code", "region"]).select(
         "employee_id",

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import count_where
-from talentlens.functions.joins import bounded
+
 
 # Domains of the categorical roster and posting columns.
 DEPARTMENTS = ("Digital Services", "Green Energy Projects", "Clinical Operations", "Corporate Services")
@@ -336,7 +336,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], references=FOREIGN_KEYS)
         for _, column, dim, dim_column in refs:
             keys = tables[dim].select(F.lit(column).alias("column_name"), F.col(dim_column).cast("string").alias("value"))
             known = keys if known is None else known.unionByName(keys)
-        orphans = values.join(bounded(known.filter(F.col("value").isNotNull()).distinct()), ["column_name", "value"], "left_anti")
+        orphans = values.join(known.filter(F.col("value").isNotNull()).distinct(), ["column_name", "value"], "left_anti")
         frames.append(_per_column_summary(orphans, fact, [c for _, c, _, _ in refs], "foreign_key"))
     return _finish(frames)
 

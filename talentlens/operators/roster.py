@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.functions.joins import bounded
+
 from talentlens.operators.analyses import MARKET_SUCCESSION_RISK_SQL, NO_SUCCESSOR, SUCCESSION_AGE
 from talentlens.operators.current import CURRENT_ROSTER_SQL
 
@@ -23,7 +23,6 @@ TENURE_UPLIFT = 0.015
 ON_MODEL_LOW, ON_MODEL_HIGH = 0.96, 1.04
 
 WATCHLIST_THRESHOLD = 20.0
-ROLE_LIMIT = 1_000_000
 
 
 def retirement_band(roster: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def _factor(column: str, table: dict[str, float], default: float) -> F.Column:
 
 def expected_pay(roster: DataFrame, occupations: DataFrame) -> DataFrame:
     """Model pay, actual-to-model ratio and off-model flag per current employee."""
-    base = bounded(occupations.select("soc_code", "base_salary"))
+    base = occupations.select("soc_code", "base_salary")
     model = (
         F.col("base_salary")
         * _factor("region", LOCATION_FACTORS, DEFAULT_LOCATION_FACTOR)
@@ -63,10 +62,7 @@ def expected_pay(roster: DataFrame, occupations: DataFrame) -> DataFrame:
 
 def succession_watchlist(roster: DataFrame, market_risk: DataFrame, threshold: float = WATCHLIST_THRESHOLD) -> DataFrame:
     """Staff aged 50+ without a successor in roles scoring at or above ``threshold``."""
-    risky = bounded(
-        market_risk.filter(F.col("composite_risk_score") >= threshold).select("soc_code", "job_title", "composite_risk_score"),
-        ROLE_LIMIT,
-    )
+    risky = market_risk.filter(F.col("composite_risk_score") >= threshold).select("soc_code", "job_title", "composite_risk_score")
     critical = roster.filter((F.col("age") >= SUCCESSION_AGE) & (F.col("succession_readiness") == NO_SUCCESSOR))
     return critical.join(risky, ["soc_code", "job_title"]).select(
         "employee_id", "name", "soc_code", "job_title", "age", "composite_risk_score"
@@ -111,7 +107,7 @@ TENURE_BANDS = (("0-2", 0.0), ("2-5", 2.0), ("5-10", 5.0), ("10+", 10.0))
 
 def employee_compa_ratio(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
     """Each employee's pay over the benchmark median of their occupation and region, with its band."""
-    bench = bounded(salary_benchmarks.select("soc_code", "region", "median_salary"))
+    bench = salary_benchmarks.select("soc_code", "region", "median_salary")
     ratio = F.col("salary") / F.col("median_salary")
     band = F.when(ratio < COMPA_LOW, F.lit("below")).when(ratio > COMPA_HIGH, F.lit("above")).otherwise(F.lit("within"))
     return roster.join(bench, ["soc_code", "region"]).select(
@@ -128,11 +124,9 @@ def tenure_band(tenure: F.Column) -> F.Column:
 
 def tenure_pay_curve(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
     """Mean pay per occupation and tenure band against the national benchmark median."""
-    national = bounded(
-        salary_benchmarks.filter(F.col("region") == "United Kingdom").select(
+    national = salary_benchmarks.filter(F.col("region") == "United Kingdom").select(
             "soc_code", F.col("median_salary").alias("national_median")
         )
-    )
     groups = (
         roster.withColumn("tenure_band", tenure_band(F.col("tenure_years")))
         .filter(F.col("tenure_band").isNotNull())
@@ -184,9 +178,12 @@ TENURE_PAY_CURVE_SQL = _tenure_sql()
 
 def regional_pay_dispersion(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
     """Per occupation, the spread of internal mean pay across regions against the spread of the
-    regional benchmark medians (population standard deviations; national row excluded)."""
+    regional benchmark medians (population standard deviations; national row excluded).
+    Staff of a region without a benchmark, such as a misspelt one, are left out."""
+    regions = salary_benchmarks.filter(F.col("region") != "United Kingdom").select("region").distinct()
     internal = (
-        roster.groupBy("soc_code", "region")
+        roster.join(regions, "region", "left_semi")
+        .groupBy("soc_code", "region")
         .agg((F.sum("salary") / F.count("salary")).alias("m"))
         .groupBy("soc_code")
         .agg(F.count(F.lit(1)).alias("regions_staffed"), F.stddev_pop("m").alias("internal_pay_spread"))
@@ -213,6 +210,7 @@ SELECT i.soc_code, i.regions_staffed, i.internal_pay_spread, b.benchmark_pay_spr
   i.internal_pay_spread / b.benchmark_pay_spread AS spread_ratio
 FROM (SELECT soc_code, count(*) AS regions_staffed, stddev_pop(m) AS internal_pay_spread
       FROM (SELECT soc_code, region, sum(salary) / count(salary) AS m FROM ({CURRENT_ROSTER_SQL}) e
+            WHERE region IN (SELECT region FROM ({SALARY_BENCHMARKS_SQL}) k WHERE region <> 'United Kingdom')
             GROUP BY soc_code, region) r GROUP BY soc_code) i
 JOIN (SELECT soc_code, stddev_pop(median_salary) AS benchmark_pay_spread FROM ({SALARY_BENCHMARKS_SQL}) s
       WHERE region <> 'United Kingdom' GROUP BY soc_code) b ON b.soc_code = i.soc_code

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import count_where, round_half_away
-from talentlens.functions.joins import bounded
+
 from talentlens.functions.skills import split_skills
 from talentlens.operators.analyses import NO_SUCCESSOR, SUCCESSION_AGE
 from talentlens.operators.current import CURRENT_ROSTER_SQL
@@ -22,8 +22,6 @@ from talentlens.operators.text import SKILL_PROFILES_SQL
 FULL_MATCH = "None (100% Match)"
 MISSING_SEPARATOR = "; "
 
-# More occupations than this are joined with a shuffle instead of broadcast.
-OCCUPATION_LIMIT = 100_000
 
 
 def explode_skills(roster: DataFrame, key: str = "employee_id", column: str = "skills") -> DataFrame:
@@ -43,7 +41,7 @@ def required_skill_counts(profiles: DataFrame) -> DataFrame:
 
 
 def _with_required(roster: DataFrame, profiles: DataFrame) -> DataFrame:
-    required = bounded(required_skills(profiles), OCCUPATION_LIMIT)
+    required = required_skills(profiles)
     held = F.coalesce(split_skills("skills"), F.array().cast("array<string>"))
     return roster.join(required, "soc_code").withColumn("held", held)
 
@@ -101,7 +99,7 @@ def top_no_successor_roles(roster: DataFrame, profiles: DataFrame, k: int = 10)
         .orderBy(F.desc("no_successor_count"), "soc_code", "job_title")
         .limit(k)
     )
-    required = bounded(required_skills(profiles), OCCUPATION_LIMIT).select(
+    required = required_skills(profiles).select(
         "soc_code", F.array_join("required", MISSING_SEPARATOR).alias("required_skills")
     )
     return (

@@ -13,15 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlens.functions.joins import bounded, spread
+from talentlens.functions.joins import spread
 from talentlens.functions.text import CASING_OVERRIDES, WORD_CHAR_CLASS, canonical_case, ngrams, tokens
 from talentlens.session import checkpoint_root
 
 MAX_NGRAM = 3
 SCORE_DIGITS = 4
 
-# A vocabulary larger than this is joined with a shuffle instead of broadcast.
-VOCABULARY_LIMIT = 1_000_000
 # Literal matching tests every term against every document, with the terms
 # shipped as one broadcast row; it is refused for larger vocabularies.
 LITERAL_VOCABULARY_LIMIT = 10_000
@@ -33,7 +31,7 @@ def canonical_casing(skill_terms: DataFrame) -> DataFrame:
 
 
 def _vocabulary(skill_terms: DataFrame) -> DataFrame:
-    return bounded(canonical_casing(skill_terms), VOCABULARY_LIMIT)
+    return canonical_casing(skill_terms)
 
 
 def term_counts(docs: DataFrame, skill_terms: DataFrame, max_n: int = MAX_NGRAM) -> DataFrame:
@@ -63,11 +61,11 @@ def tfidf_scores(docs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     counts = term_counts(docs, skill_terms).checkpoint(eager=True)
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
     doc_freq = counts.groupBy("ordinal").agg(F.count(F.lit(1)).alias("df"))
-    idf = bounded(doc_freq, VOCABULARY_LIMIT).crossJoin(F.broadcast(n_docs)).select(
+    idf = doc_freq.crossJoin(F.broadcast(n_docs)).select(
         "ordinal",
         (F.log((F.lit(1.0) + F.col("n_docs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
     )
-    weighted = counts.join(F.broadcast(idf), "ordinal").withColumn("weight", F.col("term_count") * F.col("idf"))
+    weighted = counts.join(idf, "ordinal").withColumn("weight", F.col("term_count") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("jd_id")))
     return weighted.select("jd_id", "ordinal", "term", (F.col("weight") / norm).alias("score"))
 
@@ -90,7 +88,7 @@ def skill_profiles(docs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     """Each document's skills ranked by TF-IDF score (4 decimals, half-even),
     ties by vocabulary order, recased and joined with ``;``."""
     scores = tfidf_scores(docs, skill_terms)
-    cased = F.broadcast(_vocabulary(skill_terms).select("ordinal", "cased"))
+    cased = _vocabulary(skill_terms).select("ordinal", "cased")
     keyed = scores.join(cased, "ordinal").select(
         "jd_id",
         F.struct(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import iso_date
-from talentlens.functions.joins import bounded
+
 from talentlens.operators.current import CURRENT_POSTINGS_SQL, CURRENT_ROSTER_SQL
 from talentlens.operators.quality import DEPARTMENTS, READINESS, quarantine_reasons
 
@@ -20,7 +20,7 @@ MIN_PLAUSIBLE_PAY = 1000.0
 
 
 def _known(df: DataFrame, column: str, flag: str) -> DataFrame:
-    return bounded(df.select(column).distinct().withColumn(flag, F.lit(True)))
+    return df.select(column).distinct().withColumn(flag, F.lit(True))
 
 
 def _split(flagged: DataFrame, columns: list[str], key: str, order_col: str) -> tuple[DataFrame, DataFrame]:

@@ -237,11 +237,16 @@ def summary_tables(w: Workforce) -> dict[str, DataFrame]:
 
 
 def verify_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the tables, then check them and the KPI targets; one row per check."""
+    """Stage the tables, then check them and the KPI targets; one row per check.
+
+    Raises :class:`VerificationError` if a check of severity error fails.
+    """
     base = run_folder(spark, "verify")
     _stage(spark, Workforce(spark, data_dir), base)
     w = StagedWorkforce(spark, data_dir)
-    checks = _verify(spark, w, list(STAGING_TABLES))
+    files.write_table(_verify(spark, w, list(STAGING_TABLES)), f"{base}/verification", fmt="parquet", replace=True)
+    checks = spark.read.parquet(f"{base}/verification")
+    require_passed(checks)
     catalog.write_tables(spark, summary_tables(w), f"{base}/summaries", replace=True)
     return checks
 

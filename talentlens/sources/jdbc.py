@@ -21,8 +21,8 @@ EXPORT_TYPES: dict[str, str] = {
     "job_title VARCHAR(100), salary BIGINT, region VARCHAR(50), soc_code VARCHAR(10), skills VARCHAR(500), "
     "tenure_years DECIMAL(4,1), performance_rating INTEGER, retirement_risk VARCHAR(10), succession_readiness VARCHAR(50)",
     "fact_market_vacancies": "job_id VARCHAR(20), title VARCHAR(150), description VARCHAR(500), created_date DATE, "
-    "company VARCHAR(100), region VARCHAR(50), soc_code VARCHAR(10), salary_min DOUBLE PRECISION, "
-    "salary_max DOUBLE PRECISION, category VARCHAR(50), skills_required VARCHAR(500), source VARCHAR(20)",
+    "company VARCHAR(100), region VARCHAR(50), soc_code VARCHAR(10), salary_min DOUBLE, "
+    "salary_max DOUBLE, category VARCHAR(50), skills_required VARCHAR(500), source VARCHAR(20)",
 }
 
 

@@ -24,9 +24,8 @@ def _scans(plan: str) -> list[str]:
 
 def test_newest_row_reduction_combines_before_the_shuffle(spark, sf01):
     plan = _plan(reports.salary_gap(spark, sf01))
-    partial = plan.find("partial_max_by")
-    assert partial != -1
-    assert "Exchange hashpartitioning(employee_id" in plan
+    shuffle = plan.find("Exchange hashpartitioning(employee_id")
+    assert shuffle != -1 and "WindowGroupLimit" in plan[shuffle:]
 
 
 def test_pay_reports_read_only_the_columns_they_use(spark, sf01):
