@@ -19,7 +19,6 @@ from talentlens.operators.current import CURRENT_POSTINGS_SQL
 
 DESCRIPTION_LIMIT = 450
 SENIORITY_LEVELS = ("Junior", "Senior", "Lead", "Principal")
-PHRASE_LIMIT = 100_000
 
 
 def classify_titles(postings: DataFrame, title_phrases: DataFrame) -> DataFrame:
@@ -29,36 +28,24 @@ def classify_titles(postings: DataFrame, title_phrases: DataFrame) -> DataFrame:
     ties go to the lowest code, then the lowest phrase. Seniority is a
     leading Junior, Senior, Lead or Principal, in any case.
     """
-    if title_phrases.limit(PHRASE_LIMIT + 1).count() > PHRASE_LIMIT:
-        raise ValueError(f"more than {PHRASE_LIMIT} title phrases; the phrase list is broadcast to every task")
-    phrases = title_phrases.agg(
-        F.collect_list(
-            F.struct(
-                (-F.length("phrase")).alias("neg_len"),
-                F.col("soc_code"),
-                F.col("phrase"),
-                F.col("category"),
-                F.lower("phrase").alias("lowered"),
-            )
-        ).alias("phrases")
-    )
-    # The lower-cased title is a column of its own, computed once per row
-    # rather than once per phrase inside the lambda.
-    hits = F.filter(F.col("phrases"), lambda p: F.instr(F.col("_title_lc"), p["lowered"]) > 0)
-    best = F.array_min(hits)
-    first = F.lower(F.split(F.col("title"), " ").getItem(0))
+    title = F.lower("title")
+    first = F.split(title, " ").getItem(0)
     levels = F.create_map(*[x for level in SENIORITY_LEVELS for x in (F.lit(level.lower()), F.lit(level))])
-    seniority = F.try_element_at(levels, first)
-    # The phrase list is one broadcast row attached to every posting.
-    return (
-        postings.withColumn("_title_lc", F.lower(F.col("title")))
-        .crossJoin(F.broadcast(phrases))
-        .withColumn("_best", best)
-        .withColumn("soc_code_pred", F.col("_best.soc_code"))
-        .withColumn("category_pred", F.col("_best.category"))
-        .withColumn("seniority", seniority.cast("string"))
-        .drop("phrases", "_best", "_title_lc")
-    )
+    found = postings.withColumn("seniority", F.try_element_at(levels, first).cast("string"))
+    best = _phrase_in_title(postings.select(title.alias("_title")).distinct(), title_phrases)
+    columns = [*postings.columns, F.col("_best.soc_code").alias("soc_code_pred"), F.col("_best.category").alias("category_pred")]
+    return found.join(best, title == F.col("_title"), "left").select(*columns, "seniority")
+
+
+def _phrase_in_title(titles: DataFrame, title_phrases: DataFrame) -> DataFrame:
+    """The best phrase of each distinct title, by looking up every stretch as long as some phrase."""
+    ranked = F.struct((-F.length("phrase")).alias("neg_len"), "soc_code", "phrase", "category")
+    phrases = title_phrases.select(F.lower("phrase").alias("_part"), ranked.alias("_rank"))
+    lengths = phrases.agg(F.collect_set(F.length("_part")).alias("_lengths"))
+    spans = titles.crossJoin(F.broadcast(lengths)).withColumn("_n", F.explode("_lengths")).filter("_n <= length(_title)")
+    starts = F.explode(F.sequence(F.lit(1), F.length("_title") - F.col("_n") + 1))
+    parts = spans.withColumn("_at", starts).select("_title", F.substring("_title", F.col("_at"), F.col("_n")).alias("_part"))
+    return parts.join(phrases, "_part").groupBy("_title").agg(F.min("_rank").alias("_best"))
 
 
 def classify_postings(postings: DataFrame, title_phrases: DataFrame) -> DataFrame:
