@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,7 +125,27 @@ def test_likelihoods_count_every_token(spark, scratch):
         base = sum(np.log10((counts[t] + 0.5) / (total + 0.5 * (kinds + 1))) for t in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in counts for t in own), total)
         assert r.base_score == pytest.approx(base) and r.score < 0
-    assert sum(r.score for r in found) > sum(r.base_score for r in found)
+
+
+def test_states_learn_topics(spark, scratch):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["a b c d", "p q r s"][i % 2].split()) for _ in range(40)) for i in range(200)]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    held_out = [r for r in markov.score_texts(docs, scratch, F.col("doc_id") % 5 != 1, states=4, rounds=8).collect() if r[ROW].id % 5 == 1]
+    assert all(r.score > r.base_score for r in held_out)
+
+
+def test_forward_recursion_sums_all_paths():
+    rng = np.random.default_rng(7)
+    share = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(rng.uniform(size=shape))
+    chain = markov.Chain(share(3), share(3, 3), share(3, 4).T)
+    signs = [np.array(s, dtype=np.uint16) for s in ([0], [1, 3, 2, 2, 0], [3, 3])]
+    frame = pd.DataFrame({ROW: range(3), "signs": [s.tobytes() for s in signs]})
+    found = next(markov._likelihood([frame], SimpleNamespace(value=chain), np.zeros(4)))["path"]
+    for total, s in zip(found, signs, strict=True):
+        paths = itertools.product(range(3), repeat=len(s))
+        steps = lambda p: chain.start[p[0]] * np.prod([chain.move[a, b] for a, b in itertools.pairwise(p)]) * np.prod(chain.emit[s, list(p)])
+        assert 10**total == pytest.approx(sum(map(steps, paths)))
 
 
 def test_sources_meet_their_targets(spark, scratch):
