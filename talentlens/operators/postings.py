@@ -1,9 +1,8 @@
 """Job-posting derivations and market reports.
 
 Postings are the largest fact and one company may hold a large share of
-them, so every grouping here is a hash aggregate with map-side combining,
-and title classification is a row-wise scan over a broadcast phrase list
-rather than a join on the (skewed) title.
+them, so groups are reduced in each map task before the shuffle, and titles
+are classified once each, not once per posting.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import iso_date
-
 from talentlens.functions.skills import split_skills
 from talentlens.operators.benchmarks import NATIONAL_REGION
 from talentlens.operators.current import CURRENT_POSTINGS_SQL
