@@ -18,8 +18,10 @@ from talentlens.llm.scratch import Scratch, first_of_each
 from talentlens.llm.words import Shingler, mixed
 
 BANDS, BAND_ROWS = 48, 8
-# A bucket with more members is divided by a second band before all of it is compared.
-BUCKET = 256
+# Buckets with more members are compared as blocks of about this many, by matrix operations.
+BLOCK = 256
+# What is kept of each bin to compare sketches: whether it is filled, and four bits of its smallest hash.
+PLANES = 5
 
 
 def near_groups(
@@ -97,59 +99,79 @@ def _compare(members: DataFrame, sets: DataFrame, scratch: Scratch, percent: int
     known = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     known = scratch.table("known", known)
     apart = known.groupBy(*bucket).agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
-    apart = scratch.table("apart", apart.filter("x != y").select(*bucket, "size"))
-    rest = known.join(apart, bucket)
-    rest = rest.filter(F.col("size") <= BUCKET).drop("size").unionByName(_divided(rest.filter(F.col("size") > BUCKET)))
-    rest = scratch.table("rest", rest)
+    rest = scratch.table("rest", known.join(apart.filter("x != y").select(*bucket, "size"), bucket))
+    small = rest.filter(F.col("size") <= BLOCK).drop("size")
     differ = (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-    more = _overlapping(_candidates(rest, rest, differ, percent, bins), sets, percent)
+    pairs = _candidates(small, small, differ, percent, bins).union(_blockwise(rest.filter(F.col("size") > BLOCK), percent))
+    more = _overlapping(pairs, sets, percent)
     return connected_components(links.union(more), scratch, "all")
 
 
 def _candidates(members: DataFrame, others: DataFrame, condition: Column, percent: int, bins: int) -> DataFrame:
     """Pairs ``a, b`` of one bucket whose set sizes and sketches allow the overlap.
 
-    Four bits of each bin are compared. Where sets overlap by ``percent``, 15 in
-    16 of the remaining bins differ in them; four standard deviations more are
-    let pass, so one linked pair in 30,000 is missed in a bucket.
+    Of the bins that either set fills, a share equal to the overlap has the
+    same smallest hash in both. These bins are a draw without return from the
+    joint set, so for short texts the share is nearly exact. Four standard
+    deviations are let pass: one linked pair in 30,000 is missed in a bucket.
     """
     others = others.toDF(*[f"other_{c}" for c in others.columns])
     same = (F.col("band") == F.col("other_band")) & (F.col("hash") == F.col("other_hash"))
     sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-    share = (1 - percent / 100) * 15 / 16
-    allowed = share * bins + 4 * math.sqrt(share * (1 - share) * bins)
-    parts = [_unlike(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(-(-bins // 16))]
-    pairs = members.join(others, same & condition & sizes & (reduce(add, parts) <= allowed))
-    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
-
-
-def _unlike(x: Column) -> Column:
-    """How many of a number's sixteen groups of four bits are not zero."""
-    x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-    x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-    return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    share, width = percent / 100, -(-bins // 64)
+    differ = lambda i: F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])
+    unlike = [F.bit_count(reduce(Column.bitwiseOR, map(differ, range(i, PLANES * width, width)))) for i in range(width)]
+    filled = reduce(add, [F.bit_count(F.col("bits")[i].bitwiseOR(F.col("other_bits")[i])) for i in range(width)])
+    undrawn = F.greatest(F.lit(0.0), 1 - filled * (1 + share) / (F.col("n") + F.col("other_n")))
+    allowed = (1 - share) * filled + 4 * F.sqrt(share * (1 - share) * filled * undrawn) + 1
+    pairs = members.join(others, same & condition & sizes & (reduce(add, unlike) <= allowed))
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+
+
+def _blockwise(members: DataFrame, percent: int) -> DataFrame:
+    """The same pairs for large buckets, each pair from the first of these that it shares."""
+    slots = members.groupBy("id").agg(F.sort_array(F.collect_list(F.xxhash64("band", "hash"))).alias("slots"))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = members.join(slots, "id").withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn("here", F.xxhash64("band", "hash"))
+    dealt = dealt.withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
+    kind = members.schema["id"].dataType.simpleString()
+    dealt = dealt.select("here", "x", "y", "own", "id", "n", "bits", "component", "slots")
+    return dealt.groupBy("here", "x", "y").applyInPandas(partial(_block_pairs, share=percent / 100), f"a {kind}, b {kind}")
+
+
+def _block_pairs(frame: pd.DataFrame, share: float) -> pd.DataFrame:
+    """Likely pairs between two blocks of a bucket, or inside one, by the rule of ``_candidates``."""
+    frame = frame.sort_values("id", ignore_index=True)
+    here, apart = frame["here"][0], frame["x"][0] != frame["y"][0]
+    n, own = frame["n"].to_numpy(), frame["own"].to_numpy()
+    part = pd.factorize(frame["component"])[0]
+    planes = np.stack(frame["bits"].to_list()).reshape(len(frame), PLANES, -1)
+    rows = []
+    for i in range(len(frame) - 1):
+        rest = slice(i + 1, None)
+        unlike = np.bitwise_count(np.bitwise_or.reduce(planes[i] ^ planes[rest], axis=1)).sum(axis=1, dtype=np.int64)
+        filled = np.bitwise_count(planes[i, 0] | planes[rest, 0]).sum(axis=1, dtype=np.int64)
+        undrawn = np.maximum(0, 1 - filled * (1 + share) / (n[i] + n[rest]))
+        near = unlike <= (1 - share) * filled + 4 * np.sqrt(share * (1 - share) * filled * undrawn) + 1
+        near &= (part[i] != part[rest]) & (np.minimum(n[i], n[rest]) >= share * np.maximum(n[i], n[rest]) - 1e-6)
+        if apart:
+            near &= own[i] != own[rest]
+        rows += [(i, i + 1 + j) for j in np.flatnonzero(near)]
+    slots = [{x for x in slots if x < here} for slots in frame["slots"]]
+    rows = [(i, j) for i, j in rows if slots[i].isdisjoint(slots[j])]
+    ids = frame["id"]
+    return pd.DataFrame({"a": ids.iloc[[i for i, _ in rows]].to_numpy(), "b": ids.iloc[[j for _, j in rows]].to_numpy()})
 
 
 def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that overlap by ``percent`` on their full sets."""
+    pairs = pairs.distinct()
     both = F.size(F.array_intersect("left", "right"))
     enough = both * 100 >= (F.size("left") + F.size("right") - both) * percent
     return pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").filter(enough).select("a", "b")
 
 
-def _divided(members: DataFrame) -> DataFrame:
-    """Members of large buckets, dealt to a bucket for each two bands.
-
-    Sets that overlap by 85% agree on thirteen bands on average, and hardly ever on fewer than two.
-    """
-    slot = F.struct("band", "hash")
-    docs = members.groupBy("id", "n", "bits", "component").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
-    first = docs.withColumn("x", F.explode("slots"))
-    both = first.withColumn("y", F.explode(F.filter("slots", lambda s: s["band"] > F.col("x.band"))))
-    band = (F.col("x.band") * 1000 + F.col("y.band") + 1000).alias("band")
-    return both.select(band, F.xxhash64("x.hash", "y.hash").alias("hash"), "id", "n", "bits", "component")
-
-
 def _sketches(frames: Iterator[pd.DataFrame], words: int, bands: int, band_rows: int) -> Iterator[pd.DataFrame]:
     """Size, digest and band hashes of each text's shingle set."""
     shingler, bins = Shingler(words), bands * band_rows
@@ -164,6 +186,11 @@ def _sketches(frames: Iterator[pd.DataFrame], words: int, bands: int, band_rows:
             # Hashes are sorted, so the first in a bin is its smallest.
             at, first = np.unique((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32), return_index=True)
             sketch[row, at], filled[row, at] = hashes[first], True
+        planes = np.zeros((len(sets), PLANES, -(-bins // 64) * 64), dtype=bool)
+        planes[:, 0, :bins] = filled
+        for i in range(1, PLANES):
+            planes[:, i, :bins] = sketch >> np.uint64(i - 1) & np.uint64(1)
+        bits = np.packbits(planes.reshape(len(sets), -1), axis=1).view(np.int64)
         doc, slot = np.nonzero(~filled & filled.any(axis=1, keepdims=True))
         step = 1
         while len(doc):
@@ -173,9 +200,6 @@ def _sketches(frames: Iterator[pd.DataFrame], words: int, bands: int, band_rows:
             hit = filled[doc, source]
             sketch[doc[hit], slot[hit]] = sketch[doc[hit], source[hit]]
             doc, slot, step = doc[~hit], slot[~hit], step + 1
-        padded = np.zeros((len(sets), -(-bins // 16) * 16), dtype=np.uint8)
-        padded[:, :bins] = (sketch & np.uint64(15)).astype(np.uint8)
-        bits = np.ascontiguousarray(padded[:, ::2] << 4 | padded[:, 1::2]).view(np.int64)
         hashes = mixed((sketch.reshape(len(sets), bands, band_rows) * weight).sum(axis=2, dtype=np.uint64)).view(np.int64)
         digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
         yield pd.DataFrame({"id": frame["id"], "n": [len(x) for x in sets], "digest": digests, "bands": list(hashes), "bits": list(bits)})
