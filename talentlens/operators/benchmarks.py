@@ -9,7 +9,7 @@ row-wise arithmetic in doubles, truncated to whole numbers as stated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import round_half_away
@@ -177,3 +177,48 @@ FROM (
          ELSE CAST(trunc(coalesce(g.graduates, 1000) * coalesce(g.supply_share, 0.08::DOUBLE)) AS BIGINT) END AS annual_grad_supply
   FROM ({_GRID_SQL}) g LEFT JOIN sector_rates s ON s.category = g.category) t
 """
+
+
+def benchmark_drift(versions: DataFrame) -> DataFrame:
+    """How each occupation's regional median moves from one refresh of the benchmark to the next.
+
+    Repeated rows count once and missing medians are passed over, so a version is compared with
+    the last one that had a figure. The first version of each occupation and region has no row.
+    """
+    known = versions.groupBy("soc_code", "region", "refresh_id").agg(
+        F.max("refreshed_at").alias("refreshed_at"), F.max("median_salary").alias("median_salary")
+    )
+    order = Window.partitionBy("soc_code", "region").orderBy("refreshed_at", "refresh_id")
+    change = F.col("median_salary") - F.col("previous_median")
+    previous = F.when(F.col("previous_median") != 0, F.col("previous_median"))
+    return (
+        known.filter("median_salary IS NOT NULL")
+        .withColumn("previous_refresh_id", F.lag("refresh_id").over(order))
+        .withColumn("previous_median", F.lag("median_salary").over(order))
+        .filter("previous_median IS NOT NULL")
+        .select(
+            "soc_code",
+            "region",
+            "refresh_id",
+            "refreshed_at",
+            "previous_refresh_id",
+            "previous_median",
+            "median_salary",
+            change.alias("change"),
+            (change / previous * 100).alias("change_pct"),
+        )
+    )
+
+
+BENCHMARK_DRIFT_SQL = """
+WITH v AS (
+  SELECT DISTINCT refresh_id, refreshed_at, soc_code, region, median_salary
+  FROM benchmark_versions WHERE median_salary IS NOT NULL),
+p AS (
+  SELECT *, lag(refresh_id) OVER w AS previous_refresh_id, lag(median_salary) OVER w AS previous_median
+  FROM v WINDOW w AS (PARTITION BY soc_code, region ORDER BY refreshed_at, refresh_id))
+SELECT soc_code, region, refresh_id, refreshed_at, previous_refresh_id, previous_median, median_salary,
+  median_salary - previous_median AS change,
+  (median_salary - previous_median)::DOUBLE / nullif(previous_median, 0) * 100 AS change_pct
+FROM p WHERE previous_median IS NOT NULL
+"""

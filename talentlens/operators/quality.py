@@ -459,7 +459,7 @@ def _union(parts: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-_ROW_COUNT_TABLES = (
+COUNTED_TABLES = (
     "employees", "job_postings", "posting_responses", "job_descriptions", "stat_responses", "occupations",
     "national_stats", "region_factors", "sector_rates", "title_phrases", "skill_terms",
 )
@@ -467,7 +467,7 @@ _ROW_COUNT_TABLES = (
 CHECK_ROW_COUNTS_SQL = _union(
     f"SELECT '{t}' AS table_name, CAST(NULL AS VARCHAR) AS column_name, 'non_empty' AS rule, count(*) AS observed, "
     f"CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations, count(*) > 0 AS passed FROM {t}"
-    for t in _ROW_COUNT_TABLES
+    for t in COUNTED_TABLES
 )
 
 CHECK_NULLS_SQL = _union(

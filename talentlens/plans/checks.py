@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from talentlens.operators import analyses, quality, validation
 from talentlens.session import run_folder
-from talentlens.sources.schemas import TABLES
 from talentlens.sources.tables import Workforce
 
 
 def raw_tables(w: Workforce) -> dict[str, DataFrame]:
-    """Every input table as given, plus the salary benchmarks built from them."""
-    tables = {name: w.table(name) for name in TABLES}
+    """Every checked table as given, plus the salary benchmarks built from them."""
+    tables = {name: w.table(name) for name in quality.COUNTED_TABLES}
     tables["salary_benchmarks"] = w.salary_benchmarks
     return tables
 
@@ -24,7 +23,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _inputs(spark, data_dir)
-    return quality.check_row_counts({n: tables[n] for n in TABLES})
+    return quality.check_row_counts({n: tables[n] for n in quality.COUNTED_TABLES})
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,10 @@ def supply_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workforce(spark, data_dir).supply_benchmarks
 
 
+def benchmark_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return benchmarks.benchmark_drift(Workforce(spark, data_dir).table("benchmark_versions"))
+
+
 def salary_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Workforce(spark, data_dir)
     return analyses.salary_gap(w.roster, w.occupation_dim, w.salary_benchmarks)

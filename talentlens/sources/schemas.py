@@ -81,6 +81,14 @@ STAT_RESPONSES = _schema(
     ("body", StringType()),
 )
 
+BENCHMARK_VERSIONS = _schema(
+    ("refresh_id", LongType()),
+    ("refreshed_at", TimestampType()),
+    ("soc_code", StringType()),
+    ("region", StringType()),
+    ("median_salary", LongType()),
+)
+
 OCCUPATIONS = _schema(
     ("soc_code", StringType()),
     ("official_title", StringType()),
@@ -129,6 +137,7 @@ TABLES: dict[str, StructType] = {
     "posting_responses": POSTING_RESPONSES,
     "job_descriptions": JOB_DESCRIPTIONS,
     "stat_responses": STAT_RESPONSES,
+    "benchmark_versions": BENCHMARK_VERSIONS,
     "occupations": OCCUPATIONS,
     "national_stats": NATIONAL_STATS,
     "region_factors": REGION_FACTORS,

@@ -14,6 +14,7 @@ CASES = [
     (reports.salary_benchmarks, benchmarks.SALARY_BENCHMARKS_SQL),
     (reports.vacancy_benchmarks, benchmarks.VACANCY_BENCHMARKS_SQL),
     (reports.supply_benchmarks, benchmarks.SUPPLY_BENCHMARKS_SQL),
+    (reports.benchmark_drift, benchmarks.BENCHMARK_DRIFT_SQL),
     (reports.salary_gap, analyses.SALARY_GAP_SQL),
     (reports.salary_gap_staged, analyses.SALARY_GAP_STAGED_SQL),
     (reports.succession_risk, analyses.SUCCESSION_RISK_SQL),
