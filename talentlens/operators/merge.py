@@ -18,15 +18,3 @@ def merge_latest(existing: DataFrame | None, updates: DataFrame, keys: str | Seq
     """The table after merging ``updates`` into ``existing`` by key."""
     rows = updates if existing is None else existing.unionByName(updates)
     return latest_by_key(rows, keys, order_col)
-
-
-def write_version(df: DataFrame, table_path: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of the table at ``table_path``; return its folder.
-
-    Each merge writes a new version folder, so a reader of an earlier
-    version is never disturbed and a failed merge leaves the previous
-    version intact.
-    """
-    folder = f"{table_path.rstrip('/')}/version={version:06d}"
-    df.write.mode("overwrite").parquet(folder)
-    return folder

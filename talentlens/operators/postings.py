@@ -60,7 +60,8 @@ def sample_postings(postings: DataFrame, source: str = "scraped_mock", n: int =
     or row order; the top-n is taken per partition before one merge.
     """
     rank = F.xxhash64(F.lit(seed), F.col("job_id"))
-    return postings.filter(F.col("source") == source).orderBy(rank, "job_id").limit(n)
+    chosen = postings.filter(F.col("source") == source).select("job_id").orderBy(rank, "job_id").limit(n)
+    return postings.join(chosen, "job_id", "left_semi").select(postings.columns)
 
 
 def conform_postings(postings: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """The full refresh and its stages: landing, staging, views, star schema, verification, reports.
 
-Every stage writes under a fresh run folder inside the shared checkpoint
-folder (``spark.checkpoint.dir``) and returns what it wrote, counted by
-reading it back. Named tables and views are replaced so that they point at
-the newest run, so rerunning a stage gives the same artifacts rather than
-appended copies, and earlier runs' files are never deleted by a later one.
+Every stage writes a new version of its tables under a lasting home (see
+:mod:`talentlens.sources.versions`) and returns what it wrote, counted by
+reading it back. The new version replaces the one before once all of it is
+written. Named tables and views point at the newest run. Earlier runs' files
+are never deleted by a later one.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from talentlens.operators import analyses, quality, skills
 from talentlens.plans.checks import kpi_metrics
 from talentlens.session import run_folder
-from talentlens.sources import catalog, files, responses
-from talentlens.sources.schemas import JOB_POSTINGS
+from talentlens.sources import catalog, files, responses, versions
+from talentlens.sources.schemas import EMPLOYEES, JOB_POSTINGS
 from talentlens.sources.tables import Workforce
 
 # Date given to postings whose page does not say when they were created.
@@ -50,17 +50,16 @@ def unnest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.unnest_observations(Workforce(spark, data_dir).stat_responses)
 
 
-def land_posting_responses(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
-    """Append landed API postings to the staged postings; quarantine unreadable pages.
+def land_posting_responses(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Append landed API postings to the staged postings under ``home``; quarantine unreadable pages.
 
     Returns the rows this run appended.
     """
-    base = base_path or run_folder(spark, "landing")
+    base = f"{home or versions.tables_home(spark, data_dir)}/landing"
     rows, bad = responses.land_postings(Workforce(spark, data_dir).posting_responses, AS_OF)
-    # Each landing adds its own batch folder to the staged postings; a retried
-    # landing rewrites only its own batch.
+    # Each landing adds its own batch folder to the staged postings.
     batch = f"{base}/staged_postings/batch={uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(batch)
+    rows.write.parquet(batch)
     bad.write.mode("append").parquet(f"{base}/quarantined_pages")
     return spark.read.schema(JOB_POSTINGS).parquet(batch)
 
@@ -132,8 +131,36 @@ class StagedWorkforce(Workforce):
         return self.spark.table("stg_extracted_skills")
 
 
-def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stage(spark, Workforce(spark, data_dir), run_folder(spark, "staging"))
+class ReducedWorkforce(StagedWorkforce):
+    """Staged inputs whose current roster and postings are read from the written fact tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
+        super().__init__(spark, data_dir)
+        self.folder = folder
+
+    @cached_property
+    def roster(self) -> DataFrame:
+        return self.spark.read.schema(EMPLOYEES).parquet(f"{self.folder}/fact_employees")
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return self.spark.read.schema(JOB_POSTINGS).parquet(f"{self.folder}/fact_market_vacancies")
+
+
+def _write_facts(spark: SparkSession, w: Workforce, folder: str) -> DataFrame:
+    """Reduce each fact to its current rows, once for all later stages."""
+    facts = {"fact_employees": w.roster, "fact_market_vacancies": w.postings}
+    return catalog.write_tables(spark, facts, folder, partitions=STAR_PARTITIONS)
+
+
+def _version(spark: SparkSession, data_dir: str, home: str | None, job: str) -> str:
+    return versions.new_version(home or versions.tables_home(spark, data_dir), job)
+
+
+def stage_tables(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Write the six staging tables and publish them by name."""
+    base = _version(spark, data_dir, home, "staging")
+    return versions.publish(_stage(spark, Workforce(spark, data_dir), base), base)
 
 
 def published_views(w: Workforce) -> dict[str, DataFrame]:
@@ -159,9 +186,10 @@ def star_tables(w: Workforce) -> dict[str, DataFrame]:
     }
 
 
-def export_star_schema(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
-    base = base_path or run_folder(spark, "star")
-    return catalog.write_tables(spark, star_tables(Workforce(spark, data_dir)), f"{base}/star", partitions=STAR_PARTITIONS, replace=True)
+def export_star_schema(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Replace the seven tables of the star schema under ``home``; return their row counts."""
+    base = _version(spark, data_dir, home, "star")
+    return versions.publish(catalog.write_tables(spark, star_tables(Workforce(spark, data_dir)), base, partitions=STAR_PARTITIONS), base)
 
 
 # Reports ---------------------------------------------------------------------
@@ -198,8 +226,10 @@ def _export_reports(spark: SparkSession, w: Workforce, base: str) -> DataFrame:
     return out
 
 
-def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _export_reports(spark, Workforce(spark, data_dir), run_folder(spark, "reports"))
+def export_reports(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Replace the five reports under ``home``; return their row counts."""
+    base = _version(spark, data_dir, home, "reports")
+    return versions.publish(_export_reports(spark, Workforce(spark, data_dir), base), base)
 
 
 # Verification ----------------------------------------------------------------
@@ -243,7 +273,8 @@ def verify_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = run_folder(spark, "verify")
     _stage(spark, Workforce(spark, data_dir), base)
-    w = StagedWorkforce(spark, data_dir)
+    _write_facts(spark, StagedWorkforce(spark, data_dir), f"{base}/facts")
+    w = ReducedWorkforce(spark, data_dir, f"{base}/facts")
     files.write_table(_verify(spark, w, list(STAGING_TABLES)), f"{base}/verification", fmt="parquet", replace=True)
     checks = spark.read.parquet(f"{base}/verification")
     require_passed(checks)
@@ -259,17 +290,19 @@ def require_passed(checks: DataFrame) -> None:
         raise VerificationError(f"failed checks: {', '.join(names)}")
 
 
-def workforce_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def workforce_full_refresh(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Rebuild everything from the raw tables and list what was written.
 
     Order: staging tables, views, star schema, verification (stopping on an
     error), reports. Returns one row per artifact with its row count.
     """
-    base = run_folder(spark, "refresh")
+    base = _version(spark, data_dir, home, "refresh")
     staged = _stage(spark, Workforce(spark, data_dir), base)
-    w = StagedWorkforce(spark, data_dir)
+    facts = _write_facts(spark, StagedWorkforce(spark, data_dir), f"{base}/star")
+    w = ReducedWorkforce(spark, data_dir, f"{base}/star")
     views = catalog.register_views(spark, published_views(w))
-    star = catalog.write_tables(spark, star_tables(w), f"{base}/star", partitions=STAR_PARTITIONS, replace=True)
+    dimensions = {name: table for name, table in star_tables(w).items() if name.startswith("dim_")}
+    star = facts.unionByName(catalog.write_tables(spark, dimensions, f"{base}/star"))
     checks = _verify(spark, w, list(STAGING_TABLES))
     files.write_table(checks, f"{base}/verification", fmt="parquet", replace=True)
     require_passed(spark.read.parquet(f"{base}/verification"))
@@ -284,24 +317,23 @@ def workforce_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return versions.publish(out, base)
 
 
 # Benchmarks ------------------------------------------------------------------
 
 
-def refresh_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the three regional benchmark tables and land the regional-index observations."""
+def refresh_benchmarks(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Replace the three regional benchmark tables and land the regional-index observations."""
     w = Workforce(spark, data_dir)
-    base = run_folder(spark, "benchmarks")
+    base = _version(spark, data_dir, home, "benchmarks")
     counts = catalog.write_tables(
         spark,
         {"ashe_salaries": w.salary_benchmarks, "vacancies": w.vacancy_benchmarks, "labor_supply": w.supply_benchmarks},
-        f"{base}/benchmarks",
-        replace=True,
+        base,
     )
-    files.write_table(responses.unnest_observations(w.stat_responses), f"{base}/regional_index", fmt="parquet", replace=True)
-    return counts
+    files.write_table(responses.unnest_observations(w.stat_responses), f"{base}/regional_index", fmt="parquet")
+    return versions.publish(counts, base)
 
 
 # The same results stated in SQL (DuckDB dialect) ------------------------------

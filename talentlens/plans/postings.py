@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import analyses, merge, postings, roster
 from talentlens.session import run_folder
+from talentlens.sources import versions
 from talentlens.sources.tables import Workforce
 
 
@@ -71,26 +72,34 @@ def market_pay_vs_internal(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.market_pay_vs_internal(w.roster, w.postings)
 
 
-def _upsert(spark: SparkSession, job: str, updates: DataFrame, key: str, order_col: str) -> DataFrame:
-    table = run_folder(spark, job)
-    folder = merge.write_version(merge.merge_latest(None, updates, key, order_col), table, 1)
-    return spark.read.schema(updates.schema).parquet(folder)
+def _upsert(
+    spark: SparkSession, home: str, table: str, updates: DataFrame, key: str, order_col: str
+) -> DataFrame:
+    merged = merge.merge_latest(versions.read_current(spark, home, table), updates, key, order_col)
+    return versions.publish(merged, versions.new_version(home, table))
 
 
-def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every roster extract into a new roster table; return the table."""
-    return _upsert(spark, "roster", Workforce(spark, data_dir).employees, "employee_id", "extracted_at")
+def roster_upsert(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Merge the roster extracts of ``data_dir`` into the roster table under ``home``; return the table."""
+    employees = Workforce(spark, data_dir).employees
+    return _upsert(spark, home or versions.tables_home(spark, data_dir), "roster", employees, "employee_id", "extracted_at")
 
 
-def postings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every fetched posting into a new postings fact; return the table."""
-    return _upsert(spark, "postings", Workforce(spark, data_dir).job_postings, "job_id", "fetched_at")
+def postings_upsert(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Merge the fetched postings of ``data_dir`` into the postings fact under ``home``; return the table."""
+    fetched = Workforce(spark, data_dir).job_postings
+    return _upsert(spark, home or versions.tables_home(spark, data_dir), "postings", fetched, "job_id", "fetched_at")
 
 
 def predict_posting_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupation codes for jobs-API postings and for held-out scraped ones."""
     from talentlens.operators.predict import predict_posting_occupation as predict
 
-    return predict(Workforce(spark, data_dir).postings)
+    # Indexing, fitting and scoring each read the current postings, so these are reduced and written once.
+    path = f"{run_folder(spark, 'occupation_model')}/postings"
+    current = Workforce(spark, data_dir).postings.select("job_id", "title", "description", "soc_code", "source")
+    current.write.parquet(path)
+    return predict(spark.read.schema(current.schema).parquet(path))
 
 
 def employee_compa_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

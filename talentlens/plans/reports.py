@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import analyses, benchmarks, dimensions, measures, skills, text
-from talentlens.session import run_folder
+from talentlens.sources import versions
 from talentlens.sources.tables import Workforce
 
 
@@ -102,12 +102,10 @@ def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.tfidf_scores(w.job_descriptions, w.skill_terms)
 
 
-def skill_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the skill profiles and write them as the extracted-skills table; return it."""
-    path = f"{run_folder(spark, 'extracted_skills')}/extracted_skills"
-    profiles = Workforce(spark, data_dir).skill_profiles
-    profiles.write.mode("overwrite").parquet(path)
-    return spark.read.schema(profiles.schema).parquet(path)
+def skill_profiles(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Extract the skill profiles and replace the extracted-skills table under ``home``; return it."""
+    version = versions.new_version(home or versions.tables_home(spark, data_dir), "extracted_skills")
+    return versions.publish(Workforce(spark, data_dir).skill_profiles, version)
 
 
 def regex_skill_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Session settings and the shared working folder.
 
-Jobs that write tables, checkpoints or streaming state put them under the
+Jobs put checkpoints and tables that only serve one run under the
 folder the cluster names in ``spark.checkpoint.dir``. Only when no such
 folder is configured (a laptop or a test) is a private temporary folder
 created and registered as the checkpoint directory.
@@ -25,17 +25,24 @@ DEFAULT_CONF = {
 
 
 def build_session(
-    master: str = "local[8]", shuffle_partitions: int = 8, app: str = "talentlens", driver_memory: str = "8g"
+    master: str = "local[8]",
+    shuffle_partitions: int = 8,
+    app: str = "talentlens",
+    driver_memory: str = "8g",
+    warehouse: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     ``driver_memory`` only takes effect when this call starts the JVM, which
-    in local mode is also the executors' heap.
+    in local mode is also the executors' heap. ``warehouse`` is the folder of
+    lasting tables; without it Spark's own setting holds.
     """
     builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -43,7 +50,7 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
+    """The shared folder for checkpoints and the working tables of a run.
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the
     context). If neither is set, a local session (a laptop or a test) gets a

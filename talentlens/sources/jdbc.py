@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Column types of the exported tables, in load order (taxonomy first so the
@@ -23,6 +23,8 @@ EXPORT_TYPES: dict[str, str] = {
     "fact_market_vacancies": "job_id VARCHAR(20), title VARCHAR(150), description VARCHAR(500), created_date DATE, "
     "company VARCHAR(100), region VARCHAR(50), soc_code VARCHAR(10), salary_min DOUBLE, "
     "salary_max DOUBLE, category VARCHAR(50), skills_required VARCHAR(500), source VARCHAR(20)",
+    "dim_extracted_skills": "jd_id BIGINT, job_title VARCHAR(100), soc_code VARCHAR(10), extracted_skills VARCHAR(4000), "
+    "skills_count INTEGER",
 }
 
 
@@ -43,12 +45,13 @@ def export_jdbc(
             continue
         df = tables[name]
         columns = [c.split(" ")[0] for c in EXPORT_TYPES[name].split(", ")]
-        df = df.select(*[F.col(c) for c in columns if c in df.columns])
+        written = Observation(name)
+        df = df.select(*[F.col(c) for c in columns if c in df.columns]).observe(written, F.count(F.lit(1)).alias("rows"))
         (
             df.write.mode("overwrite")
             .option("createTableColumnTypes", EXPORT_TYPES[name])
             .option("truncate", "false")
             .jdbc(url, name, properties=dict(properties or {}))
         )
-        loaded[name] = df.count()
+        loaded[name] = written.get["rows"]
     return loaded

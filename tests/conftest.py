@@ -23,7 +23,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[8]", shuffle_partitions=8, app="talentlens-tests")
+    session = build_session(master="local[8]", shuffle_partitions=8, app="talentlens-tests", warehouse=tempfile.mkdtemp(prefix="talentlens-tables-"))
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="talentlens-test-ckpt-"))
     yield session
