@@ -56,9 +56,14 @@ def checksum(column: str) -> Column:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityVote:
-    """The quality vote of the labelled documents, without the quarter of ids that is held out."""
-    shown = labels.filter(checksum("doc_id") % 4 != 2).select("doc_id", F.col("quality").alias("label"))
-    return quality.QualityVote.fit(docs.select("doc_id", "text").join(shown, "doc_id"))
+    """The quality vote of the labelled documents, without the quarter of ids that is held out.
+
+    The sample (``quality.SAMPLE`` labels at most) is drawn by a hash of the id
+    before texts are joined, so the labels that are broadcast never exceed it.
+    """
+    shown = labels.filter((checksum("doc_id") % 4 != 2) & F.col("quality").isNotNull())
+    shown = shown.select("doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id", "label")
+    return quality.QualityVote.fit(docs.select("doc_id", "text").join(F.broadcast(shown.limit(quality.SAMPLE)), "doc_id"))
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
