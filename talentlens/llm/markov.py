@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +18,13 @@ from talentlens.llm.scratch import ROW, Scratch, row_key
 from talentlens.llm.words import words
 
 STATES, ROUNDS = 8, 6
-#: So many of the most frequent tokens are signs of their own to the model; all others share one sign.
-HEAD = 32_768
 #: Training reads documents in stretches of so many tokens.
 STRETCH = 256
+#: A task's documents are cut into blocks of about so many tokens, each with a vocabulary of its own.
+BLOCK = 1 << 23
 END = b" "
+#: The share of each state's signs that follows the frequencies of the whole corpus.
+COMMON = 0.01
 
 
 def score_texts(
@@ -27,12 +33,12 @@ def score_texts(
     """The log10 probability of every text under a hidden Markov model.
 
     A text is its words, A-Z in lower case, and one closing token. Rows where
-    the column ``learn_from`` is true are learnt from. Their tokens are all
-    counted; the most frequent ones are the model's signs, the rest share one.
-    In each Baum-Welch round every task sums the expected counts of its rows,
-    and only these sums, of fixed size, are added up. A text's probability is
-    that of its signs, by the scaled forward recursion over the whole text,
-    times that of each rare token among the rare ones.
+    the column ``learn_from`` is true are learnt from. Every token seen there is
+    a sign of its own, however rare. The expected counts of the signs in each
+    state are spread over the cluster by token: in each Baum-Welch round a block
+    of documents gets those of its own tokens, and sends back what it adds to
+    them. No task and no driver holds the whole vocabulary. A text's probability
+    comes from the scaled forward recursion over the whole text.
 
     Returns one row per row of ``docs``: ``__row`` (id and text hash),
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -42,42 +48,36 @@ def score_texts(
     """
     learn = F.coalesce(learn_from, F.lit(False)).alias("learn")
     rows = docs.select(row_key(id_col, text_col).alias(ROW), F.col(text_col).alias("text"), learn)
-    tokens = rows.filter("learn").select("text").mapInPandas(_token_counts, "token binary, n long")
-    counts = scratch.table("counts", tokens.groupBy("token").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("n"), "token").limit(HEAD).toPandas()
-    signs = docs.sparkSession.sparkContext.broadcast({bytes(t): i for i, t in enumerate(head["token"])})
     key = rows.schema[ROW].dataType.simpleString()
-    coded = rows.mapInPandas(partial(_coded, signs=signs), f"{ROW} {key}, learn boolean, signs binary, rare array<binary>")
-    coded = scratch.table("coded", coded)
-
-    # Counts of the signs; the last sign stands for all rare tokens.
-    known = np.append(head["n"].to_numpy(dtype=float), 0.0)
-    rare_total, rare_distinct = total - known.sum(), distinct - len(head)
-    known[-1] = rare_total
-    model = _trained(coded, known + 0.5, states, rounds)
-
-    spread = total + 0.5 * (distinct + 1)
-    sums = coded.select(ROW, "signs").mapInPandas(
-        partial(_likelihood, model=docs.sparkSession.sparkContext.broadcast(model), base=np.log10((known + 0.5) / spread)),
-        f"{ROW} {key}, n_tokens long, n_head long, head_base double, path double",
-    )
-    values = ["n_tokens", "n_head", "head_base", "path"]
-    sums = sums.groupBy(ROW).agg(F.count("*").alias("copies"), *[F.max(c).alias(c) for c in values])
-    rare = coded.select(ROW, F.explode("rare").alias("token"))
-    seen = rare.join(counts, "token", "left").select(ROW, F.coalesce("n", F.lit(0)).alias("n"))
-    among = rare_total + 0.5 * (rare_distinct + 1)
-    log = lambda over: F.sum(F.log10((F.col("n") + 0.5) / F.lit(float(over))))
-    tails = seen.groupBy(ROW).agg(F.count(F.when(F.col("n") > 0, 1)).alias("n_rare"), log(spread).alias("rare_base"), log(among).alias("rare_score"))
-    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b) / F.col("copies"), F.lit(0))
-    return sums.join(tails, ROW, "left").select(
-        ROW,
-        "n_tokens",
-        plus("n_head", "n_rare").cast("long").alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        plus("head_base", "rare_base").alias("base_score"),
-        plus("path", "rare_score").alias("score"),
-    )
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = f"block long, part int, {ROW} {key}, learn boolean, signs binary, tokens binary, counts binary"
+    coded = scratch.table("coded", rows.mapInPandas(partial(_coded, parts=parts), columns))
+    texts = coded.filter("part < 0")
+
+    columns = "block long, part int, place binary, sums binary, totals array<double>"
+    numbered = coded.filter("part >= 0").select("block", "part", "tokens", "counts").groupBy("part")
+    signs = scratch.table("signs-0", numbered.applyInPandas(partial(_numbered, states=states), columns))
+    kinds, total, *held = _totals(signs, 2 + states)
+    model = Model(np.full(states, 1 / states), np.full((states, states), 0.2 / states) + np.eye(states) * 0.8, held, kinds)
+    lent = signs.drop("totals")
+    learnt = texts.filter("learn").select("block", "signs").groupBy("block")
+    for i in range(rounds):
+        found = learnt.cogroup(lent.groupBy("block")).applyInPandas(partial(_expected, model=model), columns)
+        signs = scratch.table(f"signs-{i + 1}", found)
+        scratch.drop(f"signs-{i}")
+        del found, lent
+        # Spark deletes the shuffle files of a plan when the driver collects it as garbage.
+        docs.sparkSession._jvm.System.gc()
+        start, move, held = np.split(_totals(signs, states * (states + 2)), [states, states * (states + 1)])
+        move = move.reshape(states, states) + 0.1
+        model = Model((start + 1) / (start + 1).sum(), move / move.sum(axis=1, keepdims=True), held, kinds)
+        lent = signs.drop("totals").groupBy("part").applyInPandas(_added, "block long, part int, place binary, sums binary")
+
+    values = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+    scores = texts.select("block", ROW, "signs").groupBy("block").cogroup(lent.groupBy("block"))
+    scores = scores.applyInPandas(partial(_scored, model=model), ", ".join([f"{ROW} {key}", *map(" ".join, values.items())]))
+    scores = scores.groupBy(ROW).agg(*[F.max(c).alias(c) for c in values])
+    return scores.select(ROW, "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 class Chain:
@@ -86,57 +86,102 @@ class Chain:
     def __init__(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray):
         self.start, self.move, self.emit = start, move, emit
 
-    @classmethod
-    def initial(cls, frequency: np.ndarray, states: int) -> Chain:
-        """States that stay for a while and use signs about as often as the whole corpus."""
-        noise = np.random.default_rng(0).uniform(0.5, 1.5, (len(frequency), states))
-        emit = frequency[:, None] * noise
-        move = np.full((states, states), 0.2 / states) + np.eye(states) * 0.8
-        return cls(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
-
-
-def _trained(coded: DataFrame, frequency: np.ndarray, states: int, rounds: int) -> Chain:
-    """Baum-Welch over all learning rows; each round adds up one array per task."""
-    chain, size = Chain.initial(frequency, states), len(frequency)
-    prior = frequency / frequency.sum()
-    for _ in range(rounds):
-        shared = coded.sparkSession.sparkContext.broadcast(chain)
-        parts = coded.filter("learn").select("signs").mapInPandas(partial(_expected, model=shared), "part int, sums array<double>")
-        merged = parts.groupBy("part").applyInPandas(_added, "part int, sums array<double>").toPandas()
-        shared.unpersist()
-        if merged.empty:
-            break
-        sums = np.concatenate([np.asarray(x) for x in merged.sort_values("part")["sums"]])
-        start, move, emit = np.split(sums, [states, states + states * states])
-        emit = emit.reshape(size, states)
-        # A little of the overall frequencies keeps every sign possible in every state.
-        emit = emit + prior[:, None] * (0.01 * emit.sum(axis=0) + 1)
-        move = move.reshape(states, states) + 0.1
-        chain = Chain((start + 1) / (start + 1).sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
-    return chain
 
+class Model:
+    """What all blocks share: start and transition probabilities, and how many signs each state has made."""
 
-def _token_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        counts: dict[bytes, int] = {END: len(frame)}
-        for text in frame["text"]:
-            for token in words(text):
-                counts[token] = counts.get(token, 0) + 1
-        yield pd.DataFrame({"token": list(counts), "n": list(counts.values())})
+    def __init__(self, start: np.ndarray, move: np.ndarray, held: np.ndarray, kinds: float):
+        self.start, self.move, self.held = start, move, np.asarray(held)
+        # Half a count for each known token and for all unseen ones together.
+        self.spare = 0.5 * (kinds + 1)
 
+    def frequency(self, sums: np.ndarray) -> np.ndarray:
+        """How frequent tokens are in the whole corpus; a token's expected counts add up to its count."""
+        return (sums.sum(axis=1) + 0.5) / (self.held.sum() + self.spare)
 
-def _coded(frames: Iterator[pd.DataFrame], signs) -> Iterator[pd.DataFrame]:
-    """Each text's signs as 16-bit numbers, and its rare tokens."""
-    number = signs.value
-    rare_sign = len(number)
+    def chain(self, sums: np.ndarray) -> Chain:
+        """The chain for the tokens with these expected counts; an unseen token tells nothing about the state."""
+        share = (self.held + 1) / (self.held + 1).sum()
+        own = (sums + 0.5 * share) / (self.held + self.spare * share)
+        return Chain(self.start, self.move, (1 - COMMON) * own + COMMON * self.frequency(sums)[:, None])
+
+
+def _totals(signs: DataFrame, size: int) -> np.ndarray:
+    found = signs.agg(*[F.sum(F.col("totals")[i]) for i in range(size)]).first()
+    return np.array([x or 0.0 for x in found])
+
+
+def _coded(frames: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+    """Each text as numbers of its block's tokens, and those tokens with their counts in training, by parts of the vocabulary."""
+    block = TaskContext.get().partitionId() << 33
+    number, docs, held = defaultdict(count().__next__), [], 0
     for frame in frames:
-        coded, rare = [], []
-        for text in frame["text"]:
+        for doc, learn, text in zip(frame[ROW], frame["learn"], frame["text"], strict=True):
             tokens = [*words(text), END]
-            found = [number.get(t, rare_sign) for t in tokens]
-            coded.append(np.array(found, dtype=np.uint16).tobytes())
-            rare.append([t for t, s in zip(tokens, found, strict=True) if s == rare_sign])
-        yield pd.DataFrame({ROW: frame[ROW], "learn": frame["learn"], "signs": coded, "rare": rare})
+            docs.append((doc, learn, np.fromiter(map(number.__getitem__, tokens), np.uint32, len(tokens))))
+            held += len(tokens)
+            if held >= BLOCK:
+                yield from _block(block, number, docs, parts)
+                block, number, docs, held = block + 1, defaultdict(count().__next__), [], 0
+    if docs:
+        yield from _block(block, number, docs, parts)
+
+
+def _block(block: int, number: dict[bytes, int], docs: list[tuple], parts: int) -> Iterator[pd.DataFrame]:
+    tokens = list(number)
+    part = np.fromiter((zlib.crc32(t) % parts for t in tokens), np.int64, len(tokens))
+    order = np.argsort(part, kind="stable")
+    renumbered = np.empty(len(order), dtype=np.uint32)
+    renumbered[order] = np.arange(len(order))
+    counts = np.zeros(len(order), dtype=np.int64)
+    for i in range(0, len(docs), 1000):
+        some = [(doc, learn, renumbered[signs]) for doc, learn, signs in docs[i : i + 1000]]
+        if learnt := [signs for _, learn, signs in some if learn]:
+            counts += np.bincount(np.concatenate(learnt), minlength=len(counts))
+        rows = [(block, -1, doc, learn, signs.tobytes(), None, None) for doc, learn, signs in some]
+        yield pd.DataFrame(rows, columns=["block", "part", ROW, "learn", "signs", "tokens", "counts"])
+    used, starts = np.unique(part[order], return_index=True)
+    # No word holds a line end.
+    rows = [
+        (block, p, None, None, None, b"\n".join([tokens[i] for i in own]), n.tobytes())
+        for p, own, n in zip(used, np.split(order, starts[1:]), np.split(counts, starts[1:]), strict=True)
+    ]
+    yield pd.DataFrame(rows, columns=["block", "part", ROW, "learn", "signs", "tokens", "counts"])
+
+
+def _numbered(frame: pd.DataFrame, states: int) -> pd.DataFrame:
+    """Numbers the tokens of one part of the vocabulary and deals their counts to the states, not quite evenly."""
+    lists = [x.split(b"\n") for x in frame["tokens"]]
+    number = {t: i for i, t in enumerate(sorted(set().union(*lists)))}
+    places = [np.fromiter(map(number.__getitem__, x), np.uint32, len(x)) for x in lists]
+    counts = np.zeros(len(number))
+    for place, n in zip(places, frame["counts"], strict=True):
+        counts[place] += np.frombuffer(n, dtype=np.int64)
+    noise = np.random.default_rng(int(frame["part"].iloc[0])).uniform(0.5, 1.5, (len(number), states))
+    sums = counts[:, None] * noise / noise.sum(axis=1, keepdims=True)
+    totals = [np.array([(counts > 0).sum(), counts.sum(), *sums.sum(axis=0)]), *[None] * (len(frame) - 1)]
+    return _lent(frame, places, sums).assign(totals=totals)
+
+
+def _added(frame: pd.DataFrame) -> pd.DataFrame:
+    """Adds up what all blocks have found for one part of the vocabulary, and gives each block the sums of its tokens."""
+    places = [np.frombuffer(x, dtype=np.uint32) for x in frame["place"]]
+    found = [np.frombuffer(x, dtype=np.float32).reshape(len(p), -1) for x, p in zip(frame["sums"], places, strict=True)]
+    sums = np.zeros((max(p.max() for p in places) + 1, found[0].shape[1]))
+    for place, x in zip(places, found, strict=True):
+        sums[place] += x
+    return _lent(frame, places, sums)
+
+
+def _lent(frame: pd.DataFrame, places: list[np.ndarray], sums: np.ndarray) -> pd.DataFrame:
+    sums = sums.astype(np.float32)
+    own = {"place": [p.tobytes() for p in places], "sums": [sums[p].tobytes() for p in places]}
+    return pd.DataFrame({"block": frame["block"].to_numpy(), "part": frame["part"].to_numpy(), **own})
+
+
+def _matrix(lent: pd.DataFrame, states: int) -> np.ndarray:
+    """The expected counts of a block's tokens, in the order of their numbers; ``lent`` is sorted by part."""
+    return np.frombuffer(b"".join(lent["sums"]), dtype=np.float32).reshape(-1, states).astype(float)
 
 
 def _side_by_side(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,13 +203,14 @@ def _batches(sequences: Iterator[np.ndarray], tokens: int) -> Iterator[list[np.n
         yield sorted(batch, key=len, reverse=True)
 
 
-def _expected(frames: Iterator[pd.DataFrame], model) -> Iterator[pd.DataFrame]:
-    """Expected starts, moves and signs of one partition under the current model."""
-    chain = model.value
-    states = len(chain.start)
+def _expected(texts: pd.DataFrame, lent: pd.DataFrame, model: Model) -> pd.DataFrame:
+    """Expected starts, moves and signs of one block under the current model."""
+    states = len(model.start)
+    lent = lent.sort_values("part", ignore_index=True)
+    chain = model.chain(_matrix(lent, states))
     start, move = np.zeros(states), np.zeros((states, states))
     emit = np.zeros((len(chain.emit), states))
-    codes = (np.frombuffer(x, dtype=np.uint16) for frame in frames for x in frame["signs"])
+    codes = (np.frombuffer(x, dtype=np.uint32) for x in texts["signs"])
     for batch in _batches((c[i : i + STRETCH] for c in codes for i in range(0, len(c), STRETCH)), 1 << 19):
         signs, begin, going = _side_by_side(batch)
         forward, scale = np.zeros((len(signs), states)), np.ones(len(signs))
@@ -187,40 +233,38 @@ def _expected(frames: Iterator[pd.DataFrame], model) -> Iterator[pd.DataFrame]:
                 start += forward[at].sum(axis=0)
         for k in range(states):
             emit[:, k] += np.bincount(signs, weights=forward[:, k], minlength=len(emit))
-    sums = np.concatenate([start, move.ravel(), emit.ravel()])
-    pieces = np.array_split(sums, 16)
-    yield pd.DataFrame({"part": range(16), "sums": pieces})
+    ends = np.cumsum([len(x) // 4 for x in lent["place"]])
+    sums = [x.tobytes() for x in np.split(emit.astype(np.float32), ends[:-1])]
+    totals = [np.concatenate([start, move.ravel(), emit.sum(axis=0)]), *[None] * (len(lent) - 1)]
+    return lent[["block", "part", "place"]].assign(sums=sums, totals=totals)
 
 
-def _added(frame: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"part": frame["part"][:1], "sums": [np.sum(np.stack(frame["sums"].to_list()), axis=0)]})
+def _scored(texts: pd.DataFrame, lent: pd.DataFrame, model: Model) -> pd.DataFrame:
+    sums = _matrix(lent.sort_values("part"), len(model.start))
+    known, base = sums.sum(axis=1) > 0.5, np.log10(model.frequency(sums))
+    codes = [np.frombuffer(x, dtype=np.uint32) for x in texts["signs"]]
+    return pd.DataFrame(
+        {
+            ROW: texts[ROW],
+            "n_tokens": [len(c) for c in codes],
+            "n_known": [known[c].sum() for c in codes],
+            "base_score": [base[c].sum() for c in codes],
+            "score": _likelihood(codes, model.chain(sums)),
+        }
+    )
 
 
-def _likelihood(frames: Iterator[pd.DataFrame], model, base: np.ndarray) -> Iterator[pd.DataFrame]:
+def _likelihood(codes: list[np.ndarray], chain: Chain) -> np.ndarray:
     """The forward recursion over whole texts, many side by side."""
-    chain, rare_sign = model.value, len(base) - 1
-    for frame in frames:
-        codes = [np.frombuffer(x, dtype=np.uint16) for x in frame["signs"]]
-        order = sorted(range(len(codes)), key=lambda i: -len(codes[i]))
-        if not order:
-            continue
-        signs, begin, going = _side_by_side([codes[i] for i in order])
-        path = np.zeros(len(codes))
-        belief = np.tile(chain.start, (len(codes), 1))
-        for t, n in enumerate(going):
-            now = (belief[:n] @ chain.move if t else belief) * chain.emit[signs[begin[:n] + t]]
-            scale = now.sum(axis=1)
-            path[:n] += np.log10(scale)
-            belief[:n] = now / scale[:, None]
-        found = np.empty(len(codes))
-        found[order] = path
-        head = [c[c != rare_sign] for c in codes]
-        yield pd.DataFrame(
-            {
-                ROW: frame[ROW],
-                "n_tokens": [len(c) for c in codes],
-                "n_head": [len(c) for c in head],
-                "head_base": [base[c].sum() for c in head],
-                "path": found,
-            }
-        )
+    order = sorted(range(len(codes)), key=lambda i: -len(codes[i]))
+    signs, begin, going = _side_by_side([codes[i] for i in order])
+    path = np.zeros(len(codes))
+    belief = np.tile(chain.start, (len(codes), 1))
+    for t, n in enumerate(going):
+        now = (belief[:n] @ chain.move if t else belief) * chain.emit[signs[begin[:n] + t]]
+        scale = now.sum(axis=1)
+        path[:n] += np.log10(scale)
+        belief[:n] = now / scale[:, None]
+    found = np.empty(len(codes))
+    found[order] = path
+    return found

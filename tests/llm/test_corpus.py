@@ -7,10 +7,8 @@ import os
 import random
 import zlib
 from collections import Counter
-from types import SimpleNamespace
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,13 +133,24 @@ def test_states_learn_topics(spark, scratch):
     assert all(r.score > r.base_score for r in held_out)
 
 
+def test_states_learn_rare_words(spark, scratch):
+    # 40,000 common words fill the texts with odd ids; the others use rare words of two topics.
+    rng = random.Random(8)
+    common = [" ".join(f"c{j}" for j in range(i * 2000 % 40000, i * 2000 % 40000 + 2000)) for i in range(200)]
+    topics = [[f"{t}{i}" for i in range(300)] for t in "pq"]
+    rare = [" ".join(rng.choice(topics[i % 2]) for _ in range(40)) for i in range(80)]
+    docs = spark.createDataFrame(rows([*rare, *common]), SCHEMA)
+    found = markov.score_texts(docs, scratch, F.col("doc_id") % 10 < 8, states=4, rounds=8).collect()
+    held_out = [r for r in found if r[ROW].id < 80 and r[ROW].id % 10 >= 8]
+    assert sum(r.score - r.base_score for r in held_out) > 0.2 * sum(r.n_tokens for r in held_out)
+
+
 def test_forward_recursion_sums_all_paths():
     rng = np.random.default_rng(7)
     share = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(rng.uniform(size=shape))
     chain = markov.Chain(share(3), share(3, 3), share(3, 4).T)
-    signs = [np.array(s, dtype=np.uint16) for s in ([0], [1, 3, 2, 2, 0], [3, 3])]
-    frame = pd.DataFrame({ROW: range(3), "signs": [s.tobytes() for s in signs]})
-    found = next(markov._likelihood([frame], SimpleNamespace(value=chain), np.zeros(4)))["path"]
+    signs = [np.array(s) for s in ([0], [1, 3, 2, 2, 0], [3, 3])]
+    found = markov._likelihood(signs, chain)
     for total, s in zip(found, signs, strict=True):
         paths = itertools.product(range(3), repeat=len(s))
         steps = lambda p: chain.start[p[0]] * np.prod([chain.move[a, b] for a, b in itertools.pairwise(p)]) * np.prod(chain.emit[s, list(p)])
