@@ -60,22 +60,49 @@ def replace_entities(
 
 
 def surrogates(entities: DataFrame, scratch: Scratch, key: str) -> DataFrame:
-    """``entity, surrogate`` for distinct entities; no two share a surrogate, and none is itself an entity."""
-    settled, waiting, step = None, entities.select("entity", F.lit(0).alias("tries")), 0
+    """``entity, surrogate`` for distinct entities; no two share a surrogate, and none is itself an entity.
+
+    Names are drawn word by word, so a surname stays the same under every title and after every given name.
+    """
+    parts = entities.select("entity", F.posexplode(_parts(F.col("entity"))).alias("pos", "part")).select("entity", "pos", "part.*")
+    parts = scratch.table("parts", parts)
+    drawn = parts.join(settled_words(parts.select("kind", "word").distinct(), scratch, key), ["kind", "word"])
+    ordered = drawn.groupBy("entity").agg(F.sort_array(F.collect_list(F.struct("pos", "surrogate"))).alias("new"))
+    title = F.when(F.col("entity").rlike(f"^(?:{NAME})$"), F.split("entity", " ")[0])
+    return ordered.select("entity", F.concat_ws(" ", title, F.transform("new", lambda x: x["surrogate"])).alias("surrogate"))
+
+
+def _parts(entity: Column) -> Column:
+    """The words of a name after its title, each with its kind; anything else is one value."""
+    words = F.split(entity, " ")
+    gender = F.when(entity.rlike(f"^(?:{MALE})\\b"), "male").otherwise("female")
+    script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    # Only Cyrillic surnames have endings by gender.
+    surname = F.when(script == "latin", "surname latin").otherwise(F.concat(F.lit("surname cyrillic "), gender))
+    part = lambda kind, word: F.struct(kind.alias("kind"), word.alias("word"))
+    given = F.transform(F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))), lambda w: part(F.concat_ws(" ", F.lit("given"), script, gender), w))
+    name = F.concat(given, F.array(part(surname, F.element_at(words, -1))))
+    return F.when(entity.rlike(f"^(?:{NAME})$"), name).otherwise(F.array(part(F.lit("value"), entity)))
+
+
+def settled_words(words: DataFrame, scratch: Scratch, key: str) -> DataFrame:
+    """``kind, word, surrogate`` for distinct words; those of one kind have different surrogates."""
+    real = words.filter("kind NOT LIKE 'given%'").select(F.col("word").alias("surrogate")).distinct()
+    settled, waiting, step = None, words.withColumn("tries", F.lit(0)), 0
     while True:
-        drawn = scratch.table(f"drawn-{step}", waiting.withColumn("surrogate", surrogate(F.col("entity"), F.col("tries"), key)))
-        first = drawn.groupBy("surrogate").agg(F.min("entity").alias("entity"))
-        taken = entities.select(F.col("entity").alias("surrogate"))
-        taken = taken if settled is None else taken.union(settled.select("surrogate"))
-        good = scratch.table(f"settled-{step}", first.join(taken, "surrogate", "left_anti").select("entity", "surrogate"))
+        drawn = scratch.table(f"drawn-{step}", waiting.withColumn("surrogate", surrogate(F.col("kind"), F.col("word"), F.col("tries"), key)))
+        first = drawn.filter("surrogate != word").groupBy("kind", "surrogate").agg(F.min("word").alias("word")).join(real, "surrogate", "left_anti")
+        if settled is not None:
+            first = first.join(settled, ["kind", "surrogate"], "left_anti")
+        good = scratch.table(f"settled-{step}", first.select("kind", "word", "surrogate"))
         settled = good if settled is None else settled.union(good)
-        waiting = drawn.join(good, "entity", "left_anti").select("entity", (F.col("tries") + 1).alias("tries"))
+        waiting = drawn.join(good, ["kind", "word"], "left_anti").select("kind", "word", (F.col("tries") + 1).alias("tries"))
         if waiting.isEmpty():
             return settled
         step += 1
 
 
-def surrogate(entity: Column, tries: Column, key: str) -> Column:
+def surrogate(kind: Column, entity: Column, tries: Column, key: str) -> Column:
     """A keyed value of the entity's kind and format."""
     secret = F.lit(key)
     draw = lambda *what: F.sha2(F.concat_ws("|", secret, tries.cast("string"), *what), 256)
@@ -87,7 +114,7 @@ def surrogate(entity: Column, tries: Column, key: str) -> Column:
     same_format = F.array_join(chars, "")
     inner = F.substr(same_format, F.length(country) + 1, F.length(entity) - F.length(country) - F.length(ending))
     formatted = F.concat(country, F.when(entity.contains("@"), longer).otherwise(""), inner, ending, F.when(entity.contains("@"), "").otherwise(longer))
-    return F.when(entity.rlike(f"^(?:{NAME})$"), _name(entity, draw)).when(entity.rlike(f"^(?:{ADDRESS})$"), F.array_join(octets, ".")).otherwise(formatted)
+    return F.when(kind != "value", _name(kind, entity, tries, draw)).when(entity.rlike(f"^(?:{ADDRESS})$"), F.array_join(octets, ".")).otherwise(formatted)
 
 
 def _like(char: Column, number: Column, is_hex: Column) -> Column:
@@ -106,25 +133,20 @@ def _like(char: Column, number: Column, is_hex: Column) -> Column:
     )
 
 
-def _name(entity: Column, draw) -> Column:
-    """The title, then given names of the title's gender and a surname, each drawn from the word it replaces."""
-    words = F.split(entity, " ")
-    last = F.size(words) - 1
-    is_male, is_cyrillic = entity.rlike(f"^(?:{MALE})\\b"), entity.rlike(r"\p{IsCyrillic}")
+def _name(kind: Column, word: Column, tries: Column, draw) -> Column:
+    """A given name of the same gender, or a surname. Each further try adds syllables, so there are always more names than words."""
 
-    def picked(names: str, word: Column, salt: int) -> Column:
+    def picked(names: str, salt: Column) -> Column:
         options = F.array(*map(F.lit, names.split()))
-        return F.element_at(options, (F.pmod(F.xxhash64(draw(word), F.lit(salt)), F.lit(len(names.split()))) + 1).cast("int"))
-
-    def given(word: Column, script: str) -> Column:
-        return F.when(is_male, picked(GIVEN[script, "male"], word, 0)).otherwise(picked(GIVEN[script, "female"], word, 0))
-
-    def surname(word: Column, script: str) -> Column:
-        stem = F.initcap(F.concat(*[picked(SYLLABLES[script], word, i) for i in range(4)]))
-        return F.concat(stem, F.when(is_male, "в").otherwise("ва")) if script == "cyrillic" else F.concat(stem, F.lit("n"))
-
-    def replaced(word: Column, i: Column) -> Column:
-        by_script = lambda make: F.when(is_cyrillic, make(word, "cyrillic")).otherwise(make(word, "latin"))
-        return F.when(i == 0, word).when(i == last, by_script(surname)).otherwise(by_script(given))
-
-    return F.array_join(F.transform(words, replaced), " ")
+        return F.element_at(options, (F.pmod(F.xxhash64(draw(word), salt), F.lit(len(names.split()))) + 1).cast("int"))
+
+    def syllables(script: str, first: int, more: int) -> Column:
+        places = F.slice(F.sequence(F.lit(0), first + more + 2 * tries), F.lit(first + 1), more + 2 * tries)
+        return F.array_join(F.transform(places, lambda i: picked(SYLLABLES[script], i)), "")
+
+    found = F.when(kind == "surname latin", F.concat(F.initcap(syllables("latin", 0, 4)), F.lit("n")))
+    for gender, ending in (("male", "в"), ("female", "ва")):
+        found = found.when(kind == f"surname cyrillic {gender}", F.concat(F.initcap(syllables("cyrillic", 0, 4)), F.lit(ending)))
+    for (script, gender), names in GIVEN.items():
+        found = found.when(kind == f"given {script} {gender}", F.concat(picked(names, F.lit(0)), syllables(script, 1, 0)))
+    return found

@@ -210,6 +210,15 @@ def test_surrogates_keep_kind_and_coreference(spark, scratch):
     assert "4111111111111111" not in found[4] and found[4][5:].isdigit()
 
 
+def test_surnames_never_run_out(spark, scratch, monkeypatch):
+    # Invented names. Two syllables make 16 surnames of the shortest form, for 40 people.
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", "ba de")
+    people = [f"Q{a}{b}" for a in "abcdefgh" for b in "vwxyz"]
+    docs = spark.createDataFrame(rows([f"Mr {p}, Mr John {p}, Mrs {p}" for p in people]), SCHEMA)
+    found = [[n.split()[-1] for n in r.text.split(", ")] for r in surrogates.replace_entities(docs, scratch, "secret").collect()]
+    assert all(len(set(names)) == 1 for names in found) and len({names[0] for names in found}) == len(people)
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     entries = [("Bad.example", "spam", True, "2025-01-10"), ("bad.example", "spam", False, "2025-03-01"), ("ok.example/ads", "ads", True, "2025-02-01"), (None, "ads", True, "2025-01-01")]
     captures = [(1, "http://www.bad.example/x", "2025-01-09"), (2, "https://WWW.bad.example:80/x?y", "2025-01-10"), (3, "bad.example", "2025-03-01"), (4, "http://ok.example/ads/1", "2026-06-01"), (5, "http://ok.example/adsense", "2026-06-01"), (6, None, "2025-02-01"), (7, "http://bad.example", None)]
