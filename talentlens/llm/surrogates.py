@@ -12,10 +12,19 @@ EMAIL = r"[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1
 SECRET = r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{N}]|\.\p{N})"
 PHONE = r"\+\d{1,3}\W{1,6}\d{2,4}\W{1,6}\d{3,4}\W{1,6}\d{3,4}(?!\p{N})|\+\d{8,15}(?!\p{N})"
-NUMBER = r"(?<![\p{L}\p{N}])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\p{N})"
-MALE, FEMALE = r"\b(?:Mr|Herr|Monsieur|Señor|Господин)", r"\b(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)"
-NAME = rf"(?:{MALE}|{FEMALE})\b\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+){{0,2}}"
-ENTITY = "|".join([EMAIL, SECRET, ADDRESS, PHONE, NUMBER, NAME])
+# Numbers without a country code: an area code in brackets or with a leading zero, or three groups of 3, 3 and 4 digits.
+NATIONAL = r"(?<![\p{L}\p{N}])(?:\(\d{2,5}\)[ -]?\d{3,4}[ .-]?\d{3,4}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4}|0\d{9,10}|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})(?![\p{L}\p{N}])"
+NUMBER = r"(?<![\p{L}\p{N}])(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\p{N})"
+IDENTITY = r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])"
+# Access keys that show their kind by how they begin, and signed tokens.
+KEY_START = r"(?:sk|pk|rk)[-_]|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|AKIA|ASIA|AIza|eyJ"
+KEY = rf"(?<![\p{{L}}\p{{N}}])(?:{KEY_START})(?=[\w.-]*\d)[\w-]{{16,500}}(?:\.[\w-]{{8,4000}}){{0,2}}"
+MALE, FEMALE = r"\b(?:Mr|Sir|Lord|Herr|Monsieur|Señor|Господин)\b", r"\b(?:Mrs|Ms|Miss|Lady|Dame|Frau|Madame|Señora|Госпожа)\b"
+EITHER = r"\b(?:Mx|Dr|Doctor|Prof|Professor|Rev|Reverend|Capt|Captain|Доктор|Профессор)\b"
+TITLES = rf"(?:(?:{MALE}|{FEMALE}|{EITHER})\.? )+"
+WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*"
+NAME = rf"{TITLES}(?:(?:{WORD}|\p{{Lu}}\.) ){{0,2}}{WORD}"
+ENTITY = "|".join([EMAIL, SECRET, KEY, ADDRESS, PHONE, NUMBER, IDENTITY, NATIONAL, NAME])
 
 # Given names by gender and script; surnames are put together from syllables.
 GIVEN = {
@@ -24,6 +33,7 @@ GIVEN = {
     ("cyrillic", "male"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Леонид Максим Никита Олег Павел Роман Семён Фёдор",
     ("cyrillic", "female"): "Анна Вера Галина Дарья Елена Жанна Зоя Инна Лариса Мария Нина Ольга Полина Раиса Софья Юлия",
 }
+GIVEN |= {(script, "either"): f"{GIVEN[script, 'male']} {GIVEN[script, 'female']}" for script in ("latin", "cyrillic")}
 SYLLABLES = {"latin": "ba de fi go ka le mi no pa re si to va we zi lu", "cyrillic": "ба де фи го ка ле ми но па ре си то ва ве зи лу"}
 #: After so many collisions a value gets more characters than the original.
 TRIES = 8
@@ -32,7 +42,12 @@ TRIES = 8
 def replace_entities(
     docs: DataFrame, scratch: Scratch, key: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with e-mail and IP addresses, phone, card and account numbers, secrets and titled names replaced.
+    """``docs`` with e-mail and IP addresses, phone, card, account and identity numbers, secrets and titled names replaced.
+
+    The words of a titled name are also replaced where they stand alone in the
+    same document. Not detected: people who are never named with a title, street
+    addresses, dates of birth, passwords, keys without a known beginning that are
+    not hexadecimal, and phone or identity numbers in other national formats.
 
     A replacement is computed from ``key`` and the original, so the same value
     becomes the same surrogate everywhere, and nobody without the key can redo
@@ -50,15 +65,34 @@ def replace_entities(
     found = docs.filter(has_any).select(row, F.posexplode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("pos", "entity"))
     found = scratch.table("entities", found.distinct())
     drawn = found.join(surrogates(found.select("entity").distinct(), scratch, key), "entity")
-    ordered = F.sort_array(F.collect_list(F.struct("pos", "surrogate")))
-    by_row = drawn.groupBy(ROW).agg(F.transform(ordered, lambda x: x["surrogate"]).alias("__new"))
+    ordered = F.sort_array(F.collect_list(F.struct("pos", "surrogate", "entity")))
+    by_row = drawn.groupBy(ROW).agg(ordered.alias("__found"))
+    by_row = by_row.select(ROW, F.transform("__found", lambda x: x["surrogate"]).alias("__new"), _name_words(F.col("__found")).alias("__names"))
     touched = docs.filter(has_any).withColumn(ROW, row).join(by_row, ROW)
-    between = F.split(text, ENTITY, -1)
+    between = F.transform(F.split(text, ENTITY, -1), lambda x: _without_names(x, F.col("__names")))
     parts = F.zip_with(between, F.col("__new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     touched = touched.withColumn(text_col, F.array_join(parts, "")).select(*[F.col(f"`{c}`") for c in docs.columns])
     return docs.filter(~has_any).unionByName(touched)
 
 
+def _name_words(found: Column) -> Column:
+    """``word, new`` for the words of all names among a document's entities, longer ones before their beginnings."""
+    split = lambda name: F.split(F.regexp_replace(name, f"^{TITLES}", ""), " ")
+    pairs = lambda x: F.zip_with(split(x["entity"]), split(x["surrogate"]), lambda a, b: F.struct(a.alias("word"), b.alias("new")))
+    names = F.filter(found, lambda x: x["entity"].rlike(f"^(?:{NAME})$"))
+    words = F.filter(F.flatten(F.transform(names, pairs)), lambda x: ~x["word"].endswith("."))
+    return F.sort_array(F.array_distinct(words), asc=False)
+
+
+def _without_names(text: Column, names: Column) -> Column:
+    """``text`` with the words of ``names`` replaced, all in one pass, as a surrogate may be another person's real given name."""
+    words = F.transform(names, lambda x: x["word"])
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    new = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda w: F.element_at(names, F.array_position(words, w).cast("int"))["new"])
+    parts = F.zip_with(F.split(text, pattern, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.when(F.size(names) > 0, F.array_join(parts, "")).otherwise(text)
+
+
 def surrogates(entities: DataFrame, scratch: Scratch, key: str) -> DataFrame:
     """``entity, surrogate`` for distinct entities; no two share a surrogate, and none is itself an entity.
 
@@ -68,19 +102,20 @@ def surrogates(entities: DataFrame, scratch: Scratch, key: str) -> DataFrame:
     parts = scratch.table("parts", parts)
     drawn = parts.join(settled_words(parts.select("kind", "word").distinct(), scratch, key), ["kind", "word"])
     ordered = drawn.groupBy("entity").agg(F.sort_array(F.collect_list(F.struct("pos", "surrogate"))).alias("new"))
-    title = F.when(F.col("entity").rlike(f"^(?:{NAME})$"), F.split("entity", " ")[0])
+    title = F.when(F.col("entity").rlike(f"^(?:{NAME})$"), F.rtrim(F.regexp_extract("entity", f"^{TITLES}", 0)))
     return ordered.select("entity", F.concat_ws(" ", title, F.transform("new", lambda x: x["surrogate"])).alias("surrogate"))
 
 
 def _parts(entity: Column) -> Column:
     """The words of a name after its title, each with its kind; anything else is one value."""
-    words = F.split(entity, " ")
-    gender = F.when(entity.rlike(f"^(?:{MALE})\\b"), "male").otherwise("female")
+    titles = F.regexp_extract(entity, f"^{TITLES}", 0)
+    words = F.split(F.regexp_replace(entity, f"^{TITLES}", ""), " ")
+    gender = F.when(titles.rlike(MALE), "male").when(titles.rlike(FEMALE), "female").otherwise("either")
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     # Only Cyrillic surnames have endings by gender.
     surname = F.when(script == "latin", "surname latin").otherwise(F.concat(F.lit("surname cyrillic "), gender))
     part = lambda kind, word: F.struct(kind.alias("kind"), word.alias("word"))
-    given = F.transform(F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))), lambda w: part(F.concat_ws(" ", F.lit("given"), script, gender), w))
+    given = F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda w: part(F.concat_ws(" ", F.lit("given"), script, gender), w))
     name = F.concat(given, F.array(part(surname, F.element_at(words, -1))))
     return F.when(entity.rlike(f"^(?:{NAME})$"), name).otherwise(F.array(part(F.lit("value"), entity)))
 
@@ -109,11 +144,12 @@ def surrogate(kind: Column, entity: Column, tries: Column, key: str) -> Column:
     longer = F.when(tries >= TRIES, F.substring(F.translate(draw(entity), "abcdef", "012345"), 1, 8)).otherwise("")
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.pmod(F.xxhash64(draw(entity), i), F.lit(256)).cast("string"))
     chars = F.transform(F.split(entity, ""), lambda c, i: _like(c, F.pmod(F.xxhash64(draw(entity), i), F.lit(2**31)), entity.rlike(f"^(?:{SECRET})$")))
-    country = F.regexp_extract(entity, r"^\+\d{1,3}(?=\W)", 0)
+    # A country code and the beginning of an access key tell the kind.
+    kept = F.regexp_extract(entity, rf"^(?:\+\d{{1,3}}(?=\W)|(?:{KEY_START})(?=[\w.-]+$))", 0)
     ending = F.when(entity.contains("@"), F.regexp_extract(entity, r"\.[^.]*$", 0)).otherwise("")
     same_format = F.array_join(chars, "")
-    inner = F.substr(same_format, F.length(country) + 1, F.length(entity) - F.length(country) - F.length(ending))
-    formatted = F.concat(country, F.when(entity.contains("@"), longer).otherwise(""), inner, ending, F.when(entity.contains("@"), "").otherwise(longer))
+    inner = F.substr(same_format, F.length(kept) + 1, F.length(entity) - F.length(kept) - F.length(ending))
+    formatted = F.concat(kept, F.when(entity.contains("@"), longer).otherwise(""), inner, ending, F.when(entity.contains("@"), "").otherwise(longer))
     return F.when(kind != "value", _name(kind, entity, tries, draw)).when(entity.rlike(f"^(?:{ADDRESS})$"), F.array_join(octets, ".")).otherwise(formatted)
 
 
@@ -145,7 +181,7 @@ def _name(kind: Column, word: Column, tries: Column, draw) -> Column:
         return F.array_join(F.transform(places, lambda i: picked(SYLLABLES[script], i)), "")
 
     found = F.when(kind == "surname latin", F.concat(F.initcap(syllables("latin", 0, 4)), F.lit("n")))
-    for gender, ending in (("male", "в"), ("female", "ва")):
+    for gender, ending in (("male", "в"), ("female", "ва"), ("either", "в")):
         found = found.when(kind == f"surname cyrillic {gender}", F.concat(F.initcap(syllables("cyrillic", 0, 4)), F.lit(ending)))
     for (script, gender), names in GIVEN.items():
         found = found.when(kind == f"given {script} {gender}", F.concat(picked(names, F.lit(0)), syllables(script, 1, 0)))

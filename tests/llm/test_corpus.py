@@ -210,6 +210,19 @@ def test_surrogates_keep_kind_and_coreference(spark, scratch):
     assert "4111111111111111" not in found[4] and found[4][5:].isdigit()
 
 
+def test_common_formats_are_replaced(spark, scratch):
+    # Invented numbers, keys and names.
+    private = ["(555) 555-0132", "020 7946 0958", "555-555-0132", "078-05-1120", "3782 822463 10005", "sk-abcDEF1234567890xyz", "Dr. Ann Lee", "Prof. Dr. J. O'Brien"]
+    plain = ["on 2024-05-17 at 10:30", "pages 100-200", "version 1.2.3", "in 2019 2020 2021"]
+    texts = [*[f"see {x}, please" for x in private], *plain, "Mr. John Smith came. Smith left, John's hat and Smithsonian stayed."]
+    found = {r.doc_id: r.text for r in surrogates.replace_entities(spark.createDataFrame(rows(texts), SCHEMA), scratch, "secret").collect()}
+    assert all(x not in found[i] and found[i].startswith("see ") and found[i].endswith(", please") for i, x in enumerate(private))
+    assert "see sk-" in found[5] and "Lee" not in found[6] and "Brien" not in found[7]
+    assert [found[len(private) + i] for i in range(len(plain))] == plain
+    _, given, surname, _, again, _, owner, *rest = found[len(texts) - 1].split()
+    assert again == surname != "Smith" and owner == f"{given}'s" != "John's" and rest == ["hat", "and", "Smithsonian", "stayed."]
+
+
 def test_surnames_never_run_out(spark, scratch, monkeypatch):
     # Invented names. Two syllables make 16 surnames of the shortest form, for 40 people.
     monkeypatch.setitem(surrogates.SYLLABLES, "latin", "ba de")
