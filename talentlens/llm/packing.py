@@ -53,12 +53,13 @@ def pack_documents(
 
 @lru_cache(maxsize=2)
 def encoder(ranks_file: str) -> Callable[[str], list[int]]:
-    """The encoding function of a rank file; strings of special tokens are ordinary text."""
+    """The encoding function of a rank file; the string ``<|endoftext|>`` in a text is its own token, the one after all ranks."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    special = {"<|endoftext|>": len(ranks)}
+    return partial(tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special).encode, allowed_special="all")
 
 
 @lru_cache(maxsize=None)

@@ -170,7 +170,6 @@ def test_sources_meet_their_targets(spark, scratch):
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     texts = [*odd_texts(), "It's 10  o'clock\n\n <|endoftext|> ok", "日本語 🙂"]
     data = rows(texts)
     pieces = packing.pack_documents(spark.createDataFrame([*data, (None, "x", "a", 1, 2, "x")], SCHEMA), capacity=64).collect()
