@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from talentlens.llm.scratch import ROW
 
-#: Path segments that a list entry may name.
-DEPTH = 4
-
 
 def listed_captures(captures: DataFrame, entries: DataFrame, id_col: str, url_col: str, time_col: str) -> DataFrame:
     """Which list entries were in force for each capture at the time it was fetched.
@@ -28,7 +25,8 @@ def listed_captures(captures: DataFrame, entries: DataFrame, id_col: str, url_co
     """
     rows = captures.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(time_col).cast("timestamp").alias("fetched_at"))
     rows = rows.distinct().withColumn(ROW, F.struct("id", "url", "fetched_at"))
-    keys = rows.select(ROW, F.explode(url_keys(F.col("url"))).alias("pattern"), "fetched_at", _month("fetched_at").alias("month"))
+    deepest = entries.agg(F.max(F.size(F.split(_bare("pattern"), "/")) - 1)).first()[0]
+    keys = rows.select(ROW, F.explode(url_keys(F.col("url"), max(deepest or 0, 0))).alias("pattern"), "fetched_at", _month("fetched_at").alias("month"))
     periods = list_periods(entries)
     until = F.coalesce("until", F.lit("9999-01-01").cast("timestamp"))
     newest = captures.agg(F.max(F.col(time_col).cast("timestamp"))).first()[0]
@@ -51,14 +49,14 @@ def list_periods(entries: DataFrame) -> DataFrame:
     return changes.withColumn("until", after).filter("listed").drop("listed")
 
 
-def url_keys(url: Column) -> Column:
-    """All patterns that cover a URL: its host, the hosts above it, and its host with the first path segments."""
+def url_keys(url: Column, deepest: int) -> Column:
+    """All patterns that cover a URL: its host, the hosts above it, and its host with the first path segments, up to ``deepest``."""
     bare = F.regexp_replace(_bare(url), r"[?#].*$", "")
     host = F.regexp_extract(bare, r"^([^/:]+)", 1)
     labels = F.split(host, r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.filter(F.split(F.regexp_extract(bare, r"^[^/]+/(.*)$", 1), "/"), lambda x: x != "")
-    depth = F.least(F.size(path), F.lit(DEPTH))
+    depth = F.least(F.size(path), F.lit(deepest))
     steps = F.when(depth > 0, F.sequence(F.lit(1), depth)).otherwise(F.array().cast("array<int>"))
     paths = F.transform(steps, lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(path, F.lit(1), i), "/")))
     return F.when(host != "", F.array_distinct(F.concat(hosts, paths)))

@@ -240,6 +240,14 @@ def test_captures_meet_the_entries_of_their_day(spark):
     assert found == {1: [], 2: ["spam"], 3: [], 4: ["ads"], 5: [], 6: [], 7: []}
 
 
+def test_deep_list_entries_are_met(spark):
+    listed = spark.createDataFrame([("a.example/1/2/3/4/5/6", "ads", True, "2025-01-01")], "pattern string, category string, listed boolean, changed_at string")
+    captures = [(1, "http://a.example/1/2/3/4/5/6/7", "2025-01-02"), (2, "http://a.example/1/2/3/4/5", "2025-01-02")]
+    seen = spark.createDataFrame(captures, "id long, url string, at string")
+    found = {r.id: r.categories for r in url_lists.listed_captures(seen, listed, "id", "url", "at").collect()}
+    assert found == {1: ["ads"], 2: []}
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], SCHEMA)
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
