@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm import exact, forest, markov, minhash, mixing, packing, quality, shards, surrogates
+from talentlens.llm import exact, filter_audit, forest, markov, minhash, mixing, packing, quality, runs, shards, surrogates
 from talentlens.llm.scratch import ROW, Scratch, row_key
 
 #: The score from which a document counts as good.
@@ -101,3 +101,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_texts(spark: SparkSession, data_dir: str, key: str = "talentlens") -> DataFrame:
     """All documents with personal data and secrets replaced; set ``key`` to a secret of your own."""
     return surrogates.replace_entities(table(spark, data_dir, "documents"), Scratch(spark, "private-texts"), key)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per language, step by step, in all 120 orders."""
+    schema = table(spark, data_dir, "documents").schema
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(filter_audit.BATCH_BYTES))
+    docs = stream.parquet(f"{data_dir.rstrip('/')}/documents.parquet*")
+    scratch = Scratch(spark, "filter-audit")
+    return filter_audit.audit_filters(filter_audit.count_failures(docs, table(spark, data_dir, "labels"), scratch))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, its longest one, and digests of all runs and of the text without them."""
+    found = runs.text_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    listed = F.array_join(F.transform("runs", line), "")
+    length, period = -longest["less"], longest["period"]
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        longest["start"].alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
