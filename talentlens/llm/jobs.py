@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm import exact, filter_audit, forest, markov, minhash, mixing, packing, quality, runs, shards, surrogates
+from talentlens.llm import exact, filter_audit, forest, markov, minhash, mixing, packing, passages, quality, runs, shards, surrogates
 from talentlens.llm.scratch import ROW, Scratch, row_key
 
 #: The score from which a document counts as good.
@@ -129,3 +129,11 @@ def run_report(docs: DataFrame) -> DataFrame:
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses because an earlier one holds the same 50 words in a row, and a digest of the rest."""
+    found = passages.drop_repeats(table(spark, data_dir, "documents"), Scratch(spark, "repeated-passages"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["length"])
+    digest = F.sha2(F.col("kept").cast("binary"), 256)
+    return found.select(F.col("id").alias("doc_id"), "n_words", removed.alias("n_removed"), digest.alias("kept_sha256"))
