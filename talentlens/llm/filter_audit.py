@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import permutations
 
 import pandas as pd
@@ -27,7 +28,9 @@ COPY = 1 << list(FILTERS).index("E")
 SYMBOLS, CAPITALS = re.compile(r"[#$%&*|]"), bytes(range(65, 91))
 #: Input for one micro-batch; 1 TB keeps a thousand executors busy.
 BATCH_BYTES = 1 << 40
+KIND = ["part", "good", "toxic", "fails"]
 COUNTS = "part string, good boolean, toxic boolean, fails int, n long"
+ROWS = "digest binary, doc_id long, part string, good boolean, toxic boolean, fails int"
 
 
 def audit_filters(counts: DataFrame) -> DataFrame:
@@ -70,36 +73,38 @@ def audit_filters(counts: DataFrame) -> DataFrame:
     )
 
 
-def count_failures(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+def count_failures(docs: DataFrame, labels: DataFrame, scratch: Scratch, keys: int = 1 << 20) -> DataFrame:
     """How many documents of each part fail which filters, from a stream of documents.
 
-    ``docs`` is a streaming table with ``doc_id``, ``text`` and ``lang`` (the part;
-    null counts as empty). It is read to its end in micro-batches. Whether a text
-    repeats one with a smaller id can change until the last file is read, so the
-    smallest id of each text is kept as state. When a smaller one arrives, the count
-    of the earlier row as a first one is taken back, and it counts as a copy.
-
-    Each micro-batch writes its changes of the counters under its own number, so a
-    batch that is repeated after a failure replaces them. Rows of one text are
-    combined before the shuffle: a text may have any share of the rows. A null text
-    counts as empty. Rows that repeat an id and a text count as copies of each other; a
-    null id is greater than all others. ``labels`` has ``doc_id`` (once each), ``quality`` and ``toxic``;
-    documents without labels are neither good nor toxic. An empty table has no counts.
+    ``docs`` is a streaming table with ``doc_id`` (an integer), ``text`` and ``lang``
+    (the part; null counts as empty). It is read to its end in micro-batches. Whether
+    a text repeats one with a smaller id can change until the last file is read, so the
+    row with the smallest id of each text is kept as state. When a smaller one arrives,
+    the count of the earlier row as a first one is taken back, and it counts as a copy.
+
+    The state has ``keys`` keys, to which texts are dealt by their hash. Some hundred
+    texts a key let Spark hand them to Python together. Each micro-batch writes its
+    changes of the counters under its own number, so a batch that is repeated after a
+    failure replaces them. Rows of one text are combined before the shuffle: a text may
+    have any share of the rows.
+
+    A null text counts as empty. Of rows that repeat an id and a text, one counts as
+    first. A null id is greater than all others. ``labels`` has ``doc_id`` (once each),
+    ``quality`` and ``toxic``; documents without labels are neither good nor toxic. An
+    empty table has no counts.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
     marked = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
-    marked = marked.mapInPandas(_marked, f"doc_id {kind}, part string, digest binary, fails int")
-    yes = lambda c: (F.coalesce(c, F.lit(0)) == 1).alias("good" if c == "quality" else c)
+    marked = marked.mapInPandas(partial(_marked, keys=keys), "doc_id long, part string, key long, digest binary, fails int")
+    yes = lambda c: F.coalesce(F.col(c) == 1, F.lit(False))
     labelled = marked.join(labels.select("doc_id", "quality", "toxic"), "doc_id", "left")
-    labelled = labelled.select("digest", "doc_id", "part", yes("quality"), yes("toxic"), "fails")
-    columns = f"digest binary, doc_id {kind}, part string, good boolean, toxic boolean, fails int, copy boolean, n long"
-    changes = labelled.mapInPandas(_combined, columns).groupBy("digest").applyInPandasWithState(
-        _changes, COUNTS, f"doc_id {kind}, part string, good boolean, toxic boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    last = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id")
+    labelled = labelled.select("key", "digest", last, "part", yes("quality").alias("good"), yes("toxic").alias("toxic"), "fails")
+    combined = labelled.mapInPandas(_combined, f"key long, {ROWS}, copy boolean, n long")
+    changes = combined.groupBy("key").applyInPandasWithState(_changes, COUNTS, "firsts binary", "append", GroupStateTimeout.NoTimeout)
     folder = f"{scratch.folder}/counts"
 
     def write(batch: DataFrame, number: int) -> None:
-        counts = batch.groupBy("part", "good", "toxic", "fails").agg(F.sum("n").alias("n"))
+        counts = batch.groupBy(*KIND).agg(F.sum("n").alias("n"))
         counts.write.mode("overwrite").parquet(f"{folder}/batch={number}")
 
     spark = docs.sparkSession
@@ -109,8 +114,8 @@ def count_failures(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> Data
     return spark.read.schema(COUNTS).parquet(f"{folder}/batch=*")
 
 
-def _marked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Which filters each text fails by itself, and a digest of it."""
+def _marked(frames: Iterator[pd.DataFrame], keys: int) -> Iterator[pd.DataFrame]:
+    """Which filters each text fails by itself, a digest of it, and the digest's state key."""
     for frame in frames:
         rows = []
         for text in frame["text"]:
@@ -119,9 +124,10 @@ def _marked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = raw.split()
             capitals = len(raw) - len(raw.translate(None, CAPITALS))
             fails = (len(words) < 100, 100 * len(set(words)) < 80 * len(words), 100 * capitals > 10 * len(text), bool(SYMBOLS.search(text)))
-            rows.append((hashlib.sha256(raw).digest(), sum(f << i for i, f in enumerate(fails))))
-        digest, fails = zip(*rows, strict=True) if rows else ((), ())
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "part": frame["part"], "digest": digest, "fails": fails})
+            digest = hashlib.sha256(raw).digest()
+            rows.append((int.from_bytes(digest[:7]) % keys, digest, sum(f << i for i, f in enumerate(fails))))
+        marks = pd.DataFrame(rows, columns=["key", "digest", "fails"])
+        yield pd.concat([frame[["doc_id", "part"]].reset_index(drop=True), marks], axis=1)
 
 
 def _combined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,23 +136,28 @@ def _combined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frame = frame.sort_values("doc_id", kind="stable")
         copy = frame.duplicated("digest")
         yield frame[~copy].assign(copy=False, n=1)
-        others = frame[copy].groupby(["digest", "part", "good", "toxic", "fails"], as_index=False)
-        yield others.agg(doc_id=("doc_id", "first"), n=("part", "size"))[[*frame.columns, "n"]].assign(copy=True)
+        others = frame[copy].groupby(["key", "digest", *KIND], as_index=False)
+        yield others.agg(doc_id=("doc_id", "first"), n=("key", "size"))[[*frame.columns, "n"]].assign(copy=True)[[*frame.columns, "copy", "n"]]
 
 
 def _changes(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters from new rows of one text; the state is its first row."""
-    first, counts = state.getOption, Counter()
+    """Changes of the counters from new rows; the state holds the first row of each text."""
+    firsts = pd.read_feather(io.BytesIO(state.get[0])) if state.exists else None
+    columns = ["digest", "doc_id", *KIND]
     for frame in frames:
-        for _, doc, part, good, toxic, fails, copy, n in frame.itertuples(index=False, name=None):
-            row = (None if pd.isna(doc) else doc, part, bool(good), bool(toxic))
-            if not copy and (first is None or (row[0] is not None and (first[0] is None or doc < first[0]))):
-                counts[*row[1:], fails] += 1
-                if first is not None:
-                    counts[*first[1:], fails] -= 1
-                    counts[*first[1:], fails | COPY] += 1
-                first = row
-            else:
-                counts[*row[1:], fails | COPY] += n
-    state.update(first)
-    yield pd.DataFrame([(*kind, n) for kind, n in counts.items() if n], columns=["part", "good", "toxic", "fails", "n"])
+        new = frame.loc[~frame["copy"], columns].assign(old=False)
+        rows = new if firsts is None else pd.concat([firsts.assign(old=True), new])
+        rows = rows.sort_values("doc_id", kind="stable", ignore_index=True)
+        copy, old = rows.duplicated("digest"), rows["old"].astype(bool)
+        as_copy = lambda some: some.assign(fails=some["fails"] | COPY)
+        changes = [
+            rows[~copy & ~old].assign(n=1),
+            as_copy(rows[copy]).assign(n=1),
+            rows[copy & old].assign(n=-1),
+            as_copy(frame[frame["copy"]]),
+        ]
+        firsts = rows.loc[~copy, columns].reset_index(drop=True)
+        yield pd.concat([c[[*KIND, "n"]] for c in changes]).groupby(KIND, as_index=False)["n"].sum()
+    held = io.BytesIO()
+    firsts.to_feather(held)
+    state.update((held.getvalue(),))

@@ -105,11 +105,13 @@ def private_texts(spark: SparkSession, data_dir: str, key: str = "talentlens") -
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove per language, step by step, in all 120 orders."""
-    schema = table(spark, data_dir, "documents").schema
-    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(filter_audit.BATCH_BYTES))
+    documents = table(spark, data_dir, "documents")
+    stream = spark.readStream.schema(documents.schema).option("maxBytesPerTrigger", str(filter_audit.BATCH_BYTES))
     docs = stream.parquet(f"{data_dir.rstrip('/')}/documents.parquet*")
-    scratch = Scratch(spark, "filter-audit")
-    return filter_audit.audit_filters(filter_audit.count_failures(docs, table(spark, data_dir, "labels"), scratch))
+    counts = filter_audit.count_failures(
+        docs, table(spark, data_dir, "labels"), Scratch(spark, "filter-audit"), keys=1 + documents.count() // 256
+    )
+    return filter_audit.audit_filters(counts)
 
 
 def run_report(docs: DataFrame) -> DataFrame:

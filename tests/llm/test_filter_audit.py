@@ -45,7 +45,7 @@ def recount(docs, labels):
 def audited(spark, folder, labels):
     stream = spark.readStream.schema(DOCS).option("maxFilesPerTrigger", "1").parquet(folder)
     marks = spark.createDataFrame([(doc, *x, "y") for doc, x in labels.items()], "doc_id long, quality int, toxic int, text string")
-    counts = filter_audit.count_failures(stream, marks, Scratch(spark, "test"))
+    counts = filter_audit.count_failures(stream, marks, Scratch(spark, "test"), keys=3)
     return {tuple(r)[:3]: tuple(r)[3:] for r in filter_audit.audit_filters(counts).collect()}
 
 
