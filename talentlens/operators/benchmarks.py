@@ -222,3 +222,20 @@ SELECT soc_code, region, refresh_id, refreshed_at, previous_refresh_id, previous
   (median_salary - previous_median)::DOUBLE / nullif(previous_median, 0) * 100 AS change_pct
 FROM p WHERE previous_median IS NOT NULL
 """
+
+
+# Versions of the pay benchmark --------------------------------------------------
+
+
+def benchmark_changes(new: DataFrame, history: DataFrame) -> DataFrame:
+    """The new regional medians beside the last known ones of ``history``, and what became of each.
+
+    A pair of occupation and region is ``new`` when no median was known before,
+    ``withdrawn`` when the new version lacks it or its median, else ``changed`` or ``unchanged``.
+    """
+    known = history.filter("median_salary IS NOT NULL").groupBy("soc_code", "region")
+    known = known.agg(F.max_by("median_salary", F.struct("refreshed_at", "refresh_id")).alias("previous_median"))
+    both = new.select("soc_code", "region", "median_salary").join(known, ["soc_code", "region"], "full")
+    median, previous = F.col("median_salary"), F.col("previous_median")
+    status = F.when(previous.isNull(), "new").when(median.isNull(), "withdrawn").when(median == previous, "unchanged").otherwise("changed")
+    return both.select("soc_code", "region", "median_salary", "previous_median", status.alias("status"))

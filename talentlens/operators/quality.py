@@ -170,6 +170,16 @@ def range_rules(table: str, ranges=RANGES) -> list[RowRule]:
     return rules
 
 
+def beyond_precision(column: str, digits: int, decimals: int | None) -> Column:
+    """Whether a number has more than ``digits`` before the point or more than ``decimals`` after it."""
+    value = F.col(column).cast("double")
+    over = F.abs(value) >= F.lit(float(10**digits))
+    if decimals is not None:
+        scaled = value * F.lit(float(10**decimals))
+        over = over | (F.abs(scaled - F.round(scaled)) > F.lit(1e-6))
+    return over
+
+
 def limit_rules(table: str, lengths=MAX_LENGTHS, precision=PRECISION) -> list[RowRule]:
     rules = []
     for c, limit in lengths.get(table, {}).items():
@@ -177,11 +187,7 @@ def limit_rules(table: str, lengths=MAX_LENGTHS, precision=PRECISION) -> list[Ro
         rules.append(RowRule(c, "max_length", F.max(length), count_where(length > limit)))
     for c, (digits, decimals) in precision.get(table, {}).items():
         magnitude = F.abs(F.col(c).cast("double"))
-        over = magnitude >= F.lit(float(10**digits))
-        if decimals is not None:
-            scaled = F.col(c).cast("double") * F.lit(float(10**decimals))
-            over = over | (F.abs(scaled - F.round(scaled)) > F.lit(1e-6))
-        rules.append(RowRule(c, "precision", F.max(magnitude).cast("bigint"), count_where(over)))
+        rules.append(RowRule(c, "precision", F.max(magnitude).cast("bigint"), count_where(beyond_precision(c, digits, decimals))))
     return rules
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
+from talentlens.functions.columns import safe_ratio
 from talentlens.operators.analyses import MARKET_SUCCESSION_RISK_SQL, NO_SUCCESSOR, SUCCESSION_AGE
+from talentlens.operators.benchmarks import NATIONAL_REGION
 from talentlens.operators.current import CURRENT_ROSTER_SQL
 
 # Retirement bands by age: High from 58, Medium from 50, else Low.
@@ -241,3 +242,26 @@ FROM (SELECT department, soc_code, succession_readiness, count(*) AS staff FROM
 JOIN (SELECT department, soc_code, count(*) AS n FROM ({CURRENT_ROSTER_SQL}) e WHERE age >= 50
       GROUP BY department, soc_code) t ON t.department = g.department AND t.soc_code = g.soc_code
 """
+
+
+RETIREMENT_AGE = 55
+
+
+def replacement_outlook(roster: DataFrame, supply: DataFrame, vacancies: DataFrame) -> DataFrame:
+    """Staff near retirement beside the labour supply and the vacancies of their occupation and region.
+
+    One row per benchmarked occupation and region, also where nobody works.
+    ``candidates_per_vacancy`` sets the unemployed and the year's graduates against the vacancies.
+    """
+    pair = ["soc_code", "region"]
+    staff = roster.groupBy(*pair).agg(F.count("*").alias("staff"), F.count_if(F.col("age") >= RETIREMENT_AGE).alias("staff_55_plus"))
+    rows = supply.filter(F.col("region") != NATIONAL_REGION).join(vacancies.select(*pair, "vacancies_2024"), pair).join(staff, pair, "left")
+    return rows.select(
+        *pair,
+        F.coalesce("staff", F.lit(0)).alias("staff"),
+        F.coalesce("staff_55_plus", F.lit(0)).alias("staff_55_plus"),
+        "unemployed_count",
+        "annual_grad_supply",
+        "vacancies_2024",
+        safe_ratio(F.col("unemployed_count") + F.col("annual_grad_supply"), F.col("vacancies_2024")).alias("candidates_per_vacancy"),
+    )

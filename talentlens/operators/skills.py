@@ -8,7 +8,7 @@ a row-wise array operation, so the roster is never fanned out and regrouped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import count_where, round_half_away
@@ -67,6 +67,12 @@ def skill_matrix(roster: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _match_pct() -> Column:
+    """The percentage of an employee's required skills that they hold."""
+    matched = F.size(F.array_intersect("required", "held")).cast("bigint")
+    return round_half_away(matched * F.lit(100) / F.size("required").cast("bigint"), 1)
+
+
 def skills_gap(roster: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per employee: required, matched and missing skills and the match percentage."""
     rows = _with_required(roster, profiles)
@@ -81,7 +87,7 @@ def skills_gap(roster: DataFrame, profiles: DataFrame) -> DataFrame:
             "department",
             required_n.alias("required_skills_count"),
             matched_n.alias("matched_skills_count"),
-            round_half_away(matched_n * F.lit(100) / required_n, 1).alias("skills_match_pct"),
+            _match_pct().alias("skills_match_pct"),
             F.when(F.size(missing) == 0, F.lit(FULL_MATCH))
             .otherwise(F.array_join(missing, MISSING_SEPARATOR))
             .alias("missing_skills"),
@@ -90,6 +96,25 @@ def skills_gap(roster: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def successor_shortlist(roster: DataFrame, profiles: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` best candidates for each occupation and region where older staff lack a successor.
+
+    Candidates are younger colleagues with a skill comparison, ranked by matching
+    skills, rating and tenure, then id. A group without candidates gives one row of
+    rank 0. Spark keeps ``k`` candidates a group in each task before it moves them.
+    """
+    group = ["soc_code", "region"]
+    senior = F.col("age") >= SUCCESSION_AGE
+    lacking = roster.filter(senior & (F.col("succession_readiness") == NO_SUCCESSOR))
+    lacking = lacking.groupBy(*group).agg(F.count("*").alias("without_successor"))
+    candidates = _with_required(roster.filter(~senior), profiles).withColumn("skills_match_pct", _match_pct())
+    best_first = [F.desc("skills_match_pct"), F.desc_nulls_last("performance_rating"), F.desc("tenure_years"), F.asc("employee_id")]
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*best_first))
+    ranked = candidates.withColumn("candidate_rank", rank).filter(F.col("candidate_rank") <= k)
+    found = lacking.join(ranked.select(*group, "candidate_rank", "employee_id", "skills_match_pct"), group, "left")
+    return found.select(*group, "without_successor", F.coalesce("candidate_rank", F.lit(0)).alias("candidate_rank"), "employee_id", "skills_match_pct")
+
+
 def top_no_successor_roles(roster: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` roles with the most staff aged 50+ lacking a successor, with required skills."""
     critical = (F.col("age") >= SUCCESSION_AGE) & (F.col("succession_readiness") == NO_SUCCESSOR)

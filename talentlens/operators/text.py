@@ -20,10 +20,6 @@ from talentlens.session import checkpoint_root
 MAX_NGRAM = 3
 SCORE_DIGITS = 4
 
-# Literal matching tests every term against every document, with the terms
-# shipped as one broadcast row; it is refused for larger vocabularies.
-LITERAL_VOCABULARY_LIMIT = 10_000
-
 
 def canonical_casing(skill_terms: DataFrame) -> DataFrame:
     """Display casing of every vocabulary term."""
@@ -106,34 +102,22 @@ def skill_profiles(docs: DataFrame, skill_terms: DataFrame) -> DataFrame:
 def regex_skill_profiles(docs: DataFrame, skill_terms: DataFrame) -> DataFrame:
     """Each document's skills by word-bounded literal matching, in vocabulary order.
 
-    The vocabulary travels to every task as a single broadcast row holding
-    the term patterns; each document is tested against each pattern in the
-    JVM, so punctuated terms such as ``node.js`` can match.
+    Punctuated terms such as ``node.js`` can match. A document is compared only
+    with the terms whose first word it holds, so the work follows its own
+    length, however large the vocabulary.
     """
-    if skill_terms.limit(LITERAL_VOCABULARY_LIMIT + 1).count() > LITERAL_VOCABULARY_LIMIT:
-        raise ValueError(f"literal matching supports at most {LITERAL_VOCABULARY_LIMIT} terms")
-    vocab = canonical_casing(skill_terms)
-    pattern = F.concat(
-        F.lit(f"(^|[^{WORD_CHAR_CLASS[1:-1]}])\\Q"), F.col("term"), F.lit(f"\\E([^{WORD_CHAR_CLASS[1:-1]}]|$)")
-    )
-    patterns = vocab.agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", "cased", "term", pattern.alias("pattern")))).alias("vocab")
-    )
-    lowered = spread(docs.select("jd_id", "description_text")).select(
-        "jd_id", F.lower(F.col("description_text")).alias("text")
-    )
-    matched = lowered.crossJoin(F.broadcast(patterns)).select(
-        "jd_id",
-        F.transform(
-            # A plain substring search gates the word-boundary regex, which then
-            # runs only on documents that contain the term at all.
-            F.filter(
-                F.col("vocab"),
-                lambda v: (F.instr(F.col("text"), v["term"]) > 0) & F.regexp_like(F.col("text"), v["pattern"]),
-            ),
-            lambda v: v["cased"],
-        ).alias("skills"),
-    )
+    outside = f"[^{WORD_CHAR_CLASS[1:-1]}]"
+    pattern = F.concat(F.lit(f"(^|{outside})\\Q"), "term", F.lit(f"\\E({outside}|$)"))
+    first = F.regexp_extract("term", f"{WORD_CHAR_CLASS}+", 0).alias("word")
+    vocab = canonical_casing(skill_terms).select(first, F.struct("ordinal", "cased", "term", pattern.alias("pattern")).alias("entry"))
+    lowered = spread(docs.select("jd_id", "description_text")).select("jd_id", F.lower("description_text").alias("text"))
+    # Terms without any word have '' as their first one.
+    words = F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit(f"{WORD_CHAR_CLASS}+"), F.lit(0)), F.array(F.lit(""))))
+    likely = lowered.select("jd_id", F.explode(words).alias("word")).join(vocab, "word")
+    likely = likely.groupBy("jd_id").agg(F.array_sort(F.collect_list("entry")).alias("entries"))
+    # A plain substring search gates the word-boundary regex.
+    occurs = lambda e: (F.instr(F.col("text"), e["term"]) > 0) & F.regexp_like(F.col("text"), e["pattern"])
+    matched = lowered.join(likely, "jd_id").select("jd_id", F.transform(F.filter("entries", occurs), lambda e: e["cased"]).alias("skills"))
     return _profile_rows(docs, matched)
 
 

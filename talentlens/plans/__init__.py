@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the plan modules, by name."""
-    from talentlens.plans import checks, pipeline, postings, reports, streams
+    from talentlens.plans import checks, market, pipeline, postings, reports, streams
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (reports, postings, checks, pipeline, streams):
+    for module in (reports, postings, market, checks, pipeline, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

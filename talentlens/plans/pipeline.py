@@ -43,7 +43,7 @@ class VerificationError(RuntimeError):
 
 
 def normalize_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.normalize_postings(Workforce(spark, data_dir).posting_responses, AS_OF).drop("fetched_at")
+    return responses.normalize_postings(Workforce(spark, data_dir).posting_responses, AS_OF).drop("fetched_at", "place")
 
 
 def unnest_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlens.operators import analyses, merge, postings, roster
+from talentlens.operators import analyses, history, merge, postings, roster, skills
 from talentlens.session import run_folder
 from talentlens.sources import versions
 from talentlens.sources.tables import Workforce
@@ -85,6 +85,22 @@ def roster_upsert(spark: SparkSession, data_dir: str, home: str | None = None) -
     return _upsert(spark, home or versions.tables_home(spark, data_dir), "roster", employees, "employee_id", "extracted_at")
 
 
+def roster_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Replace the history of every employee's record under ``home``; return it."""
+    periods = history.roster_history(Workforce(spark, data_dir).employees)
+    return versions.publish(periods, versions.new_version(home or versions.tables_home(spark, data_dir), "roster_history"))
+
+
+def successor_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return skills.successor_shortlist(w.roster, w.skill_profiles)
+
+
+def replacement_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workforce(spark, data_dir)
+    return roster.replacement_outlook(w.roster, w.supply_benchmarks, w.vacancy_benchmarks)
+
+
 def postings_upsert(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Merge the fetched postings of ``data_dir`` into the postings fact under ``home``; return the table."""
     fetched = Workforce(spark, data_dir).job_postings

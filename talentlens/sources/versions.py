@@ -41,12 +41,20 @@ def publish(df: DataFrame, version: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{version}/{RESULT}")
 
 
-def current_version(spark: SparkSession, home: str, table: str) -> str | None:
-    """The folder of the current version of ``table``, if it has one."""
+def _complete_versions(spark: SparkSession, home: str, table: str) -> list[str]:
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{home.rstrip('/')}/{table}/version=*/{RESULT}/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    folders = [status.getPath().getParent().getParent().toString() for status in found]
-    return max(folders, default=None)
+    return sorted(status.getPath().getParent().getParent().toString() for status in found)
+
+
+def current_version(spark: SparkSession, home: str, table: str) -> str | None:
+    """The folder of the current version of ``table``, if it has one."""
+    return max(_complete_versions(spark, home, table), default=None)
+
+
+def current_parts(spark: SparkSession, home: str, table: str) -> dict[str, str]:
+    """For a table whose parts are replaced one by one: the current version of each part, by the part's name."""
+    return {folder.rsplit("/", 2)[1]: folder for folder in _complete_versions(spark, home, f"{table}/*")}
 
 
 def read_current(spark: SparkSession, home: str, table: str, part: str = RESULT) -> DataFrame | None:

@@ -219,3 +219,12 @@ def test_no_python_evaluation_in_plans(spark, sf01):
         plan = buf.getvalue()
         for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"):
             assert node not in plan, (job.__name__, node)
+
+
+def test_literal_matching_takes_any_number_of_terms(spark):
+    terms = [*(f"data tool{i}" for i in range(20_000)), "c++", ".net", "++", "café au lait"]
+    vocab = spark.createDataFrame(list(enumerate(terms)), "ordinal int, term string")
+    texts = ["Data Tool7, data tool77x and DATA tool19999", "C++ or asp.net", "use .NET (c++17)", "CAFÉ au lait", "", "i ++ j"]
+    docs = spark.createDataFrame([(i, "1", "x", t) for i, t in enumerate(texts)], "jd_id long, soc_code string, job_title string, description_text string")
+    found = {r.jd_id: r.extracted_skills for r in text.regex_skill_profiles(docs, vocab).collect()}
+    assert found == {0: "Data Tool7;Data Tool19999", 1: "C++", 2: ".net", 3: "Café Au Lait", 4: "", 5: "++"}
