@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.functions.columns import count_where, round_half_away
+from talentlens.functions.columns import count_where, round_half_away, safe_ratio
 
 from talentlens.operators.benchmarks import (
     NATIONAL_REGION,
@@ -69,7 +69,7 @@ def salary_gap(roster: DataFrame, occupation_dim: DataFrame, salary_benchmarks:
             round_half_away(m).alias("avg_internal_salary"),
             b.alias("ons_median_salary"),
             round_half_away(m - b).alias("salary_difference"),
-            round_half_away((m - b) / b * F.lit(100.0), 1).alias("salary_gap_percentage"),
+            round_half_away(safe_ratio(m - b, b) * F.lit(100.0), 1).alias("salary_gap_percentage"),
         )
         .orderBy("salary_gap_percentage", "soc_code", "job_title", "region")
     )
@@ -96,7 +96,7 @@ def salary_gap_staged(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFr
         "avg_internal_salary",
         b.alias("ons_median_salary"),
         (a - b).alias("salary_difference"),
-        round_half_away((a - b) / b * F.lit(100.0), 1).alias("salary_gap_percentage"),
+        round_half_away(safe_ratio(a - b, b) * F.lit(100.0), 1).alias("salary_gap_percentage"),
     )
 
 

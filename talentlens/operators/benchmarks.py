@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlens.functions.columns import round_half_away
+from talentlens.functions.columns import round_half_away, safe_ratio
 
 from talentlens.operators.dimensions import sector_category
 from talentlens.operators.sql_text import round_sql
@@ -94,7 +94,7 @@ def vacancy_benchmarks(
         "soc_title",
         "category",
         "region",
-        _trunc_long(v24.cast("double") / (F.lit(1.0) + trend)).alias("vacancies_2023"),
+        _trunc_long(safe_ratio(v24, F.lit(1.0) + trend)).alias("vacancies_2023"),
         v24.cast("bigint").alias("vacancies_2024"),
         round_half_away(trend, 3).alias("growth_rate"),
     )

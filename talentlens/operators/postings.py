@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlens.functions.columns import iso_date
+from talentlens.functions.columns import iso_date, safe_ratio
 from talentlens.functions.skills import split_skills
 from talentlens.operators.benchmarks import NATIONAL_REGION
 from talentlens.operators.current import CURRENT_POSTINGS_SQL
@@ -204,7 +204,7 @@ def market_pay_vs_internal(roster: DataFrame, postings: DataFrame) -> DataFrame:
         "postings",
         "internal_mean",
         "market_mid",
-        ((F.col("internal_mean") - F.col("market_mid")) / F.col("market_mid") * F.lit(100.0)).alias("gap_pct"),
+        (safe_ratio(F.col("internal_mean") - F.col("market_mid"), F.col("market_mid")) * 100).alias("gap_pct"),
     )
 
 
@@ -439,7 +439,7 @@ def attrition_risk_watch(
         "region",
         "salary",
         "median_salary",
-        (F.col("salary") / F.col("median_salary")).alias("compa_ratio"),
+        safe_ratio(F.col("salary"), F.col("median_salary")).alias("compa_ratio"),
         "open_postings",
     )
 

@@ -52,7 +52,7 @@ def expected_pay(roster: DataFrame, occupations: DataFrame) -> DataFrame:
         * (F.lit(1.0) + F.lit(TENURE_UPLIFT) * F.col("tenure_years"))
         * _factor("department", LAG_FACTORS, DEFAULT_LAG_FACTOR)
     )
-    ratio = F.col("salary") / F.col("model_pay")
+    ratio = safe_ratio(F.col("salary"), F.col("model_pay"))
     return (
         roster.join(base, "soc_code")
         .select("employee_id", "soc_code", "salary", model.alias("model_pay"))
@@ -109,7 +109,7 @@ TENURE_BANDS = (("0-2", 0.0), ("2-5", 2.0), ("5-10", 5.0), ("10+", 10.0))
 def employee_compa_ratio(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFrame:
     """Each employee's pay over the benchmark median of their occupation and region, with its band."""
     bench = salary_benchmarks.select("soc_code", "region", "median_salary")
-    ratio = F.col("salary") / F.col("median_salary")
+    ratio = safe_ratio(F.col("salary"), F.col("median_salary"))
     band = F.when(ratio < COMPA_LOW, F.lit("below")).when(ratio > COMPA_HIGH, F.lit("above")).otherwise(F.lit("within"))
     return roster.join(bench, ["soc_code", "region"]).select(
         "employee_id", "soc_code", "region", "salary", "median_salary", ratio.alias("compa_ratio"), band.alias("pay_band")
@@ -140,7 +140,7 @@ def tenure_pay_curve(roster: DataFrame, salary_benchmarks: DataFrame) -> DataFra
         "headcount",
         "avg_salary",
         "national_median",
-        (F.col("avg_salary") / F.col("national_median")).alias("pay_to_median"),
+        safe_ratio(F.col("avg_salary"), F.col("national_median")).alias("pay_to_median"),
     )
 
 
@@ -199,7 +199,7 @@ def regional_pay_dispersion(roster: DataFrame, salary_benchmarks: DataFrame) ->
         "regions_staffed",
         "internal_pay_spread",
         "benchmark_pay_spread",
-        (F.col("internal_pay_spread") / F.col("benchmark_pay_spread")).alias("spread_ratio"),
+        safe_ratio(F.col("internal_pay_spread"), F.col("benchmark_pay_spread")).alias("spread_ratio"),
     )
 
 

@@ -100,42 +100,49 @@ def _stage(spark: SparkSession, w: Workforce, base: str) -> DataFrame:
 
 
 class StagedWorkforce(Workforce):
-    """Inputs read back from the staging tables once they are written.
+    """Inputs read back from the staging tables under ``staging`` once they are written.
 
     Later stages start from the written tables instead of recomputing the
     benchmarks and the TF-IDF profiles, which also cuts their lineage.
     """
 
+    def __init__(self, spark: SparkSession, data_dir: str, staging: str):
+        super().__init__(spark, data_dir)
+        self.staging = staging
+
+    def staged(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.staging}/{name}")
+
     @cached_property
     def employees(self) -> DataFrame:
-        return self.spark.table("stg_internal_workforce")
+        return self.staged("stg_internal_workforce")
 
     @cached_property
     def job_postings(self) -> DataFrame:
-        return self.spark.table("stg_adzuna_vacancies")
+        return self.staged("stg_adzuna_vacancies")
 
     @cached_property
     def salary_benchmarks(self) -> DataFrame:
-        return self.spark.table("stg_ons_ashe")
+        return self.staged("stg_ons_ashe")
 
     @cached_property
     def vacancy_benchmarks(self) -> DataFrame:
-        return self.spark.table("stg_ons_vacancies")
+        return self.staged("stg_ons_vacancies")
 
     @cached_property
     def supply_benchmarks(self) -> DataFrame:
-        return self.spark.table("stg_ons_labor_supply")
+        return self.staged("stg_ons_labor_supply")
 
     @cached_property
     def skill_profiles(self) -> DataFrame:
-        return self.spark.table("stg_extracted_skills")
+        return self.staged("stg_extracted_skills")
 
 
 class ReducedWorkforce(StagedWorkforce):
     """Staged inputs whose current roster and postings are read from the written fact tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
-        super().__init__(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, staging: str, folder: str):
+        super().__init__(spark, data_dir, staging)
         self.folder = folder
 
     @cached_property
@@ -235,9 +242,9 @@ def export_reports(spark: SparkSession, data_dir: str, home: str | None = None)
 # Verification ----------------------------------------------------------------
 
 
-def _verify(spark: SparkSession, w: Workforce, staged: list[str]) -> DataFrame:
+def _verify(w: StagedWorkforce) -> DataFrame:
     non_empty = [
-        spark.table(name)
+        w.staged(name)
         .agg(F.count(F.lit(1)).cast("double").alias("observed"))
         .select(
             F.lit(f"non_empty:{name}").alias("check_name"),
@@ -245,7 +252,7 @@ def _verify(spark: SparkSession, w: Workforce, staged: list[str]) -> DataFrame:
             (F.col("observed") > 0).alias("passed"),
             F.lit("error").alias("severity"),
         )
-        for name in staged
+        for name in STAGING_TABLES
     ]
     kpis = quality.check_kpis(kpi_metrics(w)).select(
         F.col("kpi").alias("check_name"), "observed", "passed", "severity"
@@ -267,15 +274,16 @@ def summary_tables(w: Workforce) -> dict[str, DataFrame]:
 
 
 def verify_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the tables, then check them and the KPI targets; one row per check.
+    """Build the staging tables apart from the published ones, then check them and the KPI targets; one row per check.
 
     Raises :class:`VerificationError` if a check of severity error fails.
     """
     base = run_folder(spark, "verify")
-    _stage(spark, Workforce(spark, data_dir), base)
-    _write_facts(spark, StagedWorkforce(spark, data_dir), f"{base}/facts")
-    w = ReducedWorkforce(spark, data_dir, f"{base}/facts")
-    files.write_table(_verify(spark, w, list(STAGING_TABLES)), f"{base}/verification", fmt="parquet", replace=True)
+    staging = f"{base}/staging"
+    catalog.write_tables(spark, staging_inputs(Workforce(spark, data_dir)), staging)
+    _write_facts(spark, StagedWorkforce(spark, data_dir, staging), f"{base}/facts")
+    w = ReducedWorkforce(spark, data_dir, staging, f"{base}/facts")
+    files.write_table(_verify(w), f"{base}/verification", fmt="parquet", replace=True)
     checks = spark.read.parquet(f"{base}/verification")
     require_passed(checks)
     catalog.write_tables(spark, summary_tables(w), f"{base}/summaries", replace=True)
@@ -298,12 +306,12 @@ def workforce_full_refresh(spark: SparkSession, data_dir: str, home: str | None
     """
     base = _version(spark, data_dir, home, "refresh")
     staged = _stage(spark, Workforce(spark, data_dir), base)
-    facts = _write_facts(spark, StagedWorkforce(spark, data_dir), f"{base}/star")
-    w = ReducedWorkforce(spark, data_dir, f"{base}/star")
+    facts = _write_facts(spark, StagedWorkforce(spark, data_dir, f"{base}/staging"), f"{base}/star")
+    w = ReducedWorkforce(spark, data_dir, f"{base}/staging", f"{base}/star")
     views = catalog.register_views(spark, published_views(w))
     dimensions = {name: table for name, table in star_tables(w).items() if name.startswith("dim_")}
     star = facts.unionByName(catalog.write_tables(spark, dimensions, f"{base}/star"))
-    checks = _verify(spark, w, list(STAGING_TABLES))
+    checks = _verify(w)
     files.write_table(checks, f"{base}/verification", fmt="parquet", replace=True)
     require_passed(spark.read.parquet(f"{base}/verification"))
     catalog.write_tables(spark, summary_tables(w), f"{base}/summaries", replace=True)

@@ -23,8 +23,12 @@ def tables_home(spark: SparkSession, data_dir: str) -> str:
     """The folder of the tables built from ``data_dir``.
 
     It lies in the folder that ``spark.talentlens.tables.dir`` names, or in the
-    session's warehouse where that is unset.
+    session's warehouse where that is unset. A cluster session must set one of
+    them: Spark's default warehouse is a folder on the machine of the driver.
     """
+    sc = spark.sparkContext
+    if not (spark.conf.get(HOME_SETTING, None) or sc.master.startswith("local") or sc.getConf().contains("spark.sql.warehouse.dir")):
+        raise RuntimeError(f"set {HOME_SETTING} or spark.sql.warehouse.dir to a folder every executor can reach")
     root = spark.conf.get(HOME_SETTING, None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/talentlens"
     source = data_dir.rstrip("/")
     return f"{root.rstrip('/')}/{source.rsplit('/', 1)[-1]}-{hashlib.sha256(source.encode()).hexdigest()[:8]}"

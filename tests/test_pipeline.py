@@ -108,3 +108,10 @@ def test_profiles_job_writes_the_extracted_skills_table(spark, sf01):
     written = reports.skill_profiles(spark, sf01)
     assert written.count() == Workforce(spark, sf01).job_descriptions.count()
     assert "parquet" in written.inputFiles()[0] or written.inputFiles()
+
+
+def test_verification_leaves_published_tables_alone(spark, sf01, scratch):
+    pipeline.stage_tables(spark, sf01, scratch)
+    before = spark.table("stg_internal_workforce").inputFiles()
+    pipeline.verify_database(spark, sf01)
+    assert spark.table("stg_internal_workforce").inputFiles() == before

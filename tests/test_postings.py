@@ -129,3 +129,11 @@ def test_occupation_prediction_held_out_accuracy(spark, sf01):
     assert pred.filter(~F.col("held_out")).count() == api
     labels = {r.soc_code for r in w.postings.filter(F.col("soc_code").isNotNull()).select("soc_code").distinct().collect()}
     assert {r.soc_code_pred for r in pred.select("soc_code_pred").distinct().collect()} <= labels
+
+
+def test_zero_pay_and_equal_medians_give_no_ratio(spark):
+    staff = spark.createDataFrame([("1", "London", 100)], "soc_code string, region string, salary long")
+    adverts = spark.createDataFrame([("1", "London", 0.0, 0.0, "scraped_mock")], "soc_code string, region string, salary_min double, salary_max double, source string")
+    assert [r.gap_pct for r in postings.market_pay_vs_internal(staff, adverts).collect()] == [None]
+    medians = spark.createDataFrame([("1", "London", 5), ("1", "Wales", 5)], "soc_code string, region string, median_salary long")
+    assert [r.spread_ratio for r in roster.regional_pay_dispersion(staff, medians).collect()] == [None]
