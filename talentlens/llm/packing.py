@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -18,6 +19,8 @@ END = 0
 # How byte-level BPE splits a text before merging: English contractions, then
 # runs of letters, digits and other signs, each with one blank before it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer runs of blanks exceed what the regular expression can look back on, so they are cut out first.
+BLANKS = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 # Rests of up to this share of a sequence are not cut any further.
 FINE = 32
 
@@ -59,7 +62,18 @@ def encoder(ranks_file: str) -> Callable[[str], list[int]]:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     special = {"<|endoftext|>": len(ranks)}
-    return partial(tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special).encode, allowed_special="all")
+    split, whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens=special) for p in (SPLIT, r"(?s).+"))
+
+    def encode(text: str) -> list[int]:
+        ids, start = [], 0
+        for run in BLANKS.finditer(text):
+            # The last blank belongs to what follows.
+            end = run.end() - (run.end() < len(text))
+            ids += split.encode(text[start : run.start()], allowed_special="all") + whole.encode(text[run.start() : end])
+            start = end
+        return ids + split.encode(text[start:], allowed_special="all")
+
+    return encode
 
 
 @lru_cache(maxsize=None)

@@ -21,7 +21,8 @@ def listed_captures(captures: DataFrame, entries: DataFrame, id_col: str, url_co
     Returns one row per distinct id, URL and time: ``id``, ``url``,
     ``fetched_at``, ``blocked`` and ``categories`` (sorted). A capture without
     a readable host or without a time is not blocked. Changes that lack a
-    pattern, a category or a time are left out.
+    pattern, a category or a time are left out. Without captures there are no
+    rows, and without changes nothing is blocked.
     """
     rows = captures.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(time_col).cast("timestamp").alias("fetched_at"))
     rows = rows.distinct().withColumn(ROW, F.struct("id", "url", "fetched_at"))
@@ -30,7 +31,8 @@ def listed_captures(captures: DataFrame, entries: DataFrame, id_col: str, url_co
     periods = list_periods(entries)
     until = F.coalesce("until", F.lit("9999-01-01").cast("timestamp"))
     newest = captures.agg(F.max(F.col(time_col).cast("timestamp"))).first()[0]
-    last = F.greatest(F.col("since"), F.least(until, F.lit(newest).cast("timestamp")))
+    # Without any capture time, no period needs to last.
+    last = F.greatest(F.col("since"), F.least(until, F.lit(newest).cast("timestamp"))) if newest else F.col("since")
     by_month = periods.withColumn("month", F.explode(F.sequence(_month("since"), _month(last))))
     in_force = (keys.fetched_at >= by_month.since) & (by_month.until.isNull() | (keys.fetched_at < by_month.until))
     same = (keys.pattern == by_month.pattern) & (keys.month == by_month.month)
