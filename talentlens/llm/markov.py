@@ -18,8 +18,8 @@ from talentlens.llm.scratch import ROW, Scratch, row_key
 from talentlens.llm.words import words
 
 STATES, ROUNDS = 8, 6
-#: Training reads documents in stretches of so many tokens.
-STRETCH = 256
+#: Texts are read side by side, about so many tokens at once.
+BATCH = 1 << 19
 #: A task's documents are cut into blocks of about so many tokens, each with a vocabulary of its own.
 BLOCK = 1 << 23
 END = b" "
@@ -37,8 +37,9 @@ def score_texts(
     a sign of its own, however rare. The expected counts of the signs in each
     state are spread over the cluster by token: in each Baum-Welch round a block
     of documents gets those of its own tokens, and sends back what it adds to
-    them. No task and no driver holds the whole vocabulary. A text's probability
-    comes from the scaled forward recursion over the whole text.
+    them. The coded documents are written once, bucketed by block, and never move again.
+    No task and no driver holds the whole vocabulary. Training and scoring follow each
+    text from its first token to its last.
 
     Returns one row per row of ``docs``: ``__row`` (id and text hash),
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -51,7 +52,7 @@ def score_texts(
     key = rows.schema[ROW].dataType.simpleString()
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = f"block long, part int, {ROW} {key}, learn boolean, signs binary, tokens binary, counts binary"
-    coded = scratch.table("coded", rows.mapInPandas(partial(_coded, parts=parts), columns))
+    coded = scratch.bucketed("coded", rows.mapInPandas(partial(_coded, parts=parts), columns), "block", parts)
     texts = coded.filter("part < 0")
 
     columns = "block long, part int, place binary, sums binary, totals array<double>"
@@ -71,11 +72,13 @@ def score_texts(
         start, move, held = np.split(_totals(signs, states * (states + 2)), [states, states * (states + 1)])
         move = move.reshape(states, states) + 0.1
         model = Model((start + 1) / (start + 1).sum(), move / move.sum(axis=1, keepdims=True), held, kinds)
-        lent = signs.drop("totals").groupBy("part").applyInPandas(_added, "block long, part int, place binary, sums binary")
+        lent = signs.drop("totals").groupBy("part").applyInPandas(partial(_added, states=states), "block long, part int, place binary, sums binary")
 
     values = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
     scores = texts.select("block", ROW, "signs").groupBy("block").cogroup(lent.groupBy("block"))
     scores = scores.applyInPandas(partial(_scored, model=model), ", ".join([f"{ROW} {key}", *map(" ".join, values.items())]))
+    scores = scratch.table("scores", scores)
+    scratch.forget("coded")
     scores = scores.groupBy(ROW).agg(*[F.max(c).alias(c) for c in values])
     return scores.select(ROW, "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
 
@@ -160,85 +163,117 @@ def _numbered(frame: pd.DataFrame, states: int) -> pd.DataFrame:
     noise = np.random.default_rng(int(frame["part"].iloc[0])).uniform(0.5, 1.5, (len(number), states))
     sums = counts[:, None] * noise / noise.sum(axis=1, keepdims=True)
     totals = [np.array([(counts > 0).sum(), counts.sum(), *sums.sum(axis=0)]), *[None] * (len(frame) - 1)]
-    return _lent(frame, places, sums).assign(totals=totals)
+    return _lent(frame, places, sums, counts).assign(totals=totals)
 
 
-def _added(frame: pd.DataFrame) -> pd.DataFrame:
+def _packed(sums: np.ndarray, counts: np.ndarray) -> bytes:
+    """Tokens' expected counts by state: the exact count of each token, and the states' shares of it in steps of 1/255."""
+    shares = np.rint(255 * sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-30))
+    return counts.astype(np.int64).tobytes() + shares.astype(np.uint8).tobytes()
+
+
+def _unpacked(packed: bytes, states: int) -> tuple[np.ndarray, np.ndarray]:
+    size = len(packed) // (8 + states)
+    counts = np.frombuffer(packed, dtype=np.int64, count=size)
+    shares = np.frombuffer(packed, dtype=np.uint8, offset=8 * size).reshape(size, states).astype(float)
+    return shares * (counts / np.maximum(shares.sum(axis=1), 1))[:, None], counts
+
+
+def _added(frame: pd.DataFrame, states: int) -> pd.DataFrame:
     """Adds up what all blocks have found for one part of the vocabulary, and gives each block the sums of its tokens."""
     places = [np.frombuffer(x, dtype=np.uint32) for x in frame["place"]]
-    found = [np.frombuffer(x, dtype=np.float32).reshape(len(p), -1) for x, p in zip(frame["sums"], places, strict=True)]
-    sums = np.zeros((max(p.max() for p in places) + 1, found[0].shape[1]))
-    for place, x in zip(places, found, strict=True):
-        sums[place] += x
-    return _lent(frame, places, sums)
+    size = max(p.max() for p in places) + 1
+    sums, counts = np.zeros((size, states)), np.zeros(size, dtype=np.int64)
+    for place, packed in zip(places, frame["sums"], strict=True):
+        found, times = _unpacked(packed, states)
+        sums[place] += found
+        counts[place] += times
+    return _lent(frame, places, sums, counts)
 
 
-def _lent(frame: pd.DataFrame, places: list[np.ndarray], sums: np.ndarray) -> pd.DataFrame:
-    sums = sums.astype(np.float32)
-    own = {"place": [p.tobytes() for p in places], "sums": [sums[p].tobytes() for p in places]}
+def _lent(frame: pd.DataFrame, places: list[np.ndarray], sums: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    own = {"place": [p.tobytes() for p in places], "sums": [_packed(sums[p], counts[p]) for p in places]}
     return pd.DataFrame({"block": frame["block"].to_numpy(), "part": frame["part"].to_numpy(), **own})
 
 
 def _matrix(lent: pd.DataFrame, states: int) -> np.ndarray:
     """The expected counts of a block's tokens, in the order of their numbers; ``lent`` is sorted by part."""
-    return np.frombuffer(b"".join(lent["sums"]), dtype=np.float32).reshape(-1, states).astype(float)
+    return np.concatenate([_unpacked(packed, states)[0] for packed in lent["sums"]])
 
 
-def _side_by_side(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequences, longest first, in one array; where each begins; how many go on at each step."""
+def _side_by_side(sequences: list[np.ndarray]) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Sequences, longest first, in one array, step by step; for each step, where it begins and how many sequences it has."""
     lengths = np.array([len(s) for s in sequences])
     going = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
-    return np.concatenate(sequences), np.cumsum(lengths) - lengths, going
+    begin = np.cumsum(going) - going
+    signs = np.concatenate(sequences)
+    step = np.arange(len(signs)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    ordered = np.empty_like(signs)
+    ordered[begin[step] + np.repeat(np.arange(len(lengths)), lengths)] = signs
+    return ordered, list(zip(begin.tolist(), going.tolist(), strict=True))
 
 
-def _batches(sequences: Iterator[np.ndarray], tokens: int) -> Iterator[list[np.ndarray]]:
+def _batches(codes: list[np.ndarray]) -> Iterator[list[int]]:
+    """The places of all sequences, longest first, in batches of about ``BATCH`` signs."""
     batch, held = [], 0
-    for s in sequences:
-        batch.append(s)
-        held += len(s)
-        if held >= tokens:
-            yield sorted(batch, key=len, reverse=True)
+    for i in sorted(range(len(codes)), key=lambda i: -len(codes[i])):
+        batch.append(i)
+        held += len(codes[i])
+        if held >= BATCH:
+            yield batch
             batch, held = [], 0
     if batch:
-        yield sorted(batch, key=len, reverse=True)
+        yield batch
 
 
 def _expected(texts: pd.DataFrame, lent: pd.DataFrame, model: Model) -> pd.DataFrame:
     """Expected starts, moves and signs of one block under the current model."""
-    states = len(model.start)
     lent = lent.sort_values("part", ignore_index=True)
-    chain = model.chain(_matrix(lent, states))
-    start, move = np.zeros(states), np.zeros((states, states))
-    emit = np.zeros((len(chain.emit), states))
-    codes = (np.frombuffer(x, dtype=np.uint32) for x in texts["signs"])
-    for batch in _batches((c[i : i + STRETCH] for c in codes for i in range(0, len(c), STRETCH)), 1 << 19):
-        signs, begin, going = _side_by_side(batch)
-        forward, scale = np.zeros((len(signs), states)), np.ones(len(signs))
-        for t, n in enumerate(going):
-            at = begin[:n] + t
-            now = (forward[at - 1] @ chain.move if t else chain.start) * chain.emit[signs[at]]
-            scale[at] = now.sum(axis=1)
-            forward[at] = now / scale[at, None]
-        back = np.ones((len(batch), states))
-        for t in range(len(going) - 1, -1, -1):
-            at = begin[: going[t]] + t
-            after = back[: going[t]]
-            ahead = chain.emit[signs[at]] * after / scale[at, None]
-            forward[at] *= after
-            if t:
-                # The step before still holds plain forward shares.
-                move += chain.move * (forward[at - 1].T @ ahead)
-                back[: going[t]] = ahead @ chain.move.T
-            else:
-                start += forward[at].sum(axis=0)
-        for k in range(states):
-            emit[:, k] += np.bincount(signs, weights=forward[:, k], minlength=len(emit))
-    ends = np.cumsum([len(x) // 4 for x in lent["place"]])
-    sums = [x.tobytes() for x in np.split(emit.astype(np.float32), ends[:-1])]
+    chain = model.chain(_matrix(lent, len(model.start)))
+    codes = [np.frombuffer(x, dtype=np.uint32) for x in texts["signs"]]
+    start, move, emit = _posterior_counts(codes, chain)
+    counts = np.zeros(len(emit), dtype=np.int64)
+    for i in range(0, len(codes), 1000):
+        counts += np.bincount(np.concatenate(codes[i : i + 1000]), minlength=len(emit))
+    ends = np.cumsum([len(x) // 4 for x in lent["place"]])[:-1]
+    sums = [_packed(*x) for x in zip(np.split(emit, ends), np.split(counts, ends), strict=True)]
     totals = [np.concatenate([start, move.ravel(), emit.sum(axis=0)]), *[None] * (len(lent) - 1)]
     return lent[["block", "part", "place"]].assign(sums=sums, totals=totals)
 
 
+def _posterior_counts(codes: list[np.ndarray], chain: Chain) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often the states are expected to start a sequence, to follow each other and to make each sign."""
+    states = len(chain.start)
+    start, pairs, emit = np.zeros(states), np.zeros((states, states)), np.zeros((len(chain.emit), states))
+    first, move, made = (x.astype(np.float32) for x in (chain.start, chain.move, chain.emit))
+    for batch in _batches(codes):
+        signs, steps = _side_by_side([codes[i] for i in batch])
+        # ``share`` holds each state's share given the signs so far, ``ahead`` what a sign says about its state.
+        ahead = made[signs]
+        share = np.empty_like(ahead)
+        last = None
+        for begin, n in steps:
+            own = ahead[begin : begin + n]
+            now = (share[last : last + n] @ move if last is not None else first) * own
+            scale = now.sum(axis=1, keepdims=True)
+            np.divide(now, scale, out=share[begin : begin + n])
+            own /= scale
+            last = begin
+        back = np.ones((len(batch), states), dtype=np.float32)
+        for t in range(len(steps) - 1, 0, -1):
+            (begin, n), before = steps[t], steps[t - 1][0]
+            own = ahead[begin : begin + n]
+            own *= back[:n]
+            share[begin : begin + n] *= back[:n]
+            pairs += share[before : before + n].T @ own
+            np.matmul(own, move.T, out=back[:n])
+        share[: len(batch)] *= back
+        start += share[: len(batch)].sum(axis=0)
+        for k in range(states):
+            emit[:, k] += np.bincount(signs, weights=share[:, k], minlength=len(emit))
+    return start, chain.move * pairs, emit
+
+
 def _scored(texts: pd.DataFrame, lent: pd.DataFrame, model: Model) -> pd.DataFrame:
     sums = _matrix(lent.sort_values("part"), len(model.start))
     known, base = sums.sum(axis=1) > 0.5, np.log10(model.frequency(sums))
@@ -256,15 +291,14 @@ def _scored(texts: pd.DataFrame, lent: pd.DataFrame, model: Model) -> pd.DataFra
 
 def _likelihood(codes: list[np.ndarray], chain: Chain) -> np.ndarray:
     """The forward recursion over whole texts, many side by side."""
-    order = sorted(range(len(codes)), key=lambda i: -len(codes[i]))
-    signs, begin, going = _side_by_side([codes[i] for i in order])
-    path = np.zeros(len(codes))
-    belief = np.tile(chain.start, (len(codes), 1))
-    for t, n in enumerate(going):
-        now = (belief[:n] @ chain.move if t else belief) * chain.emit[signs[begin[:n] + t]]
-        scale = now.sum(axis=1)
-        path[:n] += np.log10(scale)
-        belief[:n] = now / scale[:, None]
     found = np.empty(len(codes))
-    found[order] = path
+    for batch in _batches(codes):
+        signs, steps = _side_by_side([codes[i] for i in batch])
+        path, belief = np.zeros(len(batch)), np.tile(chain.start, (len(batch), 1))
+        for t, (begin, n) in enumerate(steps):
+            now = (belief[:n] @ chain.move if t else belief) * chain.emit[signs[begin : begin + n]]
+            scale = now.sum(axis=1)
+            path[:n] += np.log10(scale)
+            belief[:n] = now / scale[:, None]
+        found[batch] = path
     return found

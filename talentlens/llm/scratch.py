@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,21 @@ class Scratch:
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like ``table``, with equal keys in one bucket: grouping by ``key`` then reads the table where it lies.
+
+        Spark looks buckets up in its catalog, under a name of this run's own, until ``forget`` takes it out.
+        """
+        writer = df.write.bucketBy(buckets, key).option("path", f"{self.folder}/{name}").option("compression", "zstd")
+        writer.saveAsTable(self._named(name))
+        return self.spark.table(self._named(name))
+
+    def forget(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE {self._named(name)}")
+
+    def _named(self, name: str) -> str:
+        return re.sub(r"\W", "_", f"{self.folder.rsplit('/', 1)[-1]}_{name}")
+
     def drop(self, name: str) -> None:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -157,6 +157,26 @@ def test_forward_recursion_sums_all_paths():
         assert 10**total == pytest.approx(sum(map(steps, paths)))
 
 
+def test_expected_counts_weigh_all_paths(monkeypatch):
+    monkeypatch.setattr(markov, "BATCH", 6)
+    rng = np.random.default_rng(9)
+    share = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(rng.uniform(size=shape))
+    chain = markov.Chain(share(3), share(3, 3), share(3, 4).T)
+    signs = [np.array(s) for s in ([0], [1, 3, 2, 2, 0], [3, 3], [2, 1, 0])]
+    start, move, emit = np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3))
+    for s in signs:
+        paths = list(itertools.product(range(3), repeat=len(s)))
+        weigh = lambda p: chain.start[p[0]] * np.prod([chain.move[a, b] for a, b in itertools.pairwise(p)]) * np.prod(chain.emit[s, list(p)])
+        total = sum(map(weigh, paths))
+        for p in paths:
+            start[p[0]] += weigh(p) / total
+            np.add.at(emit, (s, list(p)), weigh(p) / total)
+            for a, b in itertools.pairwise(p):
+                move[a, b] += weigh(p) / total
+    for found, expected in zip(markov._posterior_counts(signs, chain), (start, move, emit), strict=True):
+        np.testing.assert_allclose(found, expected, rtol=1e-4)
+
+
 def test_sources_meet_their_targets(spark, scratch):
     rng = random.Random(4)
     texts = [" ".join("w" * rng.randrange(30)) for _ in range(300)] + [None, ""]
@@ -170,7 +190,8 @@ def test_sources_meet_their_targets(spark, scratch):
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [*odd_texts(), "It's 10  o'clock\n\n <|endoftext|> ok", "日本語 🙂"]
+    blanks = " \n" * 600_000
+    texts = [*odd_texts(), f"a{blanks}b", f"{blanks}\t", f"a {blanks} <|endoftext|>\x1c", "It's 10  o'clock\n\n <|endoftext|> ok", "日本語 🙂"]
     data = rows(texts)
     pieces = packing.pack_documents(spark.createDataFrame([*data, (None, "x", "a", 1, 2, "x")], SCHEMA), capacity=64).collect()
     for doc, text, *_ in data:
@@ -240,6 +261,15 @@ def test_captures_meet_the_entries_of_their_day(spark):
     assert found == {1: [], 2: ["spam"], 3: [], 4: ["ads"], 5: [], 6: [], 7: []}
 
 
+def test_lists_without_captures_or_times(spark):
+    listed = spark.createDataFrame([("a.example", "ads", True, "2025-01-01")] * 2, "pattern string, category string, listed boolean, changed_at string")
+    seen = spark.createDataFrame([(1, "http://a.example/", None)], "id long, url string, at string")
+    found = url_lists.listed_captures(seen, listed, "id", "url", "at")
+    assert [(r.id, r.blocked, r.categories) for r in found.collect()] == [(1, False, [])]
+    assert url_lists.listed_captures(seen.limit(0), listed, "id", "url", "at").count() == 0
+    assert [r.blocked for r in url_lists.listed_captures(seen, listed.limit(0), "id", "url", "at").collect()] == [False]
+
+
 def test_deep_list_entries_are_met(spark):
     listed = spark.createDataFrame([("a.example/1/2/3/4/5/6", "ads", True, "2025-01-01")], "pattern string, category string, listed boolean, changed_at string")
     captures = [(1, "http://a.example/1/2/3/4/5/6/7", "2025-01-02"), (2, "http://a.example/1/2/3/4/5", "2025-01-02")]
