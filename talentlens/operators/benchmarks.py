@@ -9,13 +9,14 @@ row-wise arithmetic in doubles, truncated to whole numbers as stated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.columns import round_half_away, safe_ratio
 
 from talentlens.operators.dimensions import sector_category
 from talentlens.operators.sql_text import round_sql
+from talentlens.sources.responses import UNNEST_OBSERVATIONS_SQL
 
 NATIONAL_REGION = "United Kingdom"
 
@@ -58,14 +59,17 @@ def _trunc_long(c):
     return c.cast("bigint")
 
 
+def recorded_multiplier() -> Column:
+    """Regional over national pay by the recorded factors."""
+    recorded = F.coalesce(F.col("pay_multiplier"), F.lit(DEFAULT_PAY_MULTIPLIER))
+    return F.when(F.col("region") == NATIONAL_REGION, F.lit(1.0)).otherwise(recorded)
+
+
 def salary_benchmarks(national_stats: DataFrame, region_factors: DataFrame, occupations: DataFrame) -> DataFrame:
     """Median, mean and hourly median pay per occupation and region."""
     grid = _grid(national_stats, region_factors, occupations)
     base = F.coalesce(F.col("median_pay"), F.lit(DEFAULT_MEDIAN_PAY)).cast("double")
-    mult = F.when(F.col("region") == NATIONAL_REGION, F.lit(1.0)).otherwise(
-        F.coalesce(F.col("pay_multiplier"), F.lit(DEFAULT_PAY_MULTIPLIER))
-    )
-    median = _trunc_long(base * mult)
+    median = _trunc_long(base * recorded_multiplier())
     return (
         grid.select("soc_code", "soc_title", "category", "region", median.alias("median_salary"))
         .withColumn("mean_salary", _trunc_long(F.col("median_salary") * F.lit(MEAN_TO_MEDIAN)))
@@ -239,3 +243,60 @@ def benchmark_changes(new: DataFrame, history: DataFrame) -> DataFrame:
     median, previous = F.col("median_salary"), F.col("previous_median")
     status = F.when(previous.isNull(), "new").when(median.isNull(), "withdrawn").when(median == previous, "unchanged").otherwise("changed")
     return both.select("soc_code", "region", "median_salary", "previous_median", status.alias("status"))
+
+
+# The pay benchmark by a published index -----------------------------------------
+
+EARNINGS_INDEX = "regional_earnings_index"
+
+
+def regional_index(observations: DataFrame) -> DataFrame:
+    """Each region's latest index value over the national one of the same period.
+
+    Of repeated observations, the one published last counts. ``observations`` are
+    rows of :func:`talentlens.sources.responses.dated_observations`.
+    """
+    usable = observations.filter((F.col("dataset") == EARNINGS_INDEX) & (F.col("obs_value") > 0))
+    usable = usable.filter("geography IS NOT NULL AND period IS NOT NULL").groupBy("geography", "period")
+    values = usable.agg(F.max_by("obs_value", F.struct("fetched_at", "response_id", "place")).alias("value"))
+    national = values.filter(F.col("geography") == NATIONAL_REGION).select("period", F.col("value").alias("national"))
+    both = values.join(national, "period").groupBy(F.col("geography").alias("region"))
+    newest = both.agg(F.max(F.struct("period", (F.col("value") / F.col("national")).alias("ratio"))).alias("n"))
+    return newest.select("region", F.col("n")["period"].alias("index_period"), F.col("n")["ratio"].alias("indexed"))
+
+
+def indexed_pay_benchmarks(national_stats: DataFrame, region_factors: DataFrame, observations: DataFrame) -> DataFrame:
+    """Regional median pay by the published earnings index, beside that by the recorded factors.
+
+    Regions that the index lacks keep their recorded factor.
+    """
+    base = F.coalesce(F.col("median_pay"), F.lit(DEFAULT_MEDIAN_PAY)).cast("double")
+    grid = national_stats.crossJoin(region_factors.join(regional_index(observations), "region", "left"))
+    multiplier = F.coalesce("indexed", recorded_multiplier())
+    return grid.select(
+        "soc_code",
+        "region",
+        "index_period",
+        multiplier.alias("multiplier"),
+        _trunc_long(base * multiplier).alias("median_salary"),
+        _trunc_long(base * recorded_multiplier()).alias("recorded_median"),
+    )
+
+
+INDEXED_PAY_BENCHMARKS_SQL = f"""
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY response_id) AS place FROM ({UNNEST_OBSERVATIONS_SQL})),
+v AS (
+  SELECT geography, period, obs_value FROM o JOIN stat_responses r USING (response_id)
+  WHERE o.dataset = 'regional_earnings_index' AND obs_value > 0 AND geography IS NOT NULL AND period IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY geography, period ORDER BY fetched_at DESC, response_id DESC, place DESC) = 1),
+i AS (
+  SELECT v.geography AS region, v.period AS index_period, v.obs_value / n.obs_value AS indexed
+  FROM v JOIN v n ON n.period = v.period AND n.geography = 'United Kingdom'
+  QUALIFY row_number() OVER (PARTITION BY v.geography ORDER BY v.period DESC) = 1)
+SELECT soc_code, f.region, index_period,
+  coalesce(indexed, CASE WHEN f.region = 'United Kingdom' THEN 1.0::DOUBLE ELSE coalesce(pay_multiplier, 1.0::DOUBLE) END) AS multiplier,
+  CAST(trunc(coalesce(median_pay, 40000)::DOUBLE * multiplier) AS BIGINT) AS median_salary, b.median_salary AS recorded_median
+FROM national_stats n CROSS JOIN region_factors f LEFT JOIN i ON i.region = f.region
+JOIN ({SALARY_BENCHMARKS_SQL}) b USING (soc_code) WHERE b.region = f.region
+"""
