@@ -45,14 +45,18 @@ class QualityVote:
         return cls(rarity, topics, unit(weighted @ topics), rows["label"].to_numpy(dtype=np.float32))
 
     def score(self, texts: pd.Series) -> np.ndarray:
-        """Between 0 and 1 for each text: its nearest neighbours' labels, weighted by similarity."""
+        """Between 0 and 1 for each text: its nearest neighbours' labels, weighted by similarity.
+
+        A text without terms, such as an empty one, is like no other. It gets the mean of all labels.
+        """
         if not len(self.labels):
             return np.full(len(texts), 0.5)
         vectors = unit(unit(term_counts(texts) * self.rarity) @ self.topics)
         near = vectors @ self.vectors.T
         best = np.argpartition(-near, min(NEIGHBOURS, near.shape[1]) - 1, axis=1)[:, :NEIGHBOURS]
         weight = np.maximum(np.take_along_axis(near, best, axis=1), 0.0).astype(np.float64) ** 4 + 1e-9
-        return np.clip((weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1), 0.0, 1.0)
+        votes = (weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1)
+        return np.clip(np.where(vectors.any(axis=1), votes, self.labels.mean()), 0.0, 1.0)
 
 
 def quality_score(model: QualityVote, text_col: str = "text") -> Column:

@@ -110,6 +110,13 @@ def test_votes_tell_held_out_documents_apart(spark):
     assert all(0 <= r.s <= 1 and (r.good is None or (r.s >= 0.7) == r.good) for r in scores)
 
 
+def test_texts_without_terms_get_the_mean_label(spark):
+    examples = spark.createDataFrame([("good words here", 1.0), ("more good words", 1.0), ("bad bad bad", 0.0), ("fine words too", 1.0)], "text string, label double")
+    model = quality.QualityVote.fit(examples)
+    found = spark.createDataFrame([("",), (None,), (" \n",)], "text string").select(quality.quality_score(model)).collect()
+    assert [r[0] for r in found] == [0.75] * 2 + [found[2][0]] and 0 <= found[2][0] <= 1
+
+
 def test_likelihoods_count_every_token(spark, scratch):
     texts = ["a b a b", "c d c d", None, "a  B x", "new words a"] * 80
     docs = spark.createDataFrame(rows(texts), SCHEMA)
@@ -216,6 +223,42 @@ def test_shards_are_even_and_keep_copies_together(spark, scratch):
     assert all(r.text_crc32 == zlib.crc32((texts[r.id] or "").encode()) for r in found.itertuples())
 
 
+def plain_best_fit(sizes, capacity):
+    """Rooms of the bins when every item is packed by itself."""
+    rooms = []
+    for size in sorted(sizes, reverse=True):
+        fitting = [r for r in rooms if r >= size]
+        room = min(fitting) if fitting else capacity
+        if fitting:
+            rooms.remove(room)
+        rooms.append(room - size)
+    return sorted(rooms)
+
+
+def test_counted_sizes_pack_like_single_items():
+    rng = random.Random(8)
+    for _ in range(200):
+        sizes = [rng.randrange(1, 30) for _ in range(rng.randrange(1, 60))]
+        capacity = rng.randrange(30, 90)
+        counted = sorted(Counter(sizes).items(), reverse=True)
+        expected = plain_best_fit(sizes, capacity)
+        left = Counter()
+        for size, chosen, count in shards.best_fit(counted, capacity, len(expected)):
+            left[chosen] += size * count
+        assert sorted(capacity - x for x in left.values()) == expected
+        assert shards.best_fit(counted, capacity, len(expected) - 1) is None
+
+
+def test_equal_sizes_and_huge_texts_fill_all_shards(spark, scratch):
+    even = shards.balanced_shards(spark.createDataFrame(rows([f"{i:05}" for i in range(7000)]), SCHEMA), scratch, 7).toPandas()
+    assert set(even.groupby("shard").size()) == {1000}
+    texts = ["x" * 90000, "y" * 50000, *[f"{i:05}" for i in range(500)], *["copy"] * 300]
+    docs = spark.createDataFrame([*rows(texts), *rows(texts)[:1]], SCHEMA)
+    found = shards.balanced_shards(docs, Scratch(spark, "test"), 4).toPandas()
+    sizes = found.groupby("shard")["size"].sum().sort_values().tolist()
+    assert sizes[2:] == [50008, 180016] and sizes[1] - sizes[0] <= 13 and len(found) == len(texts) + 1
+
+
 def test_surrogates_keep_kind_and_coreference(spark, scratch):
     # Invented addresses, numbers and names.
     texts = ["write to Ann.Lee7@mail.example.com or 10.20.30.40", "Ann.Lee7@mail.example.com!", "call +1 (017) 555-7713 now", "Mr. John Smith and Mrs Smith", "card 4111111111111111", "nothing", None, ""]
