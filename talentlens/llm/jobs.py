@@ -98,8 +98,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def private_texts(spark: SparkSession, data_dir: str, key: str = "talentlens") -> DataFrame:
-    """All documents with personal data and secrets replaced; set ``key`` to a secret of your own."""
+def private_texts(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """All documents with personal data and secrets replaced; ``key`` is a secret of your own."""
     return surrogates.replace_entities(table(spark, data_dir, "documents"), Scratch(spark, "private-texts"), key)
 
 

@@ -286,6 +286,26 @@ def test_common_formats_are_replaced(spark, scratch):
     assert again == surname != "Smith" and owner == f"{given}'s" != "John's" and rest == ["hat", "and", "Smithsonian", "stayed."]
 
 
+def test_values_keep_their_surrogate_in_any_format(spark, scratch):
+    # Invented numbers, addresses and names.
+    texts = ["+1 (017) 555-7713", "+10175557713", "4111 1111 1111 1111", "4111111111111111", "Ann@Mail.example.com", "ann@mail.example.com", "MR. JOHN SMITH", "Mr.\nJohn Smith", "2001:db8::8a2e:370", "ab12" * 50]
+    found = {r.doc_id: r.text for r in surrogates.replace_entities(spark.createDataFrame(rows(texts), SCHEMA), scratch, "secret").collect()}
+    digits = lambda i: "".join(c for c in found[i] if c.isdigit())
+    assert all(found[i] != t for i, t in enumerate(texts))
+    assert digits(0) == digits(1) and found[0].startswith("+1 (") and digits(2) == digits(3) == found[3]
+    assert found[4].lower() == found[5] and found[4][0].isupper()
+    assert found[6].startswith("MR. ") and found[7].startswith("Mr.\n") and found[6].split() == found[7].upper().split()
+    assert found[8].count(":") == 4 and len(found[9]) == 200
+    doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(found[3]))]
+    assert sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def test_other_numbers_stay(spark, scratch):
+    texts = ["rows 2019 2020 2021 2022", "ISBN 9783161484100", "order 0123456789", "section 4.3.2.1", "at 10:30:15", "std::vector"]
+    out = surrogates.replace_entities(spark.createDataFrame(rows(texts), SCHEMA), scratch, "secret")
+    assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate(texts))
+
+
 def test_surnames_never_run_out(spark, scratch, monkeypatch):
     # Invented names. Two syllables make 16 surnames of the shortest form, for 40 people.
     monkeypatch.setitem(surrogates.SYLLABLES, "latin", "ba de")
