@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ PHONE = r"\+\d{1,3}\W{1,6}\d{2,4}\W{1,6}\d{3,4}\W{1,6}\d{3,4}(?!\p{N})|\+\d{8,15
 # Country codes of phone numbers: all others have three digits.
 COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # Numbers without a country code: an area code in brackets or with a leading zero, or three groups of 3, 3 and 4 digits.
-NATIONAL = r"(?<![\p{L}\p{N}]|\b(?:order|invoice|ticket|article|item|part) )(?:\(\d{2,5}\)[ -]?\d{3,4}[ .-]?\d{3,4}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4}|0\d{9,10}|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})(?![\p{L}\p{N}])"
+NATIONAL = r"(?=[(\d])(?<![\p{L}\p{N}]|\b(?:order|invoice|ticket|article|item|part) )(?:\(\d{2,5}\)[ -]?\d{3,4}[ .-]?\d{3,4}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4}|0\d{9,10}|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})(?![\p{L}\p{N}])"
 NUMBER = r"(?<![\p{L}\p{N}])(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\p{N})"
 IDENTITY = r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])"
 # Access keys that show their kind by how they begin, and signed tokens.
@@ -32,10 +35,11 @@ def _titles(names: str) -> str:
 
 MALE, FEMALE = _titles("Mr Sir Lord Herr Monsieur Señor Господин"), _titles("Mrs Ms Miss Lady Dame Frau Madame Señora Госпожа")
 EITHER = _titles("Mx Dr Doctor Prof Professor Rev Reverend Capt Captain Доктор Профессор")
-TITLES = rf"(?:(?:{MALE}|{FEMALE}|{EITHER})\.?\s{{1,2}})+"
+TITLES = rf"(?=\p{{Lu}})(?:(?:{MALE}|{FEMALE}|{EITHER})\.?\s{{1,2}})+"
 WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*"
 NAME = rf"{TITLES}(?:(?:{WORD}|\p{{Lu}}\.) ){{0,2}}{WORD}"
-ENTITY = "|".join([EMAIL, SECRET, KEY, ADDRESS, ADDRESS_6, PHONE, NUMBER, IDENTITY, NATIONAL, NAME])
+KINDS = [EMAIL, SECRET, KEY, ADDRESS, ADDRESS_6, PHONE, NUMBER, IDENTITY, NATIONAL, NAME]
+ENTITY = "|".join(KINDS)
 
 # Given names by gender and script; surnames are put together from syllables.
 GIVEN = {
@@ -72,8 +76,11 @@ def replace_entities(
     only where something was found. Null and empty texts stay as they are.
     """
     text, pattern = F.col(text_col), F.lit(ENTITY)
-    # The large pattern reads each text once; texts with entities are kept as the stretches between them.
-    read = docs.withColumn("__entities", F.coalesce(F.regexp_extract_all(text, pattern, F.lit(0)), F.array().cast("array<string>")))
+    # Java searches for single kinds much faster than for all at once, which is left for texts that hold any.
+    holds_any = reduce(or_, [text.rlike(kind) for kind in KINDS])
+    entities = F.when(holds_any, F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
+    # Texts with entities are kept as the stretches between them.
+    read = docs.withColumn("__entities", entities)
     has_any = F.size("__entities") > 0
     read = read.withColumn("__between", F.when(has_any, F.split(text, ENTITY, -1))).withColumn(text_col, F.when(~has_any, text))
     read = scratch.table("read", read.withColumn(ROW, F.monotonically_increasing_id()))
